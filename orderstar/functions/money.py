@@ -24,6 +24,9 @@ def mean_cents(total: Column, count: Column) -> Column:
 
 
 def ratio_2dp(numerator: Column, denominator: Column) -> Column:
-    """Integer ratio rounded half-up to 2 places, as a double; null on 0."""
+    """Ratio as a double, rounded to 2 places the way a double is: the binary
+    quotient times 100, rounded half away from zero, over 100 (so 671/40, stored
+    just below 16.775, gives 16.77). Null when the denominator is 0."""
     d = denominator.cast("int")
-    return F.when(d > 0, F.round(numerator.cast("decimal(20,0)") / d, 2).cast("double"))
+    q = numerator.cast("double") / d
+    return F.when(d > 0, F.round(q * F.lit(100.0), 0) / F.lit(100.0))

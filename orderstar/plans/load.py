@@ -78,12 +78,14 @@ def load_documents(
     if old.get("quarantine") is not None:
         bad = bad.unionByName(old["quarantine"]).distinct()
     written: dict[str, DataFrame] = {}
+    names: list[str] = []
 
     def write(tables: dict[str, DataFrame]) -> None:
         for name, df in tables.items():
             path = store._path(name, version)
             df.write.mode("overwrite").parquet(path)
             written[name] = spark.read.parquet(path)
+            names.append(name)
 
     write({"order_latest": latest, "order_first": first, "quarantine": bad})
     if prev is None and initial:
@@ -95,6 +97,6 @@ def load_documents(
     write(entity_tables(view["order_latest"], rules))
     for stage in stages:
         write(stage({**written, **view}))
-    marker = spark.createDataFrame([(version, sorted(written))], "version bigint, tables array<string>")
+    marker = spark.createDataFrame([(version, sorted(names))], "version bigint, tables array<string>")
     marker.coalesce(1).write.mode("append").parquet(f"{store.root}/_published")
     return True
