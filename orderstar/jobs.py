@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from orderstar.functions.dates import format_timestamp, ts
 from orderstar.operators import audit, checkpoints, ledger, quality, reports
@@ -417,9 +418,12 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     q = streams.stream_quarantine(streams.landed_stream(use_utc(spark), folder, "order_docs.parquet"),
                                   f"{run}/quarantine", f"{run}/progress")
     q.awaitTermination()
-    return spark.read.schema(
-        "order_id bigint, restaurant_id bigint, fetched_at timestamp, reason string, body string"
-    ).parquet(f"{run}/quarantine")
+    schema = "order_id bigint, restaurant_id bigint, fetched_at timestamp, reason string, body string"
+    try:
+        written = spark.read.schema(schema).parquet(f"{run}/quarantine")
+    except AnalysisException:  # no micro-batch ran: nothing landed
+        return spark.createDataFrame([], schema)
+    return written.select("order_id", "restaurant_id", "fetched_at", "reason", "body")
 
 
 def stream_restaurant_daily(spark: SparkSession, folder: str) -> DataFrame:

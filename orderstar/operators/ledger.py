@@ -48,10 +48,11 @@ def reset_processed(
     reset = orders.select(F.col("id").alias("order_id"), "restaurant_id").join(
         full_resync_restaurants(requests), "restaurant_id", "left_semi"
     ).select("order_id").distinct()
+    columns = ["id", "order_id", "fact_type", "processed_date"]
     if fact_type is None:
-        return ledger.join(reset, "order_id", "left_anti")
+        return ledger.join(reset, "order_id", "left_anti").select(columns)
     hit = ledger.where(F.col("fact_type") == fact_type).join(reset, "order_id", "left_semi")
-    return ledger.join(hit.select("id"), "id", "left_anti")
+    return ledger.join(hit.select("id"), "id", "left_anti").select(columns)
 
 
 def dirty_restaurant_days(orders: DataFrame, ledger: DataFrame) -> DataFrame:
