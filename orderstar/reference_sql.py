@@ -115,7 +115,7 @@ QUARANTINE_SQL = _with(
 
 PAYMENTS_TABLE_SQL = _with("SELECT * FROM payments")
 
-RESTAURANTS_TABLE_SQL = _with("""
+RESTAURANTS_TABLE_SQL = _with(r"""
 SELECT id, name, menuid FROM (
   SELECT CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) AS id,
          json_extract_string(d, '$.Restaurant.Name') AS name,
@@ -125,7 +125,7 @@ SELECT id, name, menuid FROM (
   FROM latest) WHERE rn = 1
 """)
 
-PROMOTIONS_EXTERNAL_ID_SQL = _with("""
+PROMOTIONS_EXTERNAL_ID_SQL = _with(r"""
 SELECT id, external_id FROM (
   SELECT CAST(json_extract_string(d, '$.Promotion.ID') AS BIGINT) AS id,
     coalesce(CASE
@@ -140,7 +140,7 @@ SELECT id, external_id FROM (
   FROM latest WHERE json_extract_string(d, '$.Promotion.ID') IS NOT NULL) WHERE rn = 1
 """)
 
-RESTAURANT_DAILY_SALES_SQL = _with("""
+RESTAURANT_DAILY_SALES_SQL = _with(r"""
 , per_hour AS (
   SELECT restaurant_id, CAST(creation_date AS DATE) AS day, hour(creation_date) AS h, count(*) AS n
   FROM orders GROUP BY ALL
@@ -155,7 +155,7 @@ FROM orders o JOIN peak p ON p.restaurant_id = o.restaurant_id AND p.day = CAST(
 GROUP BY o.restaurant_id, CAST(o.creation_date AS DATE)
 """)
 
-FACT_CUSTOMER_METRICS_SQL = _with("""
+FACT_CUSTOMER_METRICS_SQL = _with(r"""
 , daily AS (
   SELECT customer_id, CAST(creation_date AS DATE) AS day, count(*) AS daily_orders,
          sum(total) AS daily_spend, sum(used_points) AS points_used
@@ -180,20 +180,20 @@ FROM orders o JOIN prior p ON p.id = o.id
 JOIN daily d ON d.customer_id = o.customer_id AND d.day = CAST(o.creation_date AS DATE)
 """)
 
-UNPROCESSED_ORDERS_SQL = _with("""
+UNPROCESSED_ORDERS_SQL = _with(r"""
 SELECT o.id AS order_id, t.fact_type
 FROM orders o, (VALUES ('customer_metrics'), ('restaurant_metrics')) t(fact_type)
 WHERE NOT EXISTS (SELECT 1 FROM processed_ledger l WHERE l.order_id = o.id AND l.fact_type = t.fact_type)
 """)
 
-DIRTY_RESTAURANT_DAYS_SQL = _with("""
+DIRTY_RESTAURANT_DAYS_SQL = _with(r"""
 SELECT restaurant_id, CAST(creation_date AS DATE) AS day, count(*) AS orders,
   count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM processed_ledger l
                    WHERE l.order_id = o.id AND l.fact_type = 'restaurant_metrics')) AS unprocessed_orders
 FROM orders o GROUP BY ALL HAVING unprocessed_orders > 0
 """)
 
-CHECKPOINT_BACKLOG_SQL = _with("""
+CHECKPOINT_BACKLOG_SQL = _with(r"""
 SELECT t.restaurant_id,
   count(o.id) AS backlog_orders, min(o.creation_date) AS oldest_pending
 FROM sync_tracker t LEFT JOIN orders o ON o.restaurant_id = t.restaurant_id
@@ -201,7 +201,7 @@ FROM sync_tracker t LEFT JOIN orders o ON o.restaurant_id = t.restaurant_id
 GROUP BY t.restaurant_id
 """)
 
-DUPLICATE_LANDINGS_SQL = _with("""
+DUPLICATE_LANDINGS_SQL = _with(r"""
 SELECT order_id, count(*) AS landed_rows, count(DISTINCT body) AS distinct_bodies,
        count(*) FILTER (WHERE reason IS NULL) AS good_documents
 FROM verdict GROUP BY order_id HAVING count(*) >= 2
@@ -221,14 +221,14 @@ FROM order_docs
 
 FORMAT_ORDER_DATES_SQL = _with("SELECT id AS order_id, strftime(creation_date, '%Y-%m-%d %H:%M:%S') AS creation_text FROM orders")
 
-PAYMENT_RECONCILIATION_SQL = _with("""
+PAYMENT_RECONCILIATION_SQL = _with(r"""
 SELECT o.id AS order_id, o.total, CAST(coalesce(p.paid, 0) AS DECIMAL(18,2)) AS paid,
        CAST(o.total - coalesce(p.paid, 0) AS DECIMAL(18,2)) AS difference
 FROM orders o LEFT JOIN (SELECT order_id, sum(amount) AS paid FROM payments GROUP BY ALL) p ON p.order_id = o.id
 WHERE coalesce(p.paid, 0) <> o.total
 """)
 
-LATE_ARRIVALS_SQL = _with("""
+LATE_ARRIVALS_SQL = _with(r"""
 SELECT o.restaurant_id, CAST(o.creation_date AS DATE) AS day, count(*) AS late_orders,
        max((epoch_us(a.arrived) - epoch_us(o.creation_date)) / 3600000000.0) AS max_delay_hours
 FROM orders o JOIN (SELECT id, min(fetched_at) AS arrived FROM good GROUP BY id) a ON a.id = o.id
@@ -236,7 +236,7 @@ WHERE epoch_us(a.arrived) - epoch_us(o.creation_date) > 86400000000
 GROUP BY ALL
 """)
 
-NEW_ORDERS_SQL = _with("""
+NEW_ORDERS_SQL = _with(r"""
 SELECT g.id AS order_id, any_value(o.restaurant_id) AS restaurant_id, min(g.fetched_at) AS first_fetched_at
 FROM good g JOIN orders o ON o.id = g.id
 WHERE g.fetched_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
@@ -244,7 +244,7 @@ WHERE g.fetched_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
 GROUP BY g.id
 """)
 
-INIT_CHECKPOINTS_SQL = _with("""
+INIT_CHECKPOINTS_SQL = _with(r"""
 SELECT coalesce(t.restaurant_id, r.restaurant_id) AS restaurant_id,
   coalesce(t.last_order_id, 0) AS last_order_id,
   coalesce(t.last_order_date, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS last_order_date,
@@ -271,3 +271,319 @@ REFERENCE_SQL = {
     "new_orders": NEW_ORDERS_SQL,
     "init_checkpoints": INIT_CHECKPOINTS_SQL,
 }
+
+# List-page summaries of bodies that parse, with parsed dates.
+_PAGES = r"""
+, pages_parsed AS (
+  SELECT crawl_id, restaurant_id, page_index, fetched_at,
+         CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body::JSON END AS j
+  FROM order_pages
+), summary_raw AS (
+  SELECT p.crawl_id, p.restaurant_id, p.page_index, p.fetched_at,
+         CAST(json_extract_string(s.v, '$.ID') AS BIGINT) AS order_id,
+         json_extract_string(s.v, '$.CreationDate') AS raw
+  FROM pages_parsed p,
+       unnest(CASE WHEN json_type(p.j, '$.Data') = 'ARRAY' THEN CAST(json_extract(p.j, '$.Data') AS JSON[]) END) AS s(v)
+), summaries AS (
+  SELECT *, CASE WHEN regexp_matches(raw, '^/Date\(-?[0-9]+\)/$')
+                 THEN epoch_ms(CAST(regexp_extract(raw, '^/Date\((-?[0-9]+)\)/$', 1) AS BIGINT)) END AS creation_date
+  FROM summary_raw
+), after_checkpoint AS (
+  SELECT restaurant_id, order_id, creation_date FROM (
+    SELECT s.restaurant_id, s.order_id, s.creation_date,
+           row_number() OVER (PARTITION BY s.restaurant_id, s.order_id ORDER BY s.fetched_at DESC, s.creation_date DESC) AS rn
+    FROM summaries s LEFT JOIN sync_tracker t ON t.restaurant_id = s.restaurant_id
+    WHERE s.creation_date IS NOT NULL AND s.order_id IS NOT NULL AND s.creation_date >= TIMESTAMP '2020-01-01'
+      AND (t.restaurant_id IS NULL OR s.creation_date > t.last_order_date
+           OR (s.creation_date = t.last_order_date AND s.order_id > t.last_order_id))
+  ) WHERE rn = 1
+)
+"""
+
+
+def _with_pages(select: str) -> str:
+    return "WITH " + _BASE.strip() + _PAGES + "\n" + select
+
+
+ORDERS_AFTER_CHECKPOINT_SQL = _with_pages("SELECT * FROM after_checkpoint")
+
+UNFETCHED_ORDERS_SQL = _with_pages(r"""
+SELECT l.restaurant_id, l.order_id, (SELECT count(*) FROM order_docs o WHERE o.order_id = l.order_id) AS attempts
+FROM (SELECT DISTINCT restaurant_id, order_id FROM summaries WHERE order_id IS NOT NULL) l
+WHERE l.order_id NOT IN (SELECT id FROM good)
+""")
+
+SYNC_STATS_SQL = _with_pages(r"""
+, r AS (SELECT DISTINCT restaurant_id FROM order_pages)
+SELECT r.restaurant_id,
+  (SELECT count(*) FROM (SELECT DISTINCT crawl_id, page_index FROM pages_parsed p
+     WHERE p.restaurant_id = r.restaurant_id AND json_array_length(json_extract(p.j, '$.Data')) > 0)) AS pages,
+  (SELECT count(DISTINCT order_id) FROM summaries s WHERE s.restaurant_id = r.restaurant_id) AS orders_seen,
+  (SELECT count(*) FROM after_checkpoint a WHERE a.restaurant_id = r.restaurant_id) AS new_orders,
+  (SELECT count(DISTINCT order_id) FROM summaries s WHERE s.restaurant_id = r.restaurant_id)
+    - (SELECT count(*) FROM after_checkpoint a WHERE a.restaurant_id = r.restaurant_id) AS skipped_orders,
+  (SELECT count(DISTINCT s.order_id) FROM summaries s WHERE s.restaurant_id = r.restaurant_id
+     AND s.order_id IN (SELECT order_id FROM order_docs) AND s.order_id NOT IN (SELECT id FROM good)) AS errors,
+  (SELECT max(creation_date) FROM summaries s WHERE s.restaurant_id = r.restaurant_id) AS newest_order_date
+FROM r
+""")
+
+PAGE_DETAIL_MISMATCH_SQL = _with_pages(r"""
+SELECT l.restaurant_id, l.order_id, l.creation_date AS listed_date, o.creation_date AS detail_date FROM (
+  SELECT * FROM (SELECT restaurant_id, order_id, creation_date,
+     row_number() OVER (PARTITION BY restaurant_id, order_id ORDER BY fetched_at DESC, creation_date DESC) AS rn
+   FROM summaries WHERE creation_date IS NOT NULL AND order_id IS NOT NULL) WHERE rn = 1) l
+JOIN orders o ON o.id = l.order_id
+WHERE l.creation_date <> o.creation_date
+""")
+
+BOOTSTRAP_CHECKPOINTS_SQL = _with(r"""
+SELECT o.restaurant_id, json_extract_string(l.d, '$.Restaurant.Name') AS restaurant_name,
+  o.id AS last_order_id, o.creation_date AS last_order_date, TIMESTAMP '2025-01-03 00:00:00' AS last_sync_date,
+  CAST(c.n AS INTEGER) AS total_orders_synced
+FROM (SELECT *, row_number() OVER (PARTITION BY restaurant_id ORDER BY creation_date DESC, id DESC) AS rn FROM orders) o
+JOIN latest l ON l.id = o.id
+JOIN (SELECT restaurant_id, count(DISTINCT id) AS n FROM orders GROUP BY ALL) c ON c.restaurant_id = o.restaurant_id
+WHERE o.rn = 1
+""")
+
+SEEK_CHECKPOINTS_SQL = _with(r"""
+, f AS (
+  SELECT * FROM (SELECT restaurant_id, id, creation_date,
+    row_number() OVER (PARTITION BY restaurant_id ORDER BY creation_date, id) AS rn
+    FROM orders WHERE creation_date >= TIMESTAMP '2024-01-01') WHERE rn = 1
+)
+SELECT t.restaurant_id, t.restaurant_name,
+  CASE WHEN f.id IS NULL THEN t.last_order_id ELSE f.id END AS last_order_id,
+  CASE WHEN f.id IS NULL THEN t.last_order_date ELSE f.creation_date END AS last_order_date,
+  t.last_sync_date,
+  CASE WHEN f.id IS NULL THEN t.total_orders_synced
+       ELSE CAST((SELECT count(*) FROM orders o WHERE o.restaurant_id = t.restaurant_id AND o.id <= f.id) AS INTEGER) END
+    AS total_orders_synced,
+  f.id IS NOT NULL AS matched
+FROM sync_tracker t LEFT JOIN f ON f.restaurant_id = t.restaurant_id
+""")
+
+RESYNC_RESTAURANTS_SQL = _with(r"""
+, last_req AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY restaurant_id ORDER BY requested_at DESC, request_id DESC) AS rn
+                 FROM resync_requests) WHERE rn = 1
+), tgt AS (
+  SELECT restaurant_id, requested_at,
+    CASE WHEN days_back IS NOT NULL AND days_back <> 0 THEN requested_at - to_days(days_back)
+         WHEN from_date IS NOT NULL THEN CAST(from_date AS TIMESTAMPTZ) END AS target
+  FROM last_req
+), hit AS (
+  SELECT g.restaurant_id, g.requested_at,
+    (SELECT max((o.creation_date, o.id)) FROM orders o WHERE o.restaurant_id = g.restaurant_id
+       AND g.target IS NOT NULL AND o.creation_date < g.target) AS b
+  FROM tgt g
+)
+SELECT t.restaurant_id, t.restaurant_name,
+  CASE WHEN h.restaurant_id IS NULL THEN t.last_order_id ELSE coalesce(h.b[2], 0) END AS last_order_id,
+  CASE WHEN h.restaurant_id IS NULL THEN t.last_order_date
+       ELSE coalesce(CAST(h.b[1] AS TIMESTAMPTZ), TIMESTAMPTZ '1900-01-01 00:00:00+00') END AS last_order_date,
+  CASE WHEN h.restaurant_id IS NULL THEN t.last_sync_date ELSE h.requested_at END AS last_sync_date,
+  t.total_orders_synced
+FROM sync_tracker t LEFT JOIN hit h ON h.restaurant_id = t.restaurant_id
+""")
+
+MARK_PROCESSED_SQL = _with(r"""
+SELECT order_id, fact_type, min(processed_date) AS processed_date FROM processed_ledger GROUP BY ALL
+UNION ALL
+SELECT o.id, t.fact_type, TIMESTAMPTZ '2025-01-03 00:00:00+00'
+FROM orders o, (VALUES ('customer_metrics'), ('restaurant_metrics')) t(fact_type)
+WHERE NOT EXISTS (SELECT 1 FROM processed_ledger l WHERE l.order_id = o.id AND l.fact_type = t.fact_type)
+""")
+
+RESET_PROCESSED_SQL = _with(r"""
+SELECT l.* FROM processed_ledger l
+WHERE l.order_id NOT IN (
+  SELECT o.id FROM orders o JOIN resync_requests r ON r.restaurant_id = o.restaurant_id
+  WHERE r.full_resync OR (coalesce(r.days_back, 0) = 0 AND r.from_date IS NULL))
+""")
+
+PRE_FLOOR_ORDERS_SQL = _with(r"""
+SELECT id AS order_id, CASE WHEN cd IS NULL THEN 'undated' ELSE 'before_floor' END AS reason, cd AS creation_date
+FROM (
+  SELECT CAST(json_extract_string(d, '$.ID') AS BIGINT) AS id,
+    CASE WHEN regexp_matches(json_extract_string(d, '$.CreationDate'), '^/Date\(-?[0-9]+\)/$')
+         THEN epoch_ms(CAST(regexp_extract(json_extract_string(d, '$.CreationDate'), '^/Date\((-?[0-9]+)\)/$', 1) AS BIGINT)) END AS cd,
+    row_number() OVER (PARTITION BY CAST(json_extract_string(d, '$.ID') AS BIGINT) ORDER BY fetched_at DESC, body DESC) AS rn
+  FROM verdict
+  WHERE j IS NOT NULL AND error_code = 0 AND json_type(j, '$.Data') = 'OBJECT' AND json_extract_string(d, '$.ID') IS NOT NULL
+) WHERE rn = 1 AND (cd IS NULL OR cd < TIMESTAMP '2020-01-01')
+""")
+
+ORDER_EDITS_SQL = _with(r"""
+, f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, body) AS rn FROM good) WHERE rn = 1)
+SELECT f.id AS order_id, f.fetched_at AS first_fetched_at, l.fetched_at AS last_fetched_at,
+  CAST(json_extract_string(f.d, '$.Status') AS INTEGER) AS first_status,
+  CAST(json_extract_string(l.d, '$.Status') AS INTEGER) AS last_status,
+  CAST(json_extract_string(f.d, '$.ReviewRating') AS INTEGER) AS first_review_rating,
+  CAST(json_extract_string(l.d, '$.ReviewRating') AS INTEGER) AS last_review_rating
+FROM f JOIN latest l ON l.id = f.id
+WHERE json_extract_string(f.d, '$.Status') IS DISTINCT FROM json_extract_string(l.d, '$.Status')
+   OR json_extract_string(f.d, '$.PaymentStatus') IS DISTINCT FROM json_extract_string(l.d, '$.PaymentStatus')
+   OR json_extract_string(f.d, '$.ReviewRating') IS DISTINCT FROM json_extract_string(l.d, '$.ReviewRating')
+   OR json_extract_string(f.d, '$.ReviewMessage') IS DISTINCT FROM json_extract_string(l.d, '$.ReviewMessage')
+""")
+
+VALIDATE_REQUIRED_SQL = _with(r"""
+SELECT order_id, fetched_at, CASE
+  WHEN coalesce(json_type(d, '$.ID'), 'NULL') = 'NULL' THEN 'ID'
+  WHEN coalesce(json_type(d, '$.CreationDate'), 'NULL') = 'NULL' THEN 'CreationDate'
+  WHEN coalesce(json_type(d, '$.Phone'), 'NULL') = 'NULL' THEN 'Phone'
+  WHEN coalesce(json_type(d, '$.OrderDate'), 'NULL') = 'NULL' THEN 'OrderDate'
+  WHEN coalesce(json_type(d, '$.Customer.BirthDate'), 'NULL') = 'NULL' THEN 'Customer.BirthDate'
+  WHEN coalesce(json_type(d, '$.Customer.Email'), 'NULL') = 'NULL' THEN 'Customer.Email'
+  WHEN coalesce(json_type(d, '$.ReviewRating'), 'NULL') = 'NULL' THEN 'ReviewRating' END AS missing_field
+FROM checked WHERE j IS NOT NULL AND json_type(j, '$.Data') = 'OBJECT' AND missing_field IS NOT NULL
+""")
+
+VALIDATE_NUMERIC_SQL = _with(r"""
+, v AS (
+  SELECT order_id, fetched_at, f.field, CAST(NULL AS INTEGER) AS position, json_extract(d, '$.' || f.field) AS x
+  FROM checked, (VALUES ('SubTotal'), ('Total'), ('Tip'), ('Discount')) f(field)
+  WHERE j IS NOT NULL AND json_type(j, '$.Data') = 'OBJECT'
+  UNION ALL
+  SELECT order_id, fetched_at, 'Amount', CAST(p.i - 1 AS INTEGER), json_extract(p.v, '$.Amount')
+  FROM checked, unnest(CASE WHEN json_type(d, '$.Payments') = 'ARRAY' THEN CAST(json_extract(d, '$.Payments') AS JSON[]) END)
+       WITH ORDINALITY AS p(v, i)
+  WHERE j IS NOT NULL AND json_type(j, '$.Data') = 'OBJECT'
+)
+SELECT order_id, fetched_at, field, position, CAST(x AS VARCHAR) AS value FROM v
+WHERE NOT coalesce(json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+                   AND CAST(CASE WHEN json_type(x) = 'BOOLEAN' THEN CAST(CAST(x AS BOOLEAN) AS INTEGER)
+                                 ELSE CAST(x AS DOUBLE) END AS DOUBLE) BETWEEN 0 AND 100000, false)
+""")
+
+FACT_ORDERS_SQL = _with(r"""
+SELECT id AS order_key, id AS order_id,
+  CAST(strftime(creation_date, '%Y%m%d%H') AS BIGINT) AS datetime_key,
+  CAST(json_extract_string(d, '$.Customer.ID') AS BIGINT) AS customer_key,
+  CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) AS restaurant_key,
+  CASE WHEN CAST(json_extract_string(d, '$.Promotion.ID') AS BIGINT) <> 0 THEN CAST(json_extract_string(d, '$.Promotion.ID') AS BIGINT) END AS promotion_key,
+  CAST(json_extract_string(d, '$.Status') AS INTEGER) AS order_status,
+  CAST(json_extract_string(d, '$.DeliveryType') AS INTEGER) AS delivery_type,
+  CAST(json_extract_string(d, '$.OrderMethod') AS INTEGER) AS order_method,
+  CAST(json_extract_string(d, '$.SubTotal') AS DECIMAL(18,2)) AS sub_total,
+  CAST(json_extract_string(d, '$.DeliveryFee') AS DECIMAL(18,2)) AS delivery_fee,
+  CAST(json_extract_string(d, '$.ServiceCharge') AS DECIMAL(18,2)) AS service_charge,
+  coalesce(CAST(json_extract_string(d, '$.Discount') AS DECIMAL(18,2)), 0) AS total_discount,
+  CAST(json_extract_string(d, '$.Total') AS DECIMAL(18,2)) AS total,
+  coalesce(CAST(json_extract_string(d, '$.UsedPoints') AS INTEGER), 0) AS used_points,
+  coalesce(CAST(json_extract_string(d, '$.Promotion.ID') AS BIGINT), 0) <> 0 AS is_promotion_applied,
+  CAST(json_extract_string(d, '$.ReviewRating') AS INTEGER) AS review_rating,
+  left(json_extract_string(d, '$.ReviewMessage'), 1000) AS review_message
+FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, body) AS rn FROM good) WHERE rn = 1)
+""")
+
+FACT_RESTAURANT_METRICS_SQL = _with(r"""
+, o AS (SELECT *, CAST(creation_date AS DATE) AS day, hour(creation_date) AS h FROM orders)
+, hours AS (SELECT restaurant_id, day, h, count(*) AS n FROM o GROUP BY ALL)
+, peak AS (SELECT restaurant_id, day, arg_min(h, (-n, h)) AS peak_hour, max(n) AS peak_hour_orders FROM hours GROUP BY ALL)
+, pay AS (SELECT o.restaurant_id, o.day,
+    count(*) FILTER (WHERE p.payment_method_type = 2) AS cash_payments,
+    count(*) FILTER (WHERE p.payment_method_type = 4) AS card_payments,
+    count(*) FILTER (WHERE p.payment_method_type = 1) AS reward_points
+  FROM payments p JOIN o ON o.id = p.order_id GROUP BY ALL)
+, daily AS (SELECT restaurant_id, day, count(*) AS total_orders, sum(total) AS total_revenue,
+    count(*) FILTER (WHERE h >= 6 AND h < 18) AS before_peak_orders,
+    count(*) FILTER (WHERE h >= 18 AND h < 21) AS peak_orders,
+    count(*) FILTER (WHERE h >= 21 AND h < 24) AS after_peak_orders,
+    count(*) FILTER (WHERE delivery_type = 1) AS delivery_orders,
+    count(*) FILTER (WHERE delivery_type = 2) AS pickup_orders,
+    count(promotion_id) AS orders_with_promotion, sum(discount) AS total_discount_amount,
+    count(review_rating) AS daily_reviews_count, avg(review_rating) AS daily_avg_rating
+  FROM o GROUP BY ALL)
+SELECT d.restaurant_id AS restaurant_key, CAST(strftime(d.day, '%Y%m%d') AS BIGINT) * 100 AS datetime_key,
+  CAST(d.total_orders AS INTEGER) AS total_orders, CAST(d.total_revenue AS DECIMAL(18,2)) AS total_revenue,
+  CAST(d.total_revenue AS DOUBLE) / d.total_orders AS avg_order_value,
+  CAST(d.before_peak_orders AS INTEGER) AS before_peak_orders, CAST(d.peak_orders AS INTEGER) AS peak_orders,
+  CAST(d.after_peak_orders AS INTEGER) AS after_peak_orders, CAST(d.delivery_orders AS INTEGER) AS delivery_orders,
+  CAST(d.pickup_orders AS INTEGER) AS pickup_orders,
+  CAST(coalesce(p.cash_payments, 0) AS INTEGER) AS cash_payments, CAST(coalesce(p.card_payments, 0) AS INTEGER) AS card_payments,
+  CAST(coalesce(p.reward_points, 0) AS INTEGER) AS reward_points,
+  CAST(d.orders_with_promotion AS INTEGER) AS orders_with_promotion,
+  CAST(d.total_discount_amount AS DECIMAL(18,2)) AS total_discount_amount,
+  CAST(k.peak_hour_orders AS INTEGER) AS peak_hour_orders, CAST(k.peak_hour AS INTEGER) AS peak_hour,
+  CAST(d.daily_reviews_count AS INTEGER) AS daily_reviews_count, coalesce(d.daily_avg_rating, 0.0) AS daily_avg_rating,
+  coalesce((SELECT avg(x.review_rating) FROM orders x WHERE x.restaurant_id = d.restaurant_id
+            AND x.creation_date <= CAST(d.day AS TIMESTAMP)), 0.0) AS cumulative_avg_rating
+FROM daily d JOIN peak k USING (restaurant_id, day) LEFT JOIN pay p USING (restaurant_id, day)
+""")
+
+DIM_CUSTOMER_SQL = _with(r"""
+, c AS (
+  SELECT * FROM (SELECT CAST(json_extract_string(d, '$.Customer.ID') AS BIGINT) AS cid,
+    json_extract_string(d, '$.Customer.FullName') AS full_name, json_extract_string(d, '$.Customer.Email') AS email,
+    json_extract_string(d, '$.Customer.Mobile') AS mobile,
+    CASE WHEN regexp_matches(json_extract_string(d, '$.Customer.BirthDate'), '^/Date\(-?[0-9]+\)/$')
+         THEN epoch_ms(CAST(regexp_extract(json_extract_string(d, '$.Customer.BirthDate'), '^/Date\((-?[0-9]+)\)/$', 1) AS BIGINT)) END AS birth_date,
+    CAST(json_extract_string(d, '$.Customer.IsEmailMarketingAllowed') AS BOOLEAN) AS is_email_marketing_allowed,
+    CAST(json_extract_string(d, '$.Customer.IsSmsMarketingAllowed') AS BOOLEAN) AS is_sms_marketing_allowed,
+    row_number() OVER (PARTITION BY CAST(json_extract_string(d, '$.Customer.ID') AS BIGINT) ORDER BY creation_date DESC, id DESC) AS rn
+  FROM latest) WHERE rn = 1
+), life AS (
+  SELECT customer_id, count(*) AS n, sum(total) AS v, min(creation_date) AS first_at, max(creation_date) AS last_at,
+         arg_min(restaurant_id, (creation_date, id)) AS first_restaurant
+  FROM orders GROUP BY ALL
+), m AS (
+  SELECT c.*, l.*, CAST(((CAST(l.v * 100 AS BIGINT) * 2 + l.n) // (2 * l.n)) / 100.0 AS DECIMAL(18,2)) AS avg_value,
+    floor((epoch_us(TIMESTAMP '2025-01-03') - epoch_us(c.birth_date)) / 86400000000.0) AS age_days
+  FROM c JOIN life l ON l.customer_id = c.cid
+)
+SELECT cid AS customer_key, first_restaurant AS restaurant_key, cid AS customer_id, full_name, email, mobile, birth_date,
+  CASE WHEN birth_date IS NULL THEN 'Unknown' WHEN floor(age_days / 365) < 18 THEN 'Under 18'
+       WHEN floor(age_days / 365) < 25 THEN '18-24' WHEN floor(age_days / 365) < 35 THEN '25-34'
+       WHEN floor(age_days / 365) < 45 THEN '35-44' WHEN floor(age_days / 365) < 55 THEN '45-54' ELSE '55+' END AS age_group,
+  TIMESTAMP '2025-01-03' AS effective_date, true AS is_current, is_email_marketing_allowed, is_sms_marketing_allowed,
+  CAST(n AS INTEGER) AS lifetime_order_count, CAST(v AS DECIMAL(18,2)) AS lifetime_order_value, avg_value AS average_order_value,
+  first_at AS first_order_date, last_at AS last_order_date,
+  CASE WHEN n >= 24 AND avg_value >= 50 THEN 'VIP' WHEN n >= 12 THEN 'Regular' WHEN n >= 3 THEN 'Occasional' ELSE 'New' END AS customer_segment,
+  CAST(floor((epoch_us(last_at) - epoch_us(first_at)) / 86400000000.0) AS INTEGER) AS customer_tenure_days
+FROM m
+""")
+
+INCREMENTAL_SYNC_SQL = _with(r"""
+, loaded AS (SELECT o.*, json_extract_string(l.d, '$.Restaurant.Name') AS rname FROM orders o JOIN latest l ON l.id = o.id
+             WHERE o.creation_date >= TIMESTAMP '2020-01-01')
+, newest AS (SELECT * FROM (SELECT restaurant_id, id, creation_date, rname,
+               row_number() OVER (PARTITION BY restaurant_id ORDER BY creation_date DESC, id DESC) AS rn FROM loaded) WHERE rn = 1)
+, cnt AS (SELECT restaurant_id, count(DISTINCT id) AS n FROM loaded GROUP BY ALL)
+, s AS (
+  SELECT coalesce(t.restaurant_id, n.restaurant_id) AS restaurant_id, t.restaurant_name,
+    coalesce(t.last_order_id, 0) AS last_id, coalesce(t.last_order_date, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS last_date,
+    t.last_sync_date, CASE WHEN t.restaurant_id IS NULL THEN 0 ELSE t.total_orders_synced END AS counter,
+    t.restaurant_id IS NOT NULL AS known, n.id AS nid, n.creation_date AS ndate, n.rname, c.n
+  FROM sync_tracker t FULL JOIN newest n ON n.restaurant_id = t.restaurant_id
+  LEFT JOIN cnt c ON c.restaurant_id = coalesce(t.restaurant_id, n.restaurant_id)
+), mv AS (SELECT *, nid IS NOT NULL AND (ndate > last_date OR (ndate = last_date AND nid > last_id)) AS moves FROM s)
+SELECT restaurant_id, CASE WHEN moves THEN rname ELSE restaurant_name END AS restaurant_name,
+  CASE WHEN moves THEN nid ELSE last_id END AS last_order_id,
+  CASE WHEN moves THEN CAST(ndate AS TIMESTAMPTZ) ELSE last_date END AS last_order_date,
+  CASE WHEN moves THEN TIMESTAMPTZ '2025-01-03 00:00:00+00' ELSE last_sync_date END AS last_sync_date,
+  CAST(CASE WHEN moves THEN coalesce(counter, 0) + n ELSE counter END AS INTEGER) AS total_orders_synced
+FROM mv
+""")
+
+REFERENCE_SQL.update({
+    "orders_after_checkpoint": ORDERS_AFTER_CHECKPOINT_SQL,
+    "unfetched_orders": UNFETCHED_ORDERS_SQL,
+    "sync_stats": SYNC_STATS_SQL,
+    "page_detail_mismatch": PAGE_DETAIL_MISMATCH_SQL,
+    "bootstrap_checkpoints": BOOTSTRAP_CHECKPOINTS_SQL,
+    "seek_checkpoints": SEEK_CHECKPOINTS_SQL,
+    "resync_restaurants": RESYNC_RESTAURANTS_SQL,
+    "mark_processed": MARK_PROCESSED_SQL,
+    "reset_processed": RESET_PROCESSED_SQL,
+    "pre_floor_orders": PRE_FLOOR_ORDERS_SQL,
+    "order_edits": ORDER_EDITS_SQL,
+    "validate_required": VALIDATE_REQUIRED_SQL,
+    "validate_numeric": VALIDATE_NUMERIC_SQL,
+    "build_warehouse": FACT_ORDERS_SQL,
+    "fact_restaurant_metrics": FACT_RESTAURANT_METRICS_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL,
+    "incremental_sync": INCREMENTAL_SYNC_SQL,
+})
