@@ -23,7 +23,7 @@ from orderstar.operators.dimensions import (
     dim_restaurant as _dim_restaurant,
 )
 from orderstar.operators.documents import (
-    first_versions, good_documents, latest_versions, quarantine_documents as _quarantine,
+    first_versions, good_documents, latest_and_first, latest_versions, quarantine_documents as _quarantine,
 )
 from orderstar.operators.entities import entity_tables
 from orderstar.operators.facts import fact_orders, fact_payments as _fact_payments
@@ -78,6 +78,12 @@ class Landed:
     def first(self) -> DataFrame:
         return self._memo("_first", lambda: first_versions(self.good))
 
+    def both(self) -> tuple[DataFrame, DataFrame]:
+        """Latest and first versions from one aggregate, for jobs needing both."""
+        if "_both" not in self._cache:
+            self._cache["_both"] = latest_and_first(self.good)
+        return self._cache["_both"]
+
     @property
     def entities(self) -> dict[str, DataFrame]:
         if "_entities" not in self._cache:
@@ -298,8 +304,8 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_edits(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
-    return audit.order_edits(d.first, d.latest)
+    latest, first = Landed(spark, folder).both()
+    return audit.order_edits(first, latest)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,21 @@ def first_versions(good: DataFrame) -> DataFrame:
     return pick_by(good, ["id"], ["fetched_at", "body"], VERSION_COLUMNS, latest=False)
 
 
+def latest_and_first(good: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(latest, first) versions from one shuffle: one aggregate takes both the
+    max and the min version struct per order, so the documents are parsed and
+    moved once for both."""
+    carried = [c for c in VERSION_COLUMNS if c not in ("id", "fetched_at", "body")]
+    packed = F.struct("fetched_at", "body", *carried)
+    both = good.groupBy("id").agg(F.max(packed).alias("_l"), F.min(packed).alias("_f"))
+    cols = ["fetched_at", "body", *carried]
+
+    def side(name):
+        return both.select("id", *[F.col(f"{name}.{c}").alias(c) for c in cols])
+
+    return side("_l"), side("_f")
+
+
 def arrivals(good: DataFrame) -> DataFrame:
     """Per order ID, when its first good document landed."""
     return good.groupBy("id").agg(F.min("fetched_at").alias("arrived_at"))

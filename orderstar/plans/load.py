@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.operators.documents import first_versions, good_documents, latest_versions, quarantine_documents
+from orderstar.operators.documents import good_documents, latest_and_first, quarantine_documents
 from orderstar.operators.entities import entity_tables
 from orderstar.plans.store import TableStore
 from orderstar.functions.dates import ts
@@ -37,11 +37,13 @@ def numbered_quarantine(bad: DataFrame) -> DataFrame:
 
 
 def merge_versions(old_latest, old_first, batch_good: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(latest, first) version state after adding a batch of good documents."""
+    """(latest, first) version state after adding a batch of good documents.
+    The greatest of batch, old latest and old first is the new latest, the
+    least the new first, so one aggregate over their union gives both."""
     rows = batch_good.select(*STATE_COLUMNS)
-    latest_rows = rows if old_latest is None else rows.unionByName(old_latest.select(*STATE_COLUMNS))
-    first_rows = rows if old_first is None else rows.unionByName(old_first.select(*STATE_COLUMNS))
-    return latest_versions(latest_rows), first_versions(first_rows)
+    if old_latest is not None:
+        rows = rows.unionByName(old_latest.select(*STATE_COLUMNS)).unionByName(old_first.select(*STATE_COLUMNS))
+    return latest_and_first(rows)
 
 
 def loaded_view(latest: DataFrame, first: DataFrame, history_floor: str | None) -> dict[str, DataFrame]:
