@@ -587,3 +587,195 @@ REFERENCE_SQL.update({
     "dim_customer": DIM_CUSTOMER_SQL,
     "incremental_sync": INCREMENTAL_SYNC_SQL,
 })
+
+# Entity tables beyond orders and payments, and the first versions.
+_MORE = r"""
+, customers AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT CAST(json_extract_string(d, '$.Customer.ID') AS BIGINT) AS id,
+    json_extract_string(d, '$.Customer.FullName') AS full_name, json_extract_string(d, '$.Customer.Email') AS email,
+    json_extract_string(d, '$.Customer.Mobile') AS mobile,
+    CASE WHEN regexp_matches(json_extract_string(d, '$.Customer.BirthDate'), '^/Date\(-?[0-9]+\)/$')
+         THEN epoch_ms(CAST(regexp_extract(json_extract_string(d, '$.Customer.BirthDate'), '^/Date\((-?[0-9]+)\)/$', 1) AS BIGINT)) END AS birth_date,
+    CAST(json_extract_string(d, '$.Customer.IsEmailMarketingAllowed') AS BOOLEAN) AS is_email_marketing_allowed,
+    CAST(json_extract_string(d, '$.Customer.IsSmsMarketingAllowed') AS BOOLEAN) AS is_sms_marketing_allowed,
+    CAST(json_extract_string(d, '$.Customer.Points') AS INTEGER) AS points,
+    CAST(json_extract_string(d, '$.Customer.Status') AS INTEGER) AS status,
+    CASE WHEN regexp_matches(json_extract_string(d, '$.Customer.CreationDate'), '^/Date\(-?[0-9]+\)/$')
+         THEN epoch_ms(CAST(regexp_extract(json_extract_string(d, '$.Customer.CreationDate'), '^/Date\((-?[0-9]+)\)/$', 1) AS BIGINT)) END AS creation_date,
+    CAST(json_extract_string(d, '$.NumberOfOrders') AS INTEGER) AS order_count,
+    CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) AS restaurant_id,
+    row_number() OVER (PARTITION BY CAST(json_extract_string(d, '$.Customer.ID') AS BIGINT) ORDER BY creation_date DESC, id DESC) AS rn
+  FROM latest) WHERE rn = 1
+), customer_addresses AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT CAST(json_extract_string(d, '$.CustomerAddress.ID') AS BIGINT) AS id,
+    CAST(json_extract_string(d, '$.CustomerAddress.CustomerID') AS BIGINT) AS customer_id,
+    CAST(json_extract_string(d, '$.CustomerAddress.AddressType') AS INTEGER) AS address_type,
+    json_extract_string(d, '$.CustomerAddress.Street1') AS street1, json_extract_string(d, '$.CustomerAddress.Street2') AS street2,
+    json_extract_string(d, '$.CustomerAddress.CityTownName') AS city_town_name,
+    json_extract_string(d, '$.CustomerAddress.PostalCode') AS postal_code, json_extract_string(d, '$.CustomerAddress.Phone') AS phone,
+    CAST(json_extract_string(d, '$.CustomerAddress.Latitude') AS DOUBLE) AS latitude,
+    CAST(json_extract_string(d, '$.CustomerAddress.Longitude') AS DOUBLE) AS longitude,
+    CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) AS restaurant_id,
+    row_number() OVER (PARTITION BY CAST(json_extract_string(d, '$.CustomerAddress.ID') AS BIGINT) ORDER BY creation_date DESC, id DESC) AS rn
+  FROM latest WHERE CAST(json_extract_string(d, '$.OrderMethod') AS INTEGER) = 1
+    AND json_extract_string(d, '$.CustomerAddress.ID') IS NOT NULL) WHERE rn = 1
+), promotion_rows AS (
+  SELECT CAST(json_extract_string(d, '$.Promotion.ID') AS BIGINT) AS pid, creation_date, id,
+    CAST(json_extract_string(d, '$.Promotion.CompanyID') AS BIGINT) AS company_id,
+    CAST(json_extract_string(d, '$.Promotion.PromotionType') AS INTEGER) AS promotion_type,
+    CAST(json_extract_string(d, '$.Promotion.BenefitType') AS INTEGER) AS benefit_type,
+    json_extract_string(d, '$.Promotion.Name') AS name, json_extract_string(d, '$.Promotion.Description') AS description,
+    CAST(json_extract_string(d, '$.Promotion.OncePerCustomer') AS BOOLEAN) AS once_per_customer,
+    CAST(json_extract_string(d, '$.Promotion.OnlyFirstOrder') AS BOOLEAN) AS only_first_order,
+    CAST(json_extract_string(d, '$.Promotion.MinSubTotal') AS DECIMAL(18,2)) AS min_sub_total,
+    CAST(json_extract_string(d, '$.Promotion.DiscountType') AS INTEGER) AS discount_type,
+    CAST(json_extract_string(d, '$.Promotion.DiscountAmount') AS DECIMAL(18,2)) AS discount_amount,
+    json_extract_string(d, '$.Promotion.CouponCode') AS coupon_code,
+    CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) AS restaurant_id
+  FROM latest WHERE json_extract_string(d, '$.Promotion.ID') IS NOT NULL
+), promotions AS (
+  SELECT pid AS id, * EXCLUDE (pid, creation_date, id, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pid ORDER BY creation_date DESC, id DESC) AS rn FROM promotion_rows) WHERE rn = 1
+), first_good AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, body) AS rn FROM good) WHERE rn = 1
+), restaurants AS (
+  SELECT id, name, menuid FROM (
+    SELECT CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) AS id, json_extract_string(d, '$.Restaurant.Name') AS name,
+      CAST(json_extract_string(d, '$.Restaurant.MenuID') AS BIGINT) AS menuid,
+      row_number() OVER (PARTITION BY CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) ORDER BY creation_date DESC, id DESC) AS rn
+    FROM latest) WHERE rn = 1
+), fact_payments AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT CAST(json_extract_string(p.v, '$.ID') AS BIGINT) AS payment_key, CAST(json_extract_string(p.v, '$.ID') AS BIGINT) AS payment_id,
+      f.id AS order_key, CAST(strftime(f.creation_date, '%Y%m%d%H') AS BIGINT) AS datetime_key,
+      CAST(json_extract_string(f.d, '$.Restaurant.ID') AS BIGINT) * 4294967296 + CAST(json_extract_string(p.v, '$.PaymentMethodID') AS BIGINT) AS payment_method_key,
+      CAST(json_extract_string(p.v, '$.SubTotal') AS DECIMAL(18,2)) AS sub_total,
+      CAST(json_extract_string(p.v, '$.ExtraCharge') AS DECIMAL(18,2)) AS extra_charge,
+      coalesce(CAST(json_extract_string(p.v, '$.Discount') AS DECIMAL(18,2)), 0) AS discount,
+      coalesce(CAST(json_extract_string(p.v, '$.Tax') AS DECIMAL(18,2)), 0) AS tax,
+      coalesce(CAST(json_extract_string(p.v, '$.Tip') AS DECIMAL(18,2)), 0) AS tip,
+      CAST(json_extract_string(p.v, '$.Amount') AS DECIMAL(18,2)) AS total_amount,
+      CAST(json_extract_string(p.v, '$.Status') AS INTEGER) AS payment_status,
+      CAST(json_extract_string(f.d, '$.Restaurant.ID') AS BIGINT) AS restaurant_key,
+      row_number() OVER (PARTITION BY CAST(json_extract_string(p.v, '$.ID') AS BIGINT) ORDER BY f.creation_date, f.id) AS rn
+    FROM first_good f, unnest(CAST(json_extract(f.d, '$.Payments') AS JSON[])) AS p(v)
+  ) WHERE rn = 1 AND payment_id IS NOT NULL
+), dim_payment_method AS (
+  SELECT CAST(restaurant_id AS BIGINT) * 4294967296 + payment_method_id AS payment_method_key, payment_method_id,
+    payment_method_name, payment_method_type, coalesce(extra_charge > 0, false) AS requires_extra_charge,
+    coalesce(payment_method_type IN (1, 2), false) AS is_digital, coalesce(payment_method_type = 3, false) AS is_card,
+    coalesce(payment_method_type = 2, false) AS is_cash, restaurant_id
+  FROM (SELECT p.*, row_number() OVER (PARTITION BY p.payment_method_id, p.restaurant_id ORDER BY o.creation_date, p.order_id, p.id) AS rn
+        FROM payments p JOIN orders o ON o.id = p.order_id
+        WHERE p.payment_method_id IS NOT NULL AND p.restaurant_id IS NOT NULL) WHERE rn = 1
+)
+"""
+
+
+def _with_more(select: str) -> str:
+    return "WITH " + _BASE.strip() + _MORE + "\n" + select
+
+
+CUSTOMERS_TABLE_SQL = _with_more("SELECT * FROM customers")
+CUSTOMER_ADDRESSES_TABLE_SQL = _with_more("SELECT * FROM customer_addresses")
+FACT_PAYMENTS_SQL = _with_more("SELECT * FROM fact_payments")
+DIM_PAYMENT_METHOD_SQL = _with_more("SELECT * FROM dim_payment_method")
+
+DIM_PROMOTION_SQL = _with_more(r"""
+SELECT pid AS promotion_key, pid AS promotion_id, name AS promotion_name, description AS promotion_description,
+  promotion_type, benefit_type, discount_type, discount_amount, min_sub_total AS min_subtotal, coupon_code,
+  only_first_order AS is_first_order_only, once_per_customer AS is_once_per_customer, company_id,
+  restaurant_id AS restaurant_key
+FROM (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY creation_date, id) AS rn FROM promotion_rows) WHERE rn = 1
+""")
+
+DIM_RESTAURANT_SQL = _with_more(r"""
+SELECT id AS restaurant_key, id AS restaurant_id, name AS restaurant_name, CAST(NULL AS BIGINT) AS company_id,
+  CAST(NULL AS VARCHAR) AS company_name, true AS is_active FROM restaurants
+""")
+
+SALES_BY_DAY_PART_SQL = _with(r"""
+, f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, body) AS rn FROM good) WHERE rn = 1)
+, h AS (SELECT date_trunc('hour', creation_date) AS t, CAST(json_extract_string(d, '$.Total') AS DECIMAL(18,2)) AS total FROM f)
+SELECT year(t) * 100 + month(t) AS year_month,
+  CASE WHEN hour(t) >= 6 AND hour(t) < 11 THEN 'breakfast' WHEN hour(t) >= 12 AND hour(t) < 16 THEN 'lunch'
+       WHEN hour(t) >= 17 AND hour(t) < 23 THEN 'dinner' ELSE 'off_hours' END AS day_part,
+  isodow(t) IN (5, 6, 7) AS is_weekend, count(*) AS orders, CAST(sum(total) AS DECIMAL(18,2)) AS revenue
+FROM h GROUP BY ALL
+""")
+
+PAYMENT_METHOD_MIX_SQL = _with_more(r"""
+SELECT f.restaurant_key, f.payment_method_key, CAST(f.datetime_key // 10000 AS INTEGER) AS year_month,
+  any_value(m.payment_method_name) AS payment_method_name, count(*) AS payments, CAST(sum(f.total_amount) AS DECIMAL(18,2)) AS amount
+FROM fact_payments f LEFT JOIN dim_payment_method m ON m.payment_method_key = f.payment_method_key
+GROUP BY f.restaurant_key, f.payment_method_key, f.datetime_key // 10000
+""")
+
+RESTAURANT_RENAMES_SQL = _with(r"""
+, n AS (SELECT CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) AS restaurant_id,
+          regexp_replace(json_extract_string(d, '$.Restaurant.Name'), '^\s+|\s+$', '', 'g') AS name, creation_date
+        FROM latest WHERE json_extract_string(d, '$.Restaurant.Name') IS NOT NULL)
+, g AS (SELECT restaurant_id, name, min(creation_date) AS first_seen, max(creation_date) AS last_seen FROM n GROUP BY ALL)
+SELECT * FROM g WHERE restaurant_id IN (SELECT restaurant_id FROM g GROUP BY ALL HAVING count(*) >= 2)
+""")
+
+CONSTRAINT_VIOLATIONS_SQL = _with_more(r"""
+SELECT DISTINCT * FROM (
+  SELECT 'restaurants' AS table_name, 'name' AS column_name, 'length' AS rule, id AS row_id, name AS value FROM restaurants WHERE length(name) > 255
+  UNION ALL SELECT 'customers', 'full_name', 'length', id, full_name FROM customers WHERE length(full_name) > 255
+  UNION ALL SELECT 'customers', 'email', 'length', id, email FROM customers WHERE length(email) > 255
+  UNION ALL SELECT 'customers', 'mobile', 'length', id, mobile FROM customers WHERE length(mobile) > 20
+  UNION ALL SELECT 'customer_addresses', 'postal_code', 'length', id, postal_code FROM customer_addresses WHERE length(postal_code) > 20
+  UNION ALL SELECT 'customer_addresses', 'phone', 'length', id, phone FROM customer_addresses WHERE length(phone) > 20
+  UNION ALL SELECT 'promotions', 'name', 'length', id, name FROM promotions WHERE length(name) > 255
+  UNION ALL SELECT 'promotions', 'description', 'length', id, description FROM promotions WHERE length(description) > 255
+  UNION ALL SELECT 'orders', 'phone', 'length', id, phone FROM orders WHERE length(phone) > 15
+  UNION ALL SELECT 'orders', 'review_message', 'length', id, review_message FROM orders WHERE length(review_message) > 4000
+  UNION ALL SELECT 'orders', 'review_message_fact', 'length', id, review_message FROM orders WHERE length(review_message) > 1000
+  UNION ALL SELECT 'orders', 'customer_id', 'foreign_key', id, CAST(customer_id AS VARCHAR) FROM orders
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM customers)
+  UNION ALL SELECT 'orders', 'restaurant_id', 'foreign_key', id, CAST(restaurant_id AS VARCHAR) FROM orders
+    WHERE restaurant_id IS NOT NULL AND restaurant_id NOT IN (SELECT id FROM restaurants)
+  UNION ALL SELECT 'orders', 'promotion_id', 'foreign_key', id, CAST(promotion_id AS VARCHAR) FROM orders
+    WHERE promotion_id IS NOT NULL AND promotion_id NOT IN (SELECT id FROM promotions)
+  UNION ALL SELECT 'orders', 'customer_address_id', 'foreign_key', id, CAST(customer_address_id AS VARCHAR) FROM orders
+    WHERE customer_address_id IS NOT NULL AND customer_address_id NOT IN (SELECT id FROM customer_addresses)
+  UNION ALL SELECT 'payments', 'order_id', 'foreign_key', id, CAST(order_id AS VARCHAR) FROM payments
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM orders)
+)
+""")
+
+REFERENCE_SQL.update({
+    "customers_table": CUSTOMERS_TABLE_SQL,
+    "customer_addresses_table": CUSTOMER_ADDRESSES_TABLE_SQL,
+    "fact_payments": FACT_PAYMENTS_SQL,
+    "dim_payment_method": DIM_PAYMENT_METHOD_SQL,
+    "dim_promotion": DIM_PROMOTION_SQL,
+    "dim_restaurant": DIM_RESTAURANT_SQL,
+    "sales_by_day_part": SALES_BY_DAY_PART_SQL,
+    "payment_method_mix": PAYMENT_METHOD_MIX_SQL,
+    "restaurant_renames": RESTAURANT_RENAMES_SQL,
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+})
+
+CUSTOMER_SEGMENT_MIX_SQL = (
+    "SELECT restaurant_key, customer_segment, count(*) AS customers FROM (\n" + DIM_CUSTOMER_SQL + "\n) GROUP BY ALL"
+)
+
+REFERENCE_SQL["customer_segment_mix"] = CUSTOMER_SEGMENT_MIX_SQL
+
+# Checked on their own columns only: the calendar's keys, and coerced external ids.
+EXTEND_CALENDAR_KEYS_SQL = _with(r"""
+, r AS (
+  SELECT least(DATE '2020-01-01', CAST(date_trunc('month', min(creation_date)) AS DATE)) AS lo,
+         greatest(CAST(TIMESTAMP '2025-01-03' + INTERVAL 365 DAYS AS DATE), CAST(max(creation_date) + INTERVAL 30 DAYS AS DATE)) AS hi
+  FROM orders
+)
+SELECT CAST(strftime(t, '%Y%m%d%H') AS BIGINT) AS datetime_key, t AS datetime, CAST(t AS DATE) AS date
+FROM r, generate_series(CAST(r.lo AS TIMESTAMP), CAST(r.hi AS TIMESTAMP) + INTERVAL 23 HOURS, INTERVAL 1 HOUR) AS g(t)
+""")
+
+PARTIAL_REFERENCE_SQL = {
+    "extend_calendar": EXTEND_CALENDAR_KEYS_SQL,
+    "promotions_table": PROMOTIONS_EXTERNAL_ID_SQL,
+}
