@@ -438,3 +438,49 @@ def stream_restaurant_daily(spark: SparkSession, folder: str) -> DataFrame:
                                         f"{run}/store", f"{run}/progress")
     q.awaitTermination()
     return TableStore(spark, f"{run}/store").read("restaurant_daily")
+
+
+# --- further order analytics -------------------------------------------------------------------
+
+
+def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer across all restaurants: order count, spend, half-up average,
+    first and last order, and the restaurant of the first order."""
+    from orderstar.operators.metrics import customer_lifetime as _lifetime
+
+    return _lifetime(Landed(spark, folder).orders)
+
+
+def customer_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and UTC day: orders, spend and points used."""
+    from orderstar.operators.metrics import customer_daily
+
+    return customer_daily(Landed(spark, folder).orders)
+
+
+def bank_holidays(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank-holiday dates for every year with loaded orders: whether each is an
+    England bank holiday, and whether the fixed weekday rules alone give it
+    (they miss Christmas Tuesday substitutes and one-off changes)."""
+    from orderstar.operators.calendar import bank_holidays as _rules, england_holidays
+
+    years = Landed(spark, folder).orders.select(F.year("creation_date").alias("year")).distinct()
+    simple = _rules(years).select("date", F.lit(True).alias("by_fixed_rules"))
+    england = england_holidays(years).select("date", F.lit(True).alias("is_england_holiday"))
+    return england.join(simple, "date", "full").select(
+        "date",
+        F.year("date").alias("year"),
+        F.coalesce("is_england_holiday", F.lit(False)).alias("is_england_holiday"),
+        F.coalesce("by_fixed_rules", F.lit(False)).alias("by_fixed_rules"),
+    )
+
+
+def star_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star and list every fact key missing from its dimension; an
+    empty result means the warehouse is consistent."""
+    from orderstar.plans.warehouse import STAR_TABLES, orphan_keys
+
+    d = Landed(spark, folder)
+    store = TableStore(spark, run_folder(spark, "star_orphans"))
+    load_documents(store, d.table("order_docs"), 1, stages=[star_stage()])
+    return orphan_keys({t: store.read(t) for t in STAR_TABLES})

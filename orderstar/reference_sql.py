@@ -779,3 +779,20 @@ PARTIAL_REFERENCE_SQL = {
     "extend_calendar": EXTEND_CALENDAR_KEYS_SQL,
     "promotions_table": PROMOTIONS_EXTERNAL_ID_SQL,
 }
+
+CUSTOMER_LIFETIME_SQL = _with(r"""
+SELECT customer_id, CAST(count(*) AS INTEGER) AS lifetime_order_count, CAST(sum(total) AS DECIMAL(18,2)) AS lifetime_order_value,
+  CAST(((CAST(sum(total) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(18,2)) AS average_order_value,
+  min(creation_date) AS first_order_date, max(creation_date) AS last_order_date,
+  arg_min(restaurant_id, (creation_date, id)) AS first_restaurant_id
+FROM orders GROUP BY customer_id
+""")
+
+CUSTOMER_DAILY_TOTALS_SQL = _with(r"""
+SELECT customer_id, CAST(creation_date AS DATE) AS day, CAST(count(*) AS INTEGER) AS daily_orders,
+  CAST(sum(total) AS DECIMAL(18,2)) AS daily_spend, CAST(sum(used_points) AS INTEGER) AS points_used
+FROM orders GROUP BY ALL
+""")
+
+REFERENCE_SQL["customer_lifetime"] = CUSTOMER_LIFETIME_SQL
+REFERENCE_SQL["customer_daily_totals"] = CUSTOMER_DAILY_TOTALS_SQL
