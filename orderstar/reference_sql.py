@@ -796,3 +796,32 @@ FROM orders GROUP BY ALL
 
 REFERENCE_SQL["customer_lifetime"] = CUSTOMER_LIFETIME_SQL
 REFERENCE_SQL["customer_daily_totals"] = CUSTOMER_DAILY_TOTALS_SQL
+
+CHECKPOINT_REPORT_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY restaurant_name ASC NULLS LAST, restaurant_id) AS INTEGER) AS position,\n"
+    "  restaurant_id, restaurant_name, last_order_id, last_order_date, matched\nFROM (\n" + SEEK_CHECKPOINTS_SQL + "\n)"
+)
+
+PARSE_MIXED_DATES_SQL = _with(r"""
+, raw AS (
+  SELECT DISTINCT v AS raw FROM (
+    SELECT unnest([
+      CASE WHEN json_type(j, '$.Data.CreationDate') = 'VARCHAR' THEN json_extract_string(j, '$.Data.CreationDate') END,
+      CASE WHEN json_type(j, '$.Data.OrderDate') = 'VARCHAR' THEN json_extract_string(j, '$.Data.OrderDate') END,
+      CASE WHEN json_type(j, '$.Data.Customer.BirthDate') = 'VARCHAR' THEN json_extract_string(j, '$.Data.Customer.BirthDate') END,
+      CASE WHEN json_type(j, '$.Data.Customer.CreationDate') = 'VARCHAR' THEN json_extract_string(j, '$.Data.Customer.CreationDate') END
+    ]) AS v FROM landed WHERE j IS NOT NULL
+  ) WHERE v IS NOT NULL
+)
+SELECT raw, CASE
+  WHEN raw IN ('', 'null') THEN NULL
+  WHEN contains(raw, '/Date(') THEN
+    CASE WHEN regexp_matches(replace(replace(raw, '/Date(', ''), ')/', ''), '^[+-]?[0-9]+$')
+         THEN epoch_ms(CAST(replace(replace(raw, '/Date(', ''), ')/', '') AS BIGINT)) END
+  WHEN contains(raw, 'T') THEN CAST(TRY_CAST(raw AS TIMESTAMPTZ) AS TIMESTAMP)
+  ELSE CAST(try_strptime(raw, '%Y-%m-%d') AS TIMESTAMP) END AS parsed
+FROM raw
+""")
+
+REFERENCE_SQL["checkpoint_report"] = CHECKPOINT_REPORT_SQL
+REFERENCE_SQL["parse_mixed_dates"] = PARSE_MIXED_DATES_SQL
