@@ -35,19 +35,23 @@ def first_versions(good: DataFrame) -> DataFrame:
     return pick_by(good, ["id"], ["fetched_at", "body"], VERSION_COLUMNS, latest=False)
 
 
-def latest_and_first(good: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(latest, first) versions from one shuffle: one aggregate takes both the
-    max and the min version struct per order, so the documents are parsed and
+def version_pair(good: DataFrame) -> DataFrame:
+    """Per order ID, its latest and first good versions as two structs
+    (``latest``, ``first``) from one aggregate, so documents are parsed and
     moved once for both."""
     carried = [c for c in VERSION_COLUMNS if c not in ("id", "fetched_at", "body")]
     packed = F.struct("fetched_at", "body", *carried)
-    both = good.groupBy("id").agg(F.max(packed).alias("_l"), F.min(packed).alias("_f"))
-    cols = ["fetched_at", "body", *carried]
+    return good.groupBy("id").agg(F.max(packed).alias("latest"), F.min(packed).alias("first"))
+
 
-    def side(name):
-        return both.select("id", *[F.col(f"{name}.{c}").alias(c) for c in cols])
+def split_pair(pair: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(latest, first) version frames of a ``version_pair`` table."""
+    return pair.select("id", "latest.*"), pair.select("id", "first.*")
 
-    return side("_l"), side("_f")
+
+def latest_and_first(good: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(latest, first) versions from one shuffle."""
+    return split_pair(version_pair(good))
 
 
 def arrivals(good: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Load landed documents into versioned tables.
 
-State is two keyed tables: each order's latest good version (entity tables come
-from it) and its first good version (insert-only facts come from it), plus the
-quarantine of bad landings. A batch merges by a keyed pick over state plus
+State is one keyed table holding, per order, its latest good version (entity
+tables come from it) and its first good version (insert-only facts come from
+it), plus the quarantine of bad landings. A batch merges by a keyed pick over state plus
 batch, so a replay, or any split of the same landings into batches, yields the
 same tables. Later stages derive from what earlier stages wrote: each stage
 reads Parquet, not the lineage of the inputs.
@@ -11,11 +11,12 @@ reads Parquet, not the lineage of the inputs.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.operators.documents import good_documents, latest_and_first, quarantine_documents
+from orderstar.operators.documents import good_documents, quarantine_documents, split_pair, version_pair
 from orderstar.operators.entities import entity_tables
 from orderstar.plans.store import TableStore
 from orderstar.functions.dates import ts
@@ -28,6 +29,9 @@ ENTITY_TABLES = ("restaurants", "customers", "customer_addresses", "promotions",
 
 Stage = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
+# Tables of one stage written at the same time; each write is its own Spark job.
+WRITERS = 8
+
 
 def numbered_quarantine(bad: DataFrame) -> DataFrame:
     """Number repeated identical landings 1..n: a repeat within a batch stays a
@@ -36,14 +40,15 @@ def numbered_quarantine(bad: DataFrame) -> DataFrame:
     return bad.select(*QUARANTINE_COLUMNS, F.row_number().over(w).alias("occurrence"))
 
 
-def merge_versions(old_latest, old_first, batch_good: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(latest, first) version state after adding a batch of good documents.
-    The greatest of batch, old latest and old first is the new latest, the
-    least the new first, so one aggregate over their union gives both."""
+def merge_versions(old_pair: DataFrame | None, batch_good: DataFrame) -> DataFrame:
+    """Version pairs after adding a batch of good documents. The greatest of
+    batch, old latest and old first is the new latest, the least the new first,
+    so one aggregate over their union gives both."""
     rows = batch_good.select(*STATE_COLUMNS)
-    if old_latest is not None:
+    if old_pair is not None:
+        old_latest, old_first = split_pair(old_pair)
         rows = rows.unionByName(old_latest.select(*STATE_COLUMNS)).unionByName(old_first.select(*STATE_COLUMNS))
-    return latest_and_first(rows)
+    return version_pair(rows)
 
 
 def loaded_view(latest: DataFrame, first: DataFrame, history_floor: str | None) -> dict[str, DataFrame]:
@@ -74,8 +79,8 @@ def load_documents(
     spark = store.spark
     parsed = parse_order_docs(docs)
     prev = store.latest_version()
-    old = {n: store.read(n, prev) for n in ("order_latest", "order_first", "quarantine")} if prev is not None else {}
-    latest, first = merge_versions(old.get("order_latest"), old.get("order_first"), good_documents(parsed))
+    old = {n: store.read(n, prev) for n in ("order_versions", "quarantine")} if prev is not None else {}
+    pair = merge_versions(old.get("order_versions"), good_documents(parsed))
     bad = numbered_quarantine(quarantine_documents(parsed))
     if old.get("quarantine") is not None:
         bad = bad.unionByName(old["quarantine"]).distinct()
@@ -83,13 +88,20 @@ def load_documents(
     names: list[str] = []
 
     def write(tables: dict[str, DataFrame]) -> None:
-        for name, df in tables.items():
-            path = store._path(name, version)
-            df.write.mode("overwrite").parquet(path)
-            written[name] = spark.read.parquet(path)
-            names.append(name)
-
-    write({"order_latest": latest, "order_first": first, "quarantine": bad})
+        """Write one stage's tables concurrently (they do not depend on each
+        other), then re-read them so later stages start from Parquet."""
+        def one(item):
+            name, df = item
+            df.write.mode("overwrite").parquet(store._path(name, version))
+            return name
+
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), WRITERS))) as pool:
+            for name in pool.map(one, tables.items()):
+                written[name] = spark.read.parquet(store._path(name, version))
+                names.append(name)
+
+    write({"order_versions": pair, "quarantine": bad})
+    written["order_latest"], written["order_first"] = split_pair(written["order_versions"])
     if prev is None and initial:
         write(initial)
     for name in (initial or {}):
