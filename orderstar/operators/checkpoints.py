@@ -203,3 +203,17 @@ def checkpoint_backlog(tracker: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce("backlog_orders", F.lit(0)).cast("bigint").alias("backlog_orders"),
         "oldest_pending",
     )
+
+
+def reset_checkpoints(tracker: DataFrame, restaurants: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Send the checkpoints of the given restaurants back to the sentinel so the
+    next load takes everything again; the counter and name stay."""
+    hit = restaurants.select("restaurant_id").distinct().withColumn("_reset", F.lit(True))
+    j = tracker.join(hit, "restaurant_id", "left")
+    r = F.coalesce(F.col("_reset"), F.lit(False))
+    return j.select(
+        "restaurant_id", "restaurant_name",
+        F.when(r, F.lit(rules.sentinel_order_id).cast("bigint")).otherwise(F.col("last_order_id")).alias("last_order_id"),
+        F.when(r, ts(rules.sentinel_order_date)).otherwise(F.col("last_order_date")).alias("last_order_date"),
+        "last_sync_date", "total_orders_synced",
+    )

@@ -34,3 +34,20 @@ def pick_by(
     return picked.select(
         *keys, *[F.col(f"_pick._{i}").alias(c) for i, c in enumerate(carried)]
     )
+
+
+def insert_if_absent(existing: DataFrame, batch: DataFrame, keys: Sequence[str],
+                     order: Sequence[str]) -> DataFrame:
+    """Insert-only merge: keys already present keep their row untouched; each new
+    key enters once, as its earliest batch row by ``order``."""
+    values = [c for c in batch.columns if c not in keys]
+    first = pick_by(batch, keys, order, values, latest=False).select(*batch.columns)
+    fresh = first.join(existing.select(*keys), list(keys), "left_anti")
+    return existing.unionByName(fresh.select(*existing.columns))
+
+
+def replace_keys(existing: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Overwrite the rows of the keys in ``fresh`` and insert new keys; other
+    rows stay. Used for metrics recomputed for touched keys only."""
+    kept = existing.join(fresh.select(*keys).distinct(), list(keys), "left_anti")
+    return kept.unionByName(fresh.select(*existing.columns))

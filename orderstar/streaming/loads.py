@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.operators.documents import good_documents, quarantine_documents
-from orderstar.operators.versions import pick_by
+from orderstar.operators.versions import pick_by, replace_keys
 from orderstar.plans.store import TableStore
 from orderstar.plans.sync import incremental_sync
 from orderstar.rules import DEFAULT_RULES, Rules
@@ -100,7 +100,8 @@ def merge_daily(store: TableStore, batch: DataFrame, version: int, rules: Rules
     fresh = state.join(touched, ["restaurant_id", "day"], "left_semi").groupBy("restaurant_id", "day").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("total").cast("decimal(18,2)").alias("total_revenue")
     )
-    daily = fresh if old_daily is None else old_daily.join(touched, ["restaurant_id", "day"], "left_anti").unionByName(fresh)
+    daily = fresh if old_daily is None else replace_keys(
+        old_daily.join(touched, ["restaurant_id", "day"], "left_anti"), fresh, ["restaurant_id", "day"])
     daily.write.mode("overwrite").parquet(store._path("restaurant_daily", version))
     marker = spark.createDataFrame([(version, ["daily_state", "restaurant_daily"])], "version bigint, tables array<string>")
     marker.coalesce(1).write.mode("append").parquet(f"{store.root}/_published")
