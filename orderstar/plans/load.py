@@ -41,14 +41,21 @@ def numbered_quarantine(bad: DataFrame) -> DataFrame:
 
 
 def merge_versions(old_pair: DataFrame | None, batch_good: DataFrame) -> DataFrame:
-    """Version pairs after adding a batch of good documents. The greatest of
-    batch, old latest and old first is the new latest, the least the new first,
-    so one aggregate over their union gives both."""
+    """Version pairs after adding a batch of good documents.
+
+    Orders the batch does not touch keep their pair as it is (an anti-join on
+    the batch's ids, which AQE broadcasts when the batch is small, so the old
+    state is filtered in place rather than shuffled). For touched orders the
+    greatest of batch, old latest and old first is the new latest and the least
+    the new first, so one aggregate over their union gives both."""
     rows = batch_good.select(*STATE_COLUMNS)
-    if old_pair is not None:
-        old_latest, old_first = split_pair(old_pair)
-        rows = rows.unionByName(old_latest.select(*STATE_COLUMNS)).unionByName(old_first.select(*STATE_COLUMNS))
-    return version_pair(rows)
+    if old_pair is None:
+        return version_pair(rows)
+    ids = rows.select("id").distinct()
+    kept = old_pair.join(ids, "id", "left_anti")
+    old_latest, old_first = split_pair(old_pair.join(ids, "id", "left_semi"))
+    touched = rows.unionByName(old_latest.select(*STATE_COLUMNS)).unionByName(old_first.select(*STATE_COLUMNS))
+    return kept.unionByName(version_pair(touched))
 
 
 def loaded_view(latest: DataFrame, first: DataFrame, history_floor: str | None) -> dict[str, DataFrame]:
