@@ -1,7 +1,8 @@
 """One incremental load: documents, entities, star, ledger, then checkpoints.
 
-Duplicate checks are off by default, as the loader ships: every good document
-loads, late or not, except orders created before the history floor. The
+Duplicate checks are off: every good document loads, late or not, except
+orders created before the history floor, so late and edited orders are never
+dropped. The
 checkpoints are recomputed from the tracker the load series started from and
 every order loaded so far, so any split of the same landings into loads ends at
 the same checkpoints, and each load publishes them only after all its other
