@@ -218,7 +218,9 @@ def dim_payment_method(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return _extend_calendar(Landed(spark, folder).orders)
+    """The hours the calendar must hold: every loaded order's day and a year
+    ahead. The full attribute rows are written as dim_datetime by build_warehouse."""
+    return _extend_calendar(Landed(spark, folder).orders).select("datetime_key", "datetime", "date")
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:

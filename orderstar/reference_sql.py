@@ -764,7 +764,7 @@ CUSTOMER_SEGMENT_MIX_SQL = (
 
 REFERENCE_SQL["customer_segment_mix"] = CUSTOMER_SEGMENT_MIX_SQL
 
-# Checked on their own columns only: the calendar's keys, and coerced external ids.
+# The calendar's hours; and, checked on their own columns only, coerced external ids.
 EXTEND_CALENDAR_KEYS_SQL = _with(r"""
 , r AS (
   SELECT least(DATE '2020-01-01', CAST(date_trunc('month', min(creation_date)) AS DATE)) AS lo,
@@ -776,10 +776,11 @@ FROM r, generate_series(CAST(r.lo AS TIMESTAMP), CAST(r.hi AS TIMESTAMP) + INTER
 """)
 
 PARTIAL_REFERENCE_SQL = {
-    "extend_calendar": EXTEND_CALENDAR_KEYS_SQL,
     "promotions_table": PROMOTIONS_EXTERNAL_ID_SQL,
 }
 
+REFERENCE_SQL["extend_calendar"] = EXTEND_CALENDAR_KEYS_SQL
+
 CUSTOMER_LIFETIME_SQL = _with(r"""
 SELECT customer_id, CAST(count(*) AS INTEGER) AS lifetime_order_count, CAST(sum(total) AS DECIMAL(18,2)) AS lifetime_order_value,
   CAST(((CAST(sum(total) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(18,2)) AS average_order_value,
