@@ -31,6 +31,8 @@ Stage = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
 # Tables of one stage written at the same time; each write is its own Spark job.
 WRITERS = 8
+# Previous-version tables that stages may update for touched keys only.
+INCREMENTAL_INPUTS = ("orders", "fact_customer_metrics")
 
 
 def numbered_quarantine(bad: DataFrame) -> DataFrame:
@@ -115,9 +117,17 @@ def load_documents(
         if name not in written:
             written[name] = store.read(name, prev)
     view = loaded_view(written["order_latest"], written["order_first"], history_floor)
+    # What later stages may update incrementally: the batch's order ids and the
+    # previous version's tables.
+    context = {"batch_ids": good_documents(parsed).select("id").distinct()}
+    if prev is not None:
+        for name in INCREMENTAL_INPUTS:
+            previous = store.read(name, prev)
+            if previous is not None:
+                context[f"previous_{name}"] = previous
     write(entity_tables(view["order_latest"], rules))
     for stage in stages:
-        write(stage({**written, **view}))
+        write(stage({**written, **view, **context}))
     marker = spark.createDataFrame([(version, sorted(names))], "version bigint, tables array<string>")
     marker.coalesce(1).write.mode("append").parquet(f"{store.root}/_published")
     return True

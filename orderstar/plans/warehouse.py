@@ -25,14 +25,39 @@ STAR_TABLES = (
 )
 
 
+def touched_customers(orders: DataFrame, previous_orders: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """Customers whose order history a batch changes: the customer of each
+    batch order before and after the batch."""
+    now = orders.join(batch_ids, "id", "left_semi").select("customer_id")
+    before = previous_orders.join(batch_ids, "id", "left_semi").select("customer_id")
+    return now.unionByName(before).where(F.col("customer_id").isNotNull()).distinct()
+
+
+def customer_metrics_update(orders: DataFrame, previous_fact: DataFrame, previous_orders: DataFrame,
+                            batch_ids: DataFrame) -> DataFrame:
+    """fact_customer_metrics after a batch, recomputing only touched customers.
+    A customer's rows depend on that customer's orders alone, so every other
+    customer's rows carry over from the previous version unchanged."""
+    touched = touched_customers(orders, previous_orders, batch_ids)
+    fresh = fact_customer_metrics(orders.join(touched, "customer_id", "left_semi"))
+    kept = previous_fact.join(touched.withColumnRenamed("customer_id", "customer_key"), "customer_key", "left_anti")
+    return kept.select(*previous_fact.columns).unionByName(fresh)
+
+
 def star_tables(
     latest: DataFrame, first: DataFrame, entities: dict[str, DataFrame], rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """All nine star tables from version state and entity tables."""
+    """All nine star tables from version state and entity tables. With the
+    previous version's orders and customer metrics and the batch's order ids
+    in ``entities``, customer metrics are updated for touched customers only."""
     orders = entities["orders"]
     f_orders = fact_orders(first, rules)
     f_payments = fact_payments(first)
-    f_customer = fact_customer_metrics(orders)
+    if {"previous_fact_customer_metrics", "previous_orders", "batch_ids"} <= set(entities):
+        f_customer = customer_metrics_update(orders, entities["previous_fact_customer_metrics"],
+                                             entities["previous_orders"], entities["batch_ids"])
+    else:
+        f_customer = fact_customer_metrics(orders)
     f_restaurant = fact_restaurant_metrics(orders, entities["payments"], rules)
 
     # The calendar covers every order date, first versions included.

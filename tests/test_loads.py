@@ -121,3 +121,28 @@ def test_stream_restaurant_daily_equals_batch(spark, scratch):
     want = restaurant_daily_sales(orders_table(loadable_orders(_docs(spark)))).select(
         "restaurant_id", "day", "total_orders", "total_revenue")
     assert _same(got, want)
+
+
+def test_customer_metrics_update_moves_edited_orders(spark, scratch):
+    from orderstar.operators.metrics import fact_customer_metrics
+    from tests.helpers import landed, order_doc
+
+    first = [
+        (1, 1, "2024-01-05 00:00:00", order_doc(1, "2024-01-01T10:00:00", total=10.0, customer=100)),
+        (2, 1, "2024-01-05 00:00:00", order_doc(2, "2024-01-02T10:00:00", total=20.0, customer=100)),
+        (3, 1, "2024-01-05 00:00:00", order_doc(3, "2024-01-03T10:00:00", total=30.0, customer=200)),
+        (5, 1, "2024-01-05 00:00:00", order_doc(5, "2024-01-04T10:00:00", total=50.0, customer=400)),
+    ]
+    # A later fetch of order 2 names another customer; order 4 is new.
+    late = [
+        (2, 1, "2024-02-01 00:00:00", order_doc(2, "2024-01-02T10:00:00", total=20.0, customer=200)),
+        (4, 1, "2024-02-01 00:00:00", order_doc(4, "2024-01-04T09:00:00", total=40.0, customer=300)),
+    ]
+    store = TableStore(spark, f"{scratch}/store")
+    load_documents(store, landed(spark, first), 1, stages=[star_stage()])
+    load_documents(store, landed(spark, late), 2, stages=[star_stage()])
+    full = fact_customer_metrics(orders_table(loadable_orders(landed(spark, first + late))))
+    got = store.read("fact_customer_metrics")
+    assert _same(got, full.select(*got.columns))
+    rows = {r.order_id: r for r in got.collect()}
+    assert rows[1].running_order_count == 1 and rows[2].customer_key == 200 and rows[3].running_order_count == 2
