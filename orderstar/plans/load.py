@@ -32,7 +32,7 @@ Stage = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 # Tables of one stage written at the same time; each write is its own Spark job.
 WRITERS = 8
 # Previous-version tables that stages may update for touched keys only.
-INCREMENTAL_INPUTS = ("orders", "fact_customer_metrics")
+INCREMENTAL_INPUTS = ("orders", "payments", "order_versions", "fact_customer_metrics", "fact_restaurant_metrics")
 
 
 def numbered_quarantine(bad: DataFrame) -> DataFrame:

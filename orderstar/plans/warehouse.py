@@ -15,6 +15,7 @@ from orderstar.operators.calendar import calendar_range, dim_datetime
 from orderstar.operators.dimensions import (
     dim_customer, dim_payment_method, dim_promotion, dim_restaurant, missing_members, with_inferred_members,
 )
+from orderstar.operators.entities import payment_elements
 from orderstar.operators.facts import fact_orders, fact_payments
 from orderstar.operators.metrics import fact_customer_metrics, fact_restaurant_metrics
 from orderstar.rules import DEFAULT_RULES, Rules
@@ -44,12 +45,48 @@ def customer_metrics_update(orders: DataFrame, previous_fact: DataFrame, previou
     return kept.select(*previous_fact.columns).unionByName(fresh)
 
 
+def touched_restaurants(t: dict[str, DataFrame], latest: DataFrame) -> DataFrame:
+    """Restaurants whose daily metrics a batch can change: those of the batch's
+    orders before and after it, and those of the orders that the batch's
+    payments (as carried before and after) name in their own OrderID."""
+    ids = t["batch_ids"]
+    orders, previous_orders = t["orders"], t["previous_orders"]
+    previous_latest = t["previous_order_versions"].select("id", "latest.*")
+    elements = payment_elements(latest.join(ids, "id", "left_semi")).unionByName(
+        payment_elements(previous_latest.join(ids, "id", "left_semi")))
+    pay_ids = elements.select("id").where(F.col("id").isNotNull()).distinct()
+    paid_orders = (
+        t["payments"].join(pay_ids, "id", "left_semi").select("order_id")
+        .unionByName(t["previous_payments"].join(pay_ids, "id", "left_semi").select("order_id"))
+        .unionByName(elements.select("order_id"))
+        .withColumnRenamed("order_id", "id").distinct()
+    )
+    keys = ids.unionByName(paid_orders).distinct()
+    rest = orders.join(keys, "id", "left_semi").select("restaurant_id").unionByName(
+        previous_orders.join(keys, "id", "left_semi").select("restaurant_id"))
+    return rest.where(F.col("restaurant_id").isNotNull()).distinct()
+
+
+def restaurant_metrics_update(t: dict[str, DataFrame], latest: DataFrame, rules: Rules) -> DataFrame:
+    """fact_restaurant_metrics after a batch, recomputing only touched
+    restaurants (all their days, since cumulative ratings run forward)."""
+    touched = touched_restaurants(t, latest)
+    fresh = fact_restaurant_metrics(t["orders"].join(touched, "restaurant_id", "left_semi"), t["payments"], rules)
+    previous = t["previous_fact_restaurant_metrics"]
+    kept = previous.join(touched.withColumnRenamed("restaurant_id", "restaurant_key"), "restaurant_key", "left_anti")
+    return kept.select(*previous.columns).unionByName(fresh)
+
+
+INCREMENTAL_RESTAURANT_INPUTS = {"batch_ids", "previous_orders", "previous_payments", "previous_order_versions",
+                                 "previous_fact_restaurant_metrics"}
+
+
 def star_tables(
     latest: DataFrame, first: DataFrame, entities: dict[str, DataFrame], rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """All nine star tables from version state and entity tables. With the
-    previous version's orders and customer metrics and the batch's order ids
-    in ``entities``, customer metrics are updated for touched customers only."""
+    previous version's tables and the batch's order ids in ``entities``, the
+    two metric facts are updated for touched customers and restaurants only."""
     orders = entities["orders"]
     f_orders = fact_orders(first, rules)
     f_payments = fact_payments(first)
@@ -58,7 +95,10 @@ def star_tables(
                                              entities["previous_orders"], entities["batch_ids"])
     else:
         f_customer = fact_customer_metrics(orders)
-    f_restaurant = fact_restaurant_metrics(orders, entities["payments"], rules)
+    if INCREMENTAL_RESTAURANT_INPUTS <= set(entities):
+        f_restaurant = restaurant_metrics_update(entities, latest, rules)
+    else:
+        f_restaurant = fact_restaurant_metrics(orders, entities["payments"], rules)
 
     # The calendar covers every order date, first versions included.
     dated = orders.select("creation_date").unionByName(first.select("creation_date"))

@@ -135,7 +135,7 @@ def test_customer_metrics_update_moves_edited_orders(spark, scratch):
     ]
     # A later fetch of order 2 names another customer; order 4 is new.
     late = [
-        (2, 1, "2024-02-01 00:00:00", order_doc(2, "2024-01-02T10:00:00", total=20.0, customer=200)),
+        (2, 2, "2024-02-01 00:00:00", order_doc(2, "2024-01-02T10:00:00", total=20.0, customer=200, restaurant=2, rating=4)),
         (4, 1, "2024-02-01 00:00:00", order_doc(4, "2024-01-04T09:00:00", total=40.0, customer=300)),
     ]
     store = TableStore(spark, f"{scratch}/store")
@@ -146,3 +146,11 @@ def test_customer_metrics_update_moves_edited_orders(spark, scratch):
     assert _same(got, full.select(*got.columns))
     rows = {r.order_id: r for r in got.collect()}
     assert rows[1].running_order_count == 1 and rows[2].customer_key == 200 and rows[3].running_order_count == 2
+    from orderstar.operators.metrics import fact_restaurant_metrics
+    from orderstar.operators.entities import payments_table
+
+    versions = loadable_orders(landed(spark, first + late))
+    want = fact_restaurant_metrics(orders_table(versions), payments_table(versions))
+    have = store.read("fact_restaurant_metrics")
+    assert _same(have, want.select(*have.columns))
+    assert {r.restaurant_key for r in have.collect()} == {1, 2}
