@@ -826,3 +826,12 @@ FROM raw
 
 REFERENCE_SQL["checkpoint_report"] = CHECKPOINT_REPORT_SQL
 REFERENCE_SQL["parse_mixed_dates"] = PARSE_MIXED_DATES_SQL
+
+PROMOTIONS_TABLE_SQL = (
+    "WITH p AS (\n" + _with_more("SELECT * FROM promotions") + "\n), e AS (\n" + PROMOTIONS_EXTERNAL_ID_SQL + "\n)\n"
+    "SELECT p.id, p.company_id, e.external_id, p.promotion_type, p.benefit_type, p.name, p.description,\n"
+    "  p.once_per_customer, p.only_first_order, p.min_sub_total, p.discount_type, p.discount_amount,\n"
+    "  p.coupon_code, p.restaurant_id\nFROM p JOIN e ON e.id = p.id"
+)
+
+REFERENCE_SQL["promotions_table"] = PROMOTIONS_TABLE_SQL
