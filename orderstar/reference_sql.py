@@ -835,3 +835,24 @@ PROMOTIONS_TABLE_SQL = (
 )
 
 REFERENCE_SQL["promotions_table"] = PROMOTIONS_TABLE_SQL
+
+# Customer metrics over landings before the cut (old) against all landings (new).
+_OLD_CUSTOMER_METRICS_SQL = FACT_CUSTOMER_METRICS_SQL.replace(
+    "FROM order_docs\n", "FROM order_docs WHERE fetched_at < TIMESTAMPTZ '2024-12-01 00:00:00+00'\n", 1
+)
+
+REFRESH_LATE_METRICS_SQL = (
+    "WITH new AS (\n" + FACT_CUSTOMER_METRICS_SQL + "\n), old AS (\n" + _OLD_CUSTOMER_METRICS_SQL + "\n)\n"
+    "SELECT n.order_id, o.order_id IS NULL AS is_new, n.running_order_count, n.running_total_spend,\n"
+    "  n.days_since_last_order, n.order_frequency_days\n"
+    "FROM new n LEFT JOIN old o ON o.order_id = n.order_id\n"
+    "WHERE o.order_id IS NULL OR n.daily_orders IS DISTINCT FROM o.daily_orders\n"
+    "  OR n.daily_spend IS DISTINCT FROM o.daily_spend OR n.points_used IS DISTINCT FROM o.points_used\n"
+    "  OR n.running_order_count IS DISTINCT FROM o.running_order_count\n"
+    "  OR n.running_total_spend IS DISTINCT FROM o.running_total_spend\n"
+    "  OR n.running_avg_order_value IS DISTINCT FROM o.running_avg_order_value\n"
+    "  OR n.days_since_last_order IS DISTINCT FROM o.days_since_last_order\n"
+    "  OR n.order_frequency_days IS DISTINCT FROM o.order_frequency_days"
+)
+
+REFERENCE_SQL["refresh_late_metrics"] = REFRESH_LATE_METRICS_SQL
