@@ -124,7 +124,9 @@ def promotion_effectiveness(orders: DataFrame) -> DataFrame:
         F.sum("total").cast(MONEY).alias("revenue"),
         F.sum("discount").cast(MONEY).alias("discount_given"),
     )
-    out = g.join(repeat, ["restaurant_id", "promotion_id"], "left")
+    # Orders without a promotion form their own group: match it null-safely.
+    r = repeat.withColumnRenamed("restaurant_id", "r_id").withColumnRenamed("promotion_id", "p_id")
+    out = g.join(r, (g["restaurant_id"] == r["r_id"]) & g["promotion_id"].eqNullSafe(r["p_id"]), "left")
     return out.select(
         "restaurant_id", "promotion_id", F.col("promotion_id").isNotNull().alias("is_promoted"),
         "orders", "revenue", mean_cents(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
