@@ -100,7 +100,7 @@ class Index:
 
 def build_index(item_id: list[int], texts: list[str]) -> Index:
     """Index the items that have words."""
-    found = [(i, t, w) for i, t in zip(item_id, texts, strict=True) if len(w := text_words(t or ""))]
+    found = [(i, t, w) for i, t in zip(item_id, texts, strict=True) if len(w := text_words(t))]
     found.sort(key=lambda x: (len(x[2]), x[0]))  # items of like length have like weights, so blocks have tight bounds
     lengths = np.array([len(w) for *_, w in found])
     counts = [np.unique(w, return_counts=True) for *_, w in found]
@@ -195,16 +195,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it contains, with the best passage.
 
     docs has doc_id and text, benchmark has item_id and text. passage_start counts
-    words from the document's first. Null and empty texts match nothing.
+    words from the document's first. Null and empty texts match nothing, and rows
+    without an id are left out. Rows that share an id count as one.
     """
     tables.ready(docs.sparkSession)
+    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    benchmark = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     parts = max(1, -(-benchmark.count() // INDEX_ITEMS))
     schema = "doc_id bigint, item_id bigint, passage_start bigint, score double, question_overlap double, answer_overlap double"
     found = []
     for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text").collect()
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         shared = docs.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in rows], [r.text for r in rows]))
-        found.append(docs.select("doc_id", "text").mapInArrow(lambda batches, shared=shared: search_task(batches, shared), schema))
+        found.append(docs.mapInArrow(lambda batches, shared=shared: search_task(batches, shared), schema))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap", (-F.col("passage_start")).alias("before"))).alias("best")
     grouped = reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id").agg(best)
     return grouped.select("doc_id", "item_id", (-F.col("best.before")).alias("passage_start"), "best.score", "best.question_overlap", "best.answer_overlap")

@@ -96,6 +96,9 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, in its order, with their size and the words taken."""
-    mix = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), F.struct("virtual_time", "size", "taken").alias("mix"))
-    return docs.join(mix, docs["doc_id"] == mix["mixed_id"]).drop("mixed_id").sort("mix.virtual_time")
+    """The documents that the mix takes, in its order, with a column ``mix`` that holds
+    (virtual_time, size, taken). If docs has such a column, the new one gets an underscore
+    in front. Rows that share a doc_id share the first of their places in the mix."""
+    name, key = tables.free_name(docs, "mix"), tables.free_name(docs, "mixed_id")
+    mix = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias(key)).agg(F.min(F.struct("virtual_time", "size", "taken")).alias(name))
+    return docs.join(mix, docs["doc_id"].eqNullSafe(mix[key])).drop(key).sort(f"{name}.virtual_time")

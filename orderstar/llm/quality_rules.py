@@ -79,7 +79,7 @@ def measure(texts: pa.Array) -> pa.Array:
         counts = [pa.array(x.astype(np.int64)) for x in (n_words, word_chars, per_row(IS_SYMBOL[b.data]), duplicates, repeated)]
         names = [c.split()[0] for c in RESULT.split(", ")]
         parts.append(pa.StructArray.from_arrays([*counts, *map(pa.array, (ratio, bad_chunks, failed, kept))], names))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([]))
+    return pa.concat_arrays(parts) if parts else measure(pa.array([""]))[:0]
 
 
 def quality_rules(text: Column) -> Column:

@@ -152,9 +152,9 @@ def candidate_task(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iter
     grouping: their bits are set in "later", and they are sent without hashes, keyed by document."""
     sketch: Sketch = shared.value
     for batch in batches:
-        order = np.argsort(batch.column("doc_id").to_numpy(), kind="stable")
+        order = np.argsort(batch.column("row_id").to_numpy(), kind="stable")
         batch = batch.take(pa.array(order))
-        ids = batch.column("doc_id").to_numpy()
+        ids = batch.column("row_id").to_numpy()
         for found in anchored_windows(batch.column("text")):
             chosen = sketch.seen(found.anchor, sketch.twice)
             sizes = np.diff(found.bounds)
@@ -179,7 +179,7 @@ def candidate_task(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iter
             doc = ids[row]
             key = np.where(done, mix(doc.astype(np.uint64)), anchor).view(np.int64)
             yield pa.record_batch(
-                {"key": pa.array(key), "doc_id": pa.array(doc), "start": pa.array(start.astype(np.int32)), "windows": lists, "later": pa.array(np.where(done, later, 0).astype(np.int32))}
+                {"key": pa.array(key), "row_id": pa.array(doc), "start": pa.array(start.astype(np.int32)), "windows": lists, "later": pa.array(np.where(done, later, 0).astype(np.int32))}
             )
 
 
@@ -202,17 +202,17 @@ def exact_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later[some] = bits_of(known, np.concatenate([[0], np.cumsum(sizes[some])]))
         keep = np.flatnonzero(later)
         yield pa.record_batch(
-            {"doc_id": batch.column("doc_id").take(pa.array(keep)), "start": batch.column("start").take(pa.array(keep)), "later": pa.array(later[keep].astype(np.int32))}
+            {"row_id": batch.column("row_id").take(pa.array(keep)), "start": batch.column("start").take(pa.array(keep)), "later": pa.array(later[keep].astype(np.int32))}
         )
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, later): bit k of later is set if the window at word start + k also starts earlier."""
+    """(row_id, start, later): bit k of later is set if the window at word start + k also starts earlier."""
     shared = docs.sparkSession.sparkContext.broadcast(corpus_sketch(docs))
-    found = docs.select("doc_id", "text").mapInArrow(
-        lambda batches: candidate_task(batches, shared), "key bigint, doc_id bigint, start int, windows array<bigint>, later int"
+    found = docs.select("row_id", "text").mapInArrow(
+        lambda batches: candidate_task(batches, shared), "key bigint, row_id bigint, start int, windows array<bigint>, later int"
     )
-    return found.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(exact_task, "doc_id bigint, start int, later int")
+    return found.repartition("key").sortWithinPartitions("key", "row_id", "start").mapInArrow(exact_task, "row_id bigint, start int, later int")
 
 
 def without_windows(texts: pa.Array, windows: pa.Array) -> pa.Array:
@@ -235,15 +235,17 @@ def without_windows(texts: pa.Array, windows: pa.Array) -> pa.Array:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, n_words, n_removed) for each document, of which doc_id is a unique number.
+    """(doc_id, text, n_words, n_removed) for each document.
 
     text is what is left, its words joined by one space. Null and empty texts, and
-    those of under 20 words, have nothing to remove.
+    those of under 20 words, have nothing to remove. Rows that share a doc_id are
+    documents of their own, in the order of their texts; rows without one come last.
     """
     tables.ready(docs.sparkSession)
-    windows = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("windows"))
+    docs = tables.numbered(docs, tables.Scratch(docs.sparkSession, "repeated_passages"))
+    windows = repeated_windows(docs).groupBy("row_id").agg(F.collect_list(F.struct("start", "later")).alias("windows"))
     kept = F.arrow_udf(without_windows, "text string, n_words bigint, n_removed bigint")
-    joined = docs.select("doc_id", "text").join(windows, "doc_id", "left")
+    joined = docs.join(windows, "row_id", "left")
     return joined.select("doc_id", kept("text", "windows").alias("kept")).select("doc_id", "kept.*")
 
 

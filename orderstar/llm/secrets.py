@@ -182,6 +182,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """The documents with their secrets replaced; n_chars follows the new text."""
+    """The documents with their secrets replaced; a column n_chars follows the new text."""
     found = docs.withColumn("text", redact(docs["text"], secret_spans(docs["text"])))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found

@@ -209,19 +209,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     """(doc_id, fingerprint, component_id) for each document.
 
     Documents are linked if their fingerprints differ in at most radius bits; the
-    component is the smallest doc_id that links reach. Texts without words have
-    fingerprint 0 and are linked like any other. Exact copies meet as one
-    fingerprint before anything is compared.
+    component is the smallest doc_id that links reach. Null texts and those without
+    words have fingerprint 0 and are linked like any other. Exact copies meet as one
+    fingerprint before anything is compared. Rows that share a doc_id are one
+    document; rows without one belong to no component (null).
     """
     tables.ready(docs.sparkSession)
     scratch = tables.Scratch(docs.sparkSession, "near_duplicates")
     prints = scratch.save(docs.select("doc_id", simhash(docs["text"], shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = scratch.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    distinct = scratch.save(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
     components = connected_components(fingerprint_links(distinct, radius), scratch)
     named = distinct.join(components, distinct["doc_id"] == components["node"], "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
     )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", component)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,6 +233,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The documents without all near duplicates but the one with the smallest doc_id."""
+    """The documents without all near duplicates but the one with the smallest doc_id.
+    Rows without a doc_id stay, as do all rows of a doc_id that stays."""
     dropped = near_duplicates(docs, shingle_words, radius).where("component_id <> doc_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -56,6 +56,25 @@ class Scratch:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores in front for as long as the table has such a column."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    return name
+
+
+def numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """(row_id, doc_id, text) with a unique number for each row, in the order of doc_id.
+
+    Unique ids serve as they are. If some repeat or are missing, rows are sorted by
+    doc_id, those without one last, and then by text, and numbered anew.
+    """
+    docs = docs.select("doc_id", "text")
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count():
+        return docs.select(F.col("doc_id").cast("long").alias("row_id"), "doc_id", "text")
+    return scratch.save(docs.sort(F.col("doc_id").asc_nulls_last(), "text").select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text"), "numbered")
+
+
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """Whether a row's stable fold, the CRC-32 of its key as text, is the given one."""
     return F.crc32(key.cast("string").cast("binary")) % folds == fold
