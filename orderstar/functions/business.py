@@ -37,7 +37,7 @@ def external_id(value) -> Column:
     text = F.try_variant_get(value, "$", "string")
     is_number = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
     coerced = (
-        F.when(kind == "STRING", F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
+        F.when(kind == "STRING", F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
         .when(is_number, F.try_variant_get(value, "$", "bigint"))
     )
     return F.coalesce(coerced, F.lit(0).cast("bigint"))

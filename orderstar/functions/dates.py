@@ -11,7 +11,9 @@ MICROS_PER_HOUR = 3_600_000_000
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 # The API's date wrapper: '/Date(' then an optional minus and digits, then ')/'.
-EPOCH_WRAPPER = r"^/Date\((-?[0-9]+)\)/$"
+EPOCH_WRAPPER = r"^/Date\((-?[0-9]+)\)/\z"
+# ISO 8601 date and time of day, with an optional fraction and offset.
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 
 
 def ts(text: str) -> Column:
@@ -35,10 +37,10 @@ def mixed_date(text: Column) -> Column:
     """Parse by shape: the epoch wrapper, else ISO 8601 date-time if the text
     contains 'T', else a 'yyyy-MM-dd' date at midnight. '' and 'null' give null."""
     rest = F.replace(F.replace(text, F.lit("/Date("), F.lit("")), F.lit(")/"), F.lit(""))
-    epoch = F.when(rest.rlike(r"^[+-]?[0-9]+$"), _millis_to_ts(rest.try_cast("bigint")))
-    iso = text.try_cast("timestamp")
+    epoch = F.when(rest.rlike(r"^[+-]?[0-9]+\z"), _millis_to_ts(rest.try_cast("bigint")))
+    iso = F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
     plain = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd")),
     )
     return (

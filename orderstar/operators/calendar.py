@@ -97,10 +97,15 @@ def years_of(days: DataFrame) -> DataFrame:
     return days.select(F.year("date").alias("year")).distinct()
 
 
+# Tasks that share the calendar's days.
+CALENDAR_TASKS = 16
+
+
 def dim_datetime(range_df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hourly calendar for the inclusive date ranges in ``range_df``
     (columns ``start_date`` and ``end_date``): 24 rows per day."""
     days = range_df.select(F.explode(F.sequence("start_date", "end_date")).alias("date")).distinct()
+    days = days.repartition(CALENDAR_TASKS, "date")  # one far-future order can make millions of hours
     hours = days.select(F.col("date").alias("d"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
     hour_ts = F.timestamp_seconds(F.unix_date("d").cast("bigint") * 86400 + F.col("h") * 3600)
     cal = hours.select(hour_ts.alias("datetime"))

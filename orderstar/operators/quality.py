@@ -11,6 +11,7 @@ from orderstar.functions.business import iso_weekday
 from orderstar.functions.dates import MICROS_PER_HOUR, micros
 from orderstar.sources.documents import is_object, parse_json
 from orderstar.rules import DEFAULT_RULES, Rules
+from orderstar.session import keep_last_of_repeated_keys
 
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL|BOOLEAN)"
 ORDER_NUMERIC_FIELDS = ("SubTotal", "Total", "Tip", "Discount")
@@ -18,7 +19,8 @@ ORDER_NUMERIC_FIELDS = ("SubTotal", "Total", "Tip", "Discount")
 
 def documents_with_data(docs: DataFrame) -> DataFrame:
     """Landed rows whose body is a valid JSON object with a Data object, as VARIANT."""
-    parsed = docs.select("order_id", "fetched_at", parse_json(F.col("body")).alias("doc"))
+    keep_last_of_repeated_keys(docs.sparkSession)
+    parsed = docs.select("order_id", "fetched_at", "body", parse_json(F.col("body")).alias("doc"))
     return parsed.where(is_object(F.col("doc"), "$.Data"))
 
 
@@ -54,27 +56,24 @@ def _numeric_failure(v, rules: Rules):
 def validate_numeric(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Order money fields and payment amounts that are absent, null, not JSON
     numbers (booleans count as 1 and 0) or outside the inclusive bounds.
-    ``value`` is the raw JSON text, null when absent."""
-    d = documents_with_data(docs)
-    order_checks = [
-        d.select(
-            "order_id", "fetched_at", F.lit(name).alias("field"),
-            F.lit(None).cast("int").alias("position"),
-            F.try_variant_get(F.col("doc"), f"$.Data.{name}", "variant").alias("v"),
-        )
-        for name in ORDER_NUMERIC_FIELDS
-    ]
-    payments = d.select(
-        "order_id", "fetched_at",
-        F.posexplode(F.try_variant_get(F.col("doc"), "$.Data.Payments", "array<variant>")),
-    ).select(
-        "order_id", "fetched_at", F.lit("Amount").alias("field"), F.col("pos").cast("int").alias("position"),
-        F.try_variant_get(F.col("col"), "$.Amount", "variant").alias("v"),
-    )
-    checks = reduce(DataFrame.unionByName, order_checks + [payments])
-    return checks.where(_numeric_failure(F.col("v"), rules)).select(
-        "order_id", "fetched_at", "field", "position", F.to_json(F.col("v")).alias("value")
+    ``value`` is the JSON text, null when absent: numbers as they were written,
+    objects and arrays in compact form."""
+    data = lambda name: F.try_variant_get(F.col("doc"), f"$.Data.{name}", "variant")
+    check = lambda name, position, v: F.struct(F.lit(name).alias("field"), position.cast("int").alias("position"), v.alias("v"))
+    fields = F.array(*(check(name, F.lit(None), data(name)) for name in ORDER_NUMERIC_FIELDS))
+    payments = F.transform(
+        F.coalesce(F.try_variant_get(F.col("doc"), "$.Data.Payments", "array<variant>"), F.array().cast("array<variant>")),
+        lambda p, i: check("Amount", i, F.try_variant_get(p, "$.Amount", "variant")),
     )
+    checks = documents_with_data(docs).select("order_id", "fetched_at", "body", F.explode(F.concat(fields, payments)).alias("c"))
+    failed = checks.select("order_id", "fetched_at", "body", "c.*").where(_numeric_failure(F.col("v"), rules))
+    # A VARIANT forgets how a number was written, so its text is taken from the body:
+    # of the numbers under that key, the first of the same value.
+    written = F.regexp_extract_all("body", F.concat(F.lit('"'), "field", F.lit(r'"\s*:\s*(-?[0-9][0-9.eE+-]*)')), F.lit(1))
+    number = F.try_variant_get("v", "$", "double")
+    same = F.get(F.filter(written, lambda t: t.try_cast("double") == number), F.lit(0))
+    value = F.when(F.schema_of_variant("v").isin("STRING", "BOOLEAN"), F.to_json("v")).otherwise(F.coalesce(same, F.to_json("v")))
+    return failed.select("order_id", "fetched_at", "field", "position", F.when(F.col("v").isNotNull(), value).alias("value"))
 
 
 def length_violations(tables: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:

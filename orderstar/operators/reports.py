@@ -86,8 +86,9 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> D
 
 def revenue_trends(orders: DataFrame) -> DataFrame:
     """Weekly and monthly revenue and orders per restaurant, with the change
-    against the previous period of the same grain. The window runs over one row
-    per restaurant and period."""
+    against the previous period of the same grain. A period without orders has no
+    row and counts as 0 for the next; a restaurant's first period has no change.
+    The window runs over one row per restaurant and period."""
     base = orders.select("restaurant_id", "creation_date", "total")
     week = base.groupBy("restaurant_id", F.lit("week").alias("grain"),
                         F.date_trunc("week", "creation_date").cast("date").alias("period_start"))
@@ -96,7 +97,9 @@ def revenue_trends(orders: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("orders"), F.sum("total").cast(MONEY).alias("revenue")]
     periods = week.agg(*aggs).unionByName(month.agg(*aggs))
     w = Window.partitionBy("restaurant_id", "grain").orderBy("period_start")
-    prev = F.lag("revenue").over(w)
+    before = F.when(F.col("grain") == "week", F.date_sub("period_start", 7)).otherwise(F.add_months("period_start", -1))
+    last = F.lag("period_start").over(w)
+    prev = F.when(last == before, F.lag("revenue").over(w)).when(last.isNotNull(), F.lit(0).cast(MONEY))
     return periods.select(
         "restaurant_id", "grain", "period_start", "orders", "revenue",
         mean_cents(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
@@ -107,8 +110,10 @@ def revenue_trends(orders: DataFrame) -> DataFrame:
 
 def promotion_effectiveness(orders: DataFrame) -> DataFrame:
     """Per restaurant and promotion (null = orders without one): orders, revenue,
-    average value, discount given, distinct customers, and how many of those
-    customers ordered again from the restaurant after their promoted order."""
+    average value, discount given, distinct customers, how many of those customers
+    ordered again from the restaurant after their promoted order, orders per day
+    from the group's first to its last, and how far its average value lies above
+    that of the restaurant's orders without a promotion (null if it has none)."""
     o = orders.select("id", "restaurant_id", "customer_id", "creation_date", "total", "discount", "promotion_id")
     last = o.groupBy("restaurant_id", "customer_id").agg(F.max("creation_date").alias("last_order"))
     j = o.join(last, ["restaurant_id", "customer_id"])
@@ -123,13 +128,16 @@ def promotion_effectiveness(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.sum("total").cast(MONEY).alias("revenue"),
         F.sum("discount").cast(MONEY).alias("discount_given"),
+        (F.count(F.lit(1)) / (F.datediff(F.max("creation_date"), F.min("creation_date")) + 1)).alias("orders_per_day"),
     )
     # Orders without a promotion form their own group: match it null-safely.
     r = repeat.withColumnRenamed("restaurant_id", "r_id").withColumnRenamed("promotion_id", "p_id")
     out = g.join(r, (g["restaurant_id"] == r["r_id"]) & g["promotion_id"].eqNullSafe(r["p_id"]), "left")
+    average = mean_cents(F.col("revenue"), F.col("orders"))
+    usual = F.max(F.when(F.col("promotion_id").isNull(), average)).over(Window.partitionBy("restaurant_id"))
     return out.select(
         "restaurant_id", "promotion_id", F.col("promotion_id").isNotNull().alias("is_promoted"),
-        "orders", "revenue", mean_cents(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
+        "orders", "revenue", average.alias("avg_order_value"), (average - usual).alias("value_change"), "orders_per_day",
         "discount_given", "customers", "returning_customers",
         (F.col("returning_customers") / F.col("customers")).alias("repeat_rate"),
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.documents import good_documents, quarantine_documents, split_pair, version_pair
@@ -24,7 +24,6 @@ from orderstar.rules import DEFAULT_RULES, Rules
 from orderstar.sources.documents import parse_order_docs
 
 STATE_COLUMNS = ("id", "fetched_at", "body", "data", "external_id", "creation_date")
-QUARANTINE_COLUMNS = ("order_id", "restaurant_id", "fetched_at", "reason", "body")
 ENTITY_TABLES = ("restaurants", "customers", "customer_addresses", "promotions", "orders", "payments")
 
 Stage = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
@@ -35,13 +34,6 @@ WRITERS = 8
 INCREMENTAL_INPUTS = ("orders", "payments", "order_versions", "fact_customer_metrics", "fact_restaurant_metrics")
 
 
-def numbered_quarantine(bad: DataFrame) -> DataFrame:
-    """Number repeated identical landings 1..n: a repeat within a batch stays a
-    separate row, while the same landing loaded again matches its earlier row."""
-    w = Window.partitionBy(*QUARANTINE_COLUMNS).orderBy(F.lit(1))
-    return bad.select(*QUARANTINE_COLUMNS, F.row_number().over(w).alias("occurrence"))
-
-
 def merge_versions(old_pair: DataFrame | None, batch_good: DataFrame) -> DataFrame:
     """Version pairs after adding a batch of good documents.
 
@@ -90,9 +82,11 @@ def load_documents(
     prev = store.latest_version()
     old = {n: store.read(n, prev) for n in ("order_versions", "quarantine")} if prev is not None else {}
     pair = merge_versions(old.get("order_versions"), good_documents(parsed))
-    bad = numbered_quarantine(quarantine_documents(parsed))
+    # Every landing keeps its row, however often the same text lands. A replayed
+    # load never gets here, and one that failed halfway left nothing published.
+    bad = quarantine_documents(parsed).withColumn("load", F.lit(version).cast("bigint"))
     if old.get("quarantine") is not None:
-        bad = bad.unionByName(old["quarantine"]).distinct()
+        bad = bad.unionByName(old["quarantine"])
     written: dict[str, DataFrame] = {}
     names: list[str] = []
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """JSON allows an object to repeat a key. Spark refuses such text unless told to keep the last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def build_session(master: str | None = None, app_name: str = "orderstar") -> SparkSession:
     """A session with UTC time, adaptive execution and skew-join handling on."""
     b = SparkSession.builder.appName(app_name)
@@ -34,14 +40,23 @@ def build_session(master: str | None = None, app_name: str = "orderstar") -> Spa
 def warehouse_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: ``orderstar.warehouse.dir`` if set, else
     a subfolder of the cluster's ``spark.checkpoint.dir``, else of the SQL
-    warehouse directory."""
+    warehouse directory. On a cluster the last must not lie on a machine's own
+    disk, where executors would not find each other's files."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "/orderstar"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/orderstar"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    check_shared(warehouse, spark.sparkContext.master)
+    return warehouse + "/orderstar"
+
+
+def check_shared(folder: str, master: str) -> None:
+    """Raise an error if the folder is on a local disk although executors run elsewhere."""
+    if re.match(r"(file:|/)", folder) and not re.match(r"local(\[|$)", master):
+        raise ValueError(f"{folder} is local to one machine: set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder that all executors share")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -1,7 +1,7 @@
 """Parse landed order-detail responses.
 
-Each body is parsed once into a VARIANT with ``try_parse_json`` (invalid JSON
-gives null instead of failing the job) and then cast, field by field, into one
+Each body is parsed once into a VARIANT with ``try_parse_json`` (invalid JSON,
+also text after the object, gives null instead of failing the job) and then cast, field by field, into one
 typed struct. A field of the wrong JSON type becomes null on its own instead of
 nulling the whole document, and the ExternalID keeps its JSON type so that
 strings and numbers coerce differently.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.business import external_id
 from orderstar.functions.dates import epoch_date
+from orderstar.session import keep_last_of_repeated_keys
 
 RESTAURANT = "struct<ID:bigint,Name:string,MenuID:bigint>"
 CUSTOMER = (
@@ -61,8 +62,22 @@ LANDED_COLUMNS = ("order_id", "restaurant_id", "fetched_at", "body")
 
 
 def parse_json(body: Column) -> Column:
-    """VARIANT of a JSON object body; null when the text is not a valid JSON object."""
-    return F.when(body.rlike(r"^\s*\{"), F.try_parse_json(body))
+    """VARIANT of a JSON object body; null when the text is not one whole valid JSON object.
+
+    The parser stops after the first value and ignores what follows. So it gets an
+    array of the body and the body's hash: only if the hash is read back as the
+    second element does the body end with its object.
+    """
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    return F.when(body.rlike(r"^\s*\{") & whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def is_zero(variant: Column) -> Column:
+    """True for the JSON number 0; false for other values, text and booleans included."""
+    number = F.schema_of_variant(variant).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
+    return F.coalesce(number & (F.try_variant_get(variant, "$", "double") == 0), F.lit(False))
 
 
 def is_object(variant: Column, path: str) -> Column:
@@ -77,11 +92,12 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
     (coerced Promotion.ExternalID), ``creation_date``, ``id`` (Data.ID) and
     ``reason``: null for a good document, else the first failing check.
     """
+    keep_last_of_repeated_keys(docs.sparkSession)
     parsed = docs.select(*LANDED_COLUMNS, parse_json(F.col("body")).alias("doc"))
     parsed = parsed.select(
         *LANDED_COLUMNS,
         "doc",
-        F.try_variant_get("doc", "$.ErrorCode", "double").alias("_error_code"),
+        is_zero(F.try_variant_get("doc", "$.ErrorCode", "variant")).alias("_succeeded"),
         F.try_variant_get("doc", "$.Data", ORDER).alias("data"),
         external_id(F.try_variant_get("doc", "$.Data.Promotion.ExternalID", "variant")).alias(
             "external_id"
@@ -97,7 +113,7 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
         .when(F.col("doc").isNull(), F.lit("bad_json"))
-        .when(F.col("_error_code").isNull() | (F.col("_error_code") != 0), F.lit("error_code"))
+        .when(~F.col("_succeeded"), F.lit("error_code"))
         .when(d.isNull(), F.lit("no_data"))
         .when(missing, F.lit("missing_field"))
         .when(creation.isNull(), F.lit("bad_creation_date"))
@@ -119,6 +135,7 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     """One row per order summary listed on a landed page whose body parses as a
     JSON object: restaurant_id, crawl_id, page_index, fetched_at, order_id,
     creation_raw and the parsed creation_date (null when unparseable)."""
+    keep_last_of_repeated_keys(pages.sparkSession)
     doc = parse_json(F.col("body"))
     listed = pages.select(
         "crawl_id",
@@ -143,6 +160,7 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 
 def page_listing(pages: DataFrame) -> DataFrame:
     """Per landed page: whether its body parses and how many summaries it lists."""
+    keep_last_of_repeated_keys(pages.sparkSession)
     doc = parse_json(F.col("body"))
     return pages.select(
         "crawl_id",

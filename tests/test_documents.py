@@ -60,3 +60,27 @@ def test_payment_order_id_is_the_elements_own(spark):
     rows = [(1, 1, "2024-01-02 00:00:00", order_doc(1, "2024-01-01T10:00:00", payments=pays))]
     p = entity_tables(latest_versions(good_documents(parse_order_docs(landed(spark, rows)))))["payments"].first()
     assert (p.id, p.order_id, p.discount, p.tax, p.tip) == (5, 99, Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))
+
+
+def test_only_whole_json_objects_load(spark):
+    # Made-up bodies, each broken or odd in one way.
+    good = order_doc(1, "2024-01-01T10:00:00")
+    bodies = {
+        "bad_json": [good + " trailing", good + good, good + "] x", good + "}", good + ", 1"],
+        "error_code": [good.replace('"ErrorCode": 0', f'"ErrorCode": {e}') for e in ('"0"', "false", "null", "1")],
+        "bad_creation_date": [good.replace(')/", "PaymentStatus"', ')/\\n", "PaymentStatus"')],
+        None: [good, f" {good} \n", good.replace('"ErrorCode": 0', '"ErrorCode": 5, "ErrorCode": 0.0')],
+    }
+    rows = [(i, reason, b) for i, (reason, b) in enumerate((r, b) for r, group in bodies.items() for b in group)]
+    parsed = parse_order_docs(landed(spark, [(i, 1, "2024-01-02 00:00:00", b) for i, _, b in rows]))
+    assert {r.order_id: r.reason for r in parsed.select("order_id", "reason").collect()} == {i: reason for i, reason, _ in rows}
+
+
+def test_failing_amounts_keep_their_text(spark):
+    from orderstar.operators.quality import validate_numeric
+
+    body = '{"Data": {"SubTotal": -5.00, "Total": 1e6, "Tip": [1, 2], "Payments": [{"Amount": "12"}, {"Amount": true}, {}, {"Amount": null}]}}'
+    got = [(r.field, r.position, r.value) for r in validate_numeric(landed(spark, [(1, 1, "2024-01-02 00:00:00", body)])).collect()]
+    assert sorted(got, key=str) == sorted(
+        [("SubTotal", None, "-5.00"), ("Total", None, "1e6"), ("Tip", None, "[1,2]"), ("Discount", None, None),
+         ("Amount", 0, '"12"'), ("Amount", 2, None), ("Amount", 3, "null")], key=str)

@@ -85,3 +85,26 @@ def test_money_half_up(spark):
 
 def test_hour_key(spark):
     assert one(spark, hour_key(ts("2024-01-02 13:59:59"))) == 2024010213
+
+
+def test_mixed_dates_need_a_whole_date(spark):
+    from orderstar.functions.dates import mixed_date
+
+    texts = {
+        "T10:30": None, " 2024-01-01T10:00:00": None, "2024-1-1T1:2:3": None, "2024-01-01T10:00:00 Europe/Paris": None,
+        "/Date(5)/\n": None, "2024-01-01\n": None, "2024-01-01T10:00:00\n": None,
+        "2024-01-01T10:00:00Z": "2024-01-01 10:00:00", "2024-01-01T10:00:00.5+01:00": "2024-01-01 09:00:00.5", "2024-01-01": "2024-01-01 00:00:00",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", mixed_date(F.col("t")).cast("string").alias("d"))
+    assert {r.t: r.d for r in df.collect()} == texts
+
+
+def test_local_folders_are_refused_on_a_cluster():
+    import pytest
+
+    from orderstar.session import check_shared
+
+    check_shared("/tmp/warehouse", "local[8]")
+    check_shared("hdfs://name/warehouse", "yarn")
+    with pytest.raises(ValueError):
+        check_shared("file:/tmp/warehouse", "spark://host:7077")

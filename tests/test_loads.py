@@ -33,8 +33,11 @@ def test_replay_changes_nothing(spark, scratch):
     assert not load_documents(store, docs, 1)  # same version: skipped
     assert load_documents(store, docs, 2)  # same rows as a new load
     for t, df in before.items():
-        assert _same(df.drop("occurrence") if t == "quarantine" else df,
-                     store.read(t).drop("occurrence") if t == "quarantine" else store.read(t)), t
+        if t == "quarantine":  # landed twice, so each bad row is there twice
+            df = df.unionAll(df).drop("load")
+            assert _same(df, store.read(t).drop("load"))
+        else:
+            assert _same(df, store.read(t)), t
 
 
 def test_split_loads_equal_one_load(spark, scratch):
@@ -47,7 +50,17 @@ def test_split_loads_equal_one_load(spark, scratch):
     load_documents(parts, docs.where(cut), 1, stages=[star_stage()])
     load_documents(parts, docs.where(~cut), 2, stages=[star_stage()])
     for t in ENTITY_TABLES + STAR_TABLES + ("quarantine",):
-        assert _same(whole.read(t), parts.read(t)), t
+        assert _same(whole.read(t).drop("load"), parts.read(t).drop("load")), t
+
+
+def test_same_bad_landing_in_two_loads_gives_two_rows(spark, scratch):
+    from tests.helpers import landed
+
+    bad = landed(spark, [(1, 1, "2024-01-05 00:00:00", "{cut short")])
+    store = TableStore(spark, f"{scratch}/store")
+    for version in (1, 2, 2):  # the last is a replay
+        load_documents(store, bad, version)
+    assert store.read("quarantine").count() == 2
 
 
 def test_star_has_no_orphans(spark, scratch):

@@ -30,8 +30,9 @@ def test_revenue_trends_brute_force(spark):
             sums[(rid, grain, start)][1] += total
     expect = {}
     for (rid, grain, start), (n, rev) in sums.items():
-        earlier = sorted(s for (r, g, s) in sums if r == rid and g == grain and s < start)
-        change = rev - sums[(rid, grain, earlier[-1])][1] if earlier else None
+        before = start - dt.timedelta(days=7) if grain == "week" else (start - dt.timedelta(days=1)).replace(day=1)
+        is_first = not any(r == rid and g == grain and s < start for (r, g, s) in sums)
+        change = None if is_first else rev - (sums[(rid, grain, before)][1] if (rid, grain, before) in sums else 0)
         expect[(rid, grain, start)] = (n, rev, change)
     assert got == expect
 
@@ -46,4 +47,6 @@ def test_promotion_effect_counts_returning_customers(spark):
     # Customer 10 used promotion 7 first on Jan 1 and ordered again later; 12 did not.
     assert (promo.orders, promo.customers, promo.returning_customers) == (3, 2, 1)
     assert promo.revenue == Decimal("22.75") and promo.discount_given == Decimal("3.00")
+    assert promo.value_change == promo.avg_order_value - got[(1, None)].avg_order_value
+    assert promo.orders_per_day == 3 / 32
     assert got[(1, None)].orders == 1 and got[(2, None)].returning_customers == 0
