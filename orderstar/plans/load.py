@@ -69,11 +69,14 @@ def load_documents(
     stages: Sequence[Stage] = (),
     history_floor: str | None = None,
     initial: dict[str, DataFrame] | None = None,
+    restart: bool = False,
+    accept: Callable[[DataFrame], DataFrame] | None = None,
 ) -> bool:
     """Merge one batch of landed rows into ``store`` as ``version``: version
     state and quarantine, the six entity tables, then each extra stage in turn;
     publish last. ``initial`` tables are written only with the store's first
-    version (the state a load series starts from). Returns False, writing
+    version (the state a load series starts from), or again with ``restart``.
+    ``accept`` may leave out some of the batch's good documents. Returns False, writing
     nothing, if the version is already published (a replayed batch)."""
     if store.is_published(version):
         return False
@@ -81,7 +84,10 @@ def load_documents(
     parsed = parse_order_docs(docs)
     prev = store.latest_version()
     old = {n: store.read(n, prev) for n in ("order_versions", "quarantine")} if prev is not None else {}
-    pair = merge_versions(old.get("order_versions"), good_documents(parsed))
+    good = good_documents(parsed)
+    if accept is not None:
+        good = accept(good)
+    pair = merge_versions(old.get("order_versions"), good)
     # Every landing keeps its row, however often the same text lands. A replayed
     # load never gets here, and one that failed halfway left nothing published.
     bad = quarantine_documents(parsed).withColumn("load", F.lit(version).cast("bigint"))
@@ -105,7 +111,7 @@ def load_documents(
 
     write({"order_versions": pair, "quarantine": bad})
     written["order_latest"], written["order_first"] = split_pair(written["order_versions"])
-    if prev is None and initial:
+    if initial and (prev is None or restart):
         write(initial)
     for name in (initial or {}):
         if name not in written:
@@ -113,7 +119,7 @@ def load_documents(
     view = loaded_view(written["order_latest"], written["order_first"], history_floor)
     # What later stages may update incrementally: the batch's order ids and the
     # previous version's tables.
-    context = {"batch_ids": good_documents(parsed).select("id").distinct()}
+    context = {"batch_ids": good.select("id").distinct()}
     if prev is not None:
         for name in INCREMENTAL_INPUTS:
             previous = store.read(name, prev)

@@ -63,6 +63,39 @@ def test_same_bad_landing_in_two_loads_gives_two_rows(spark, scratch):
     assert store.read("quarantine").count() == 2
 
 
+def test_loads_that_skip_loaded_orders_follow_a_rewound_checkpoint(spark, scratch):
+    from orderstar.operators.checkpoints import reset_checkpoints
+    from tests.helpers import landed, order_doc
+
+    at = {1: "2024-01-01T10:00:00", 2: "2024-01-02T10:00:00", 3: "2024-01-03T10:00:00"}
+    batch = lambda day, *orders: landed(spark, [(i, 1, f"2024-02-0{day} 00:00:00", order_doc(i, at[i], rating=r)) for i, r in orders])
+    tracker = read_table(spark, f"{data_dir()}/odd", "sync_tracker").limit(0)
+    ledger = read_table(spark, f"{data_dir()}/odd", "processed_ledger").limit(0)
+    store = TableStore(spark, f"{scratch}/store")
+    ratings = lambda: {r.id: r.review_rating for r in store.read("orders").collect()}
+    checkpoint = lambda: store.read("sync_tracker").first().last_order_id
+
+    incremental_sync(store, batch(1, (1, 1), (2, 1)), tracker, ledger, 1, skip_loaded=True)
+    incremental_sync(store, batch(2, (1, 5), (3, 1)), tracker, ledger, 2, skip_loaded=True)
+    assert ratings() == {1: 1, 2: 1, 3: 1} and checkpoint() == 3  # the edit of order 1 lies behind the checkpoint
+    held = store.read("sync_tracker")
+    rewound = reset_checkpoints(held, held)
+    incremental_sync(store, batch(3, (1, 5)), rewound, ledger, 3, skip_loaded=True, restart=True)
+    assert ratings() == {1: 5, 2: 1, 3: 1} and checkpoint() == 1
+    incremental_sync(store, batch(4, (2, 4)), tracker, ledger, 4)
+    assert ratings() == {1: 5, 2: 4, 3: 1} and checkpoint() == 3
+
+
+def test_orphans_are_listed(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    load_documents(store, _docs(spark), 1, stages=[star_stage()])
+    star = {t: store.read(t) for t in STAR_TABLES}
+    lost = star["dim_restaurant"].orderBy("restaurant_key").first().restaurant_key
+    star["dim_restaurant"] = star["dim_restaurant"].where(F.col("restaurant_key") != lost)
+    found = orphan_keys(star).collect()
+    assert found and all(str(lost) in map(str, r) for r in found)
+
+
 def test_star_has_no_orphans(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     load_documents(store, _docs(spark), 1, stages=[star_stage()])
