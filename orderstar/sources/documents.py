@@ -64,14 +64,13 @@ LANDED_COLUMNS = ("order_id", "restaurant_id", "fetched_at", "body")
 def parse_json(body: Column) -> Column:
     """VARIANT of a JSON object body; null when the text is not one whole valid JSON object.
 
-    The parser stops after the first value and ignores what follows. So it gets an
-    array of the body and the body's hash: only if the hash is read back as the
-    second element does the body end with its object.
+    The parser stops after the first value and ignores what follows. So the body is
+    also skimmed as the first element of an array whose second is the body's hash:
+    only if the hash is read back does the body end with its object.
     """
-    mark = F.xxhash64(body)
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = F.try_variant_get(pair, "$[1]", "bigint") == mark
-    return F.when(body.rlike(r"^\s*\{") & whole, F.try_variant_get(pair, "$[0]", "variant"))
+    mark = F.xxhash64(body).cast("string")
+    after_body = F.get_json_object(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), "$[1]")
+    return F.when(body.rlike(r"^\s*\{") & (after_body == mark), F.try_parse_json(body))
 
 
 def is_zero(variant: Column) -> Column:
