@@ -25,7 +25,7 @@ from orderstar.operators.dimensions import (
 from orderstar.operators.documents import (
     first_versions, good_documents, latest_and_first, latest_versions, quarantine_documents as _quarantine,
 )
-from orderstar.operators.entities import entity_tables
+from orderstar.operators.entities import ENTITY_TABLES, entity_tables
 from orderstar.operators.facts import fact_orders, fact_payments as _fact_payments
 from orderstar.operators.history import customer_history
 from orderstar.operators.metrics import (
@@ -84,15 +84,12 @@ class Landed:
             self._cache["_both"] = latest_and_first(self.good)
         return self._cache["_both"]
 
-    @property
-    def entities(self) -> dict[str, DataFrame]:
-        if "_entities" not in self._cache:
-            self._cache["_entities"] = entity_tables(self.latest)
-        return self._cache["_entities"]
+    def entity(self, name: str) -> DataFrame:
+        return self._memo(f"_{name}", lambda: ENTITY_TABLES[name](self.latest))
 
     @property
     def orders(self) -> DataFrame:
-        return self.entities["orders"]
+        return self.entity("orders")
 
     @property
     def summaries(self) -> DataFrame:
@@ -123,7 +120,7 @@ def validate_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.constraint_violations(Landed(spark, folder).entities)
+    return quality.constraint_violations(entity_tables(Landed(spark, folder).latest))
 
 
 def in_weekly_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,23 +166,23 @@ def ledger_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restaurants_table(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).entities["restaurants"]
+    return Landed(spark, folder).entity("restaurants")
 
 
 def customers_table(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).entities["customers"]
+    return Landed(spark, folder).entity("customers")
 
 
 def customer_addresses_table(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).entities["customer_addresses"]
+    return Landed(spark, folder).entity("customer_addresses")
 
 
 def promotions_table(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).entities["promotions"]
+    return Landed(spark, folder).entity("promotions")
 
 
 def payments_table(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).entities["payments"]
+    return Landed(spark, folder).entity("payments")
 
 
 def load_order_entities(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,12 +197,12 @@ def load_order_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_restaurant(spark: SparkSession, folder: str) -> DataFrame:
-    return _dim_restaurant(Landed(spark, folder).entities["restaurants"])
+    return _dim_restaurant(Landed(spark, folder).entity("restaurants"))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     d = Landed(spark, folder)
-    return _dim_customer(d.entities["customers"], d.orders)
+    return _dim_customer(d.entity("customers"), d.orders)
 
 
 def dim_promotion(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +211,7 @@ def dim_promotion(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_payment_method(spark: SparkSession, folder: str) -> DataFrame:
     d = Landed(spark, folder)
-    return _dim_payment_method(d.entities["payments"], d.orders)
+    return _dim_payment_method(d.entity("payments"), d.orders)
 
 
 def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +230,7 @@ def fact_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_restaurant_metrics(spark: SparkSession, folder: str) -> DataFrame:
     d = Landed(spark, folder)
-    return _fact_restaurant_metrics(d.orders, d.entities["payments"])
+    return _fact_restaurant_metrics(d.orders, d.entity("payments"))
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,12 +255,12 @@ def holiday_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     d = Landed(spark, folder)
-    return reports.payment_method_mix(_fact_payments(d.first), _dim_payment_method(d.entities["payments"], d.orders))
+    return reports.payment_method_mix(_fact_payments(d.first), _dim_payment_method(d.entity("payments"), d.orders))
 
 
 def customer_segment_mix(spark: SparkSession, folder: str) -> DataFrame:
     d = Landed(spark, folder)
-    return reports.customer_segment_mix(_dim_customer(d.entities["customers"], d.orders))
+    return reports.customer_segment_mix(_dim_customer(d.entity("customers"), d.orders))
 
 
 def customer_history_type2(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,7 +284,7 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     d = Landed(spark, folder)
-    return reports.payment_reconciliation(d.orders, d.entities["payments"])
+    return reports.payment_reconciliation(d.orders, d.entity("payments"))
 
 
 def revenue_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,21 @@
-"""Good documents, their versions, and the quarantine of bad landings."""
+"""Good documents, their versions, and the quarantine of bad landings.
+
+Versions are chosen by landing time and body text, so choosing moves the text and
+nothing else. The chosen text is parsed afterwards: only one document per order, and
+only the fields that a job uses. As the choice is the same whatever those fields are,
+Spark runs it once for all steps of a job that need it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.versions import pick_by
-from orderstar.sources.documents import parse_order_docs
+from orderstar.sources.documents import order_fields, parse_order_docs
 
+# What a choice between versions moves, and what a chosen version offers.
+CHOICE_COLUMNS = ("id", "fetched_at", "body", "creation_date")
 VERSION_COLUMNS = ("id", "fetched_at", "body", "data", "external_id", "creation_date")
 
 
@@ -23,25 +31,48 @@ def quarantine_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _chosen(good: DataFrame, latest: bool) -> DataFrame:
+    picked = pick_by(good, ["id"], ["fetched_at", "body"], CHOICE_COLUMNS, latest)
+    # A generator, so that filters on a field do not parse the text a second time.
+    parsed = picked.select(*CHOICE_COLUMNS, F.explode(F.array(F.try_parse_json("body"))).alias("doc"))
+    return parsed.select(*CHOICE_COLUMNS, *order_fields("doc")).select(*VERSION_COLUMNS)
+
+
 def latest_versions(good: DataFrame) -> DataFrame:
     """One row per order ID: its good document with the greatest fetched_at,
     ties to the greater body text."""
-    return pick_by(good, ["id"], ["fetched_at", "body"], VERSION_COLUMNS, latest=True)
+    return _chosen(good, latest=True)
 
 
 def first_versions(good: DataFrame) -> DataFrame:
     """One row per order ID: its good document with the least fetched_at,
     ties to the smaller body text. Insert-only facts come from these."""
-    return pick_by(good, ["id"], ["fetched_at", "body"], VERSION_COLUMNS, latest=False)
+    return _chosen(good, latest=False)
 
 
 def version_pair(good: DataFrame) -> DataFrame:
     """Per order ID, its latest and first good versions as two structs
-    (``latest``, ``first``) from one aggregate, so documents are parsed and
-    moved once for both."""
-    carried = [c for c in VERSION_COLUMNS if c not in ("id", "fetched_at", "body")]
-    packed = F.struct("fetched_at", "body", *carried)
-    return good.groupBy("id").agg(F.max(packed).alias("latest"), F.min(packed).alias("first"))
+    (``latest``, ``first``) from one aggregate. ``good`` needs CHOICE_COLUMNS only."""
+    packed = F.struct("fetched_at", "body", "creation_date")
+    picked = good.groupBy("id").agg(F.max(packed).alias("l"), F.min(packed).alias("f"))
+    # Most orders have one text: it is parsed and read once for both versions.
+    edited = F.col("f.body") != F.col("l.body")
+    docs = F.inline(F.array(F.struct(
+        F.try_parse_json("l.body").alias("l_doc"), F.when(edited, F.try_parse_json("f.body")).alias("f_doc"))))
+    l_data, l_external = order_fields("l_doc")
+    f_data, f_external = order_fields("f_doc")
+    read = picked.select("id", "l", "f", docs).select("id", "l", "f", "f_doc", l_data.alias("data"), l_external.alias("external_id"))
+    same = F.col("f_doc").isNull()
+    return read.select(
+        "id",
+        F.struct("l.fetched_at", "l.body", "data", "external_id", "l.creation_date").alias("latest"),
+        F.struct(
+            "f.fetched_at", "f.body",
+            F.when(same, F.col("data")).otherwise(f_data).alias("data"),
+            F.when(same, F.col("external_id")).otherwise(f_external).alias("external_id"),
+            "f.creation_date",
+        ).alias("first"),
+    )
 
 
 def split_pair(pair: DataFrame) -> tuple[DataFrame, DataFrame]:

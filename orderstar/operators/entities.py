@@ -212,20 +212,24 @@ def payments_table(versions: DataFrame) -> DataFrame:
     return picked.select(*PAYMENT_COLUMNS)
 
 
+ENTITY_TABLES = {
+    "restaurants": restaurants_table,
+    "customers": customers_table,
+    "customer_addresses": customer_addresses_table,
+    "promotions": promotions_table,
+    "orders": orders_table,
+    "payments": payments_table,
+}
+
+
 def entity_tables(versions: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """All six entity tables from one version per order."""
-    return {
-        "restaurants": restaurants_table(versions),
-        "customers": customers_table(versions),
-        "customer_addresses": customer_addresses_table(versions, rules),
-        "promotions": promotions_table(versions),
-        "orders": orders_table(versions, rules),
-        "payments": payments_table(versions),
-    }
+    ruled = (customer_addresses_table, orders_table)
+    return {name: table(versions, rules) if table in ruled else table(versions) for name, table in ENTITY_TABLES.items()}
 
 
 __all__ = [
     "MONEY", "ORDER_COLUMNS", "orders_table", "restaurants_table", "customers_table",
     "customer_addresses_table", "promotions_table", "payments_table", "payment_elements",
-    "entity_tables",
+    "ENTITY_TABLES", "entity_tables",
 ]

@@ -16,14 +16,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.operators.documents import good_documents, quarantine_documents, split_pair, version_pair
+from orderstar.operators.documents import (
+    CHOICE_COLUMNS, good_documents, quarantine_documents, split_pair, version_pair,
+)
 from orderstar.operators.entities import entity_tables
 from orderstar.plans.store import TableStore
 from orderstar.functions.dates import ts
 from orderstar.rules import DEFAULT_RULES, Rules
 from orderstar.sources.documents import parse_order_docs
 
-STATE_COLUMNS = ("id", "fetched_at", "body", "data", "external_id", "creation_date")
 ENTITY_TABLES = ("restaurants", "customers", "customer_addresses", "promotions", "orders", "payments")
 
 Stage = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
@@ -42,13 +43,13 @@ def merge_versions(old_pair: DataFrame | None, batch_good: DataFrame) -> DataFra
     state is filtered in place rather than shuffled). For touched orders the
     greatest of batch, old latest and old first is the new latest and the least
     the new first, so one aggregate over their union gives both."""
-    rows = batch_good.select(*STATE_COLUMNS)
+    rows = batch_good.select(*CHOICE_COLUMNS)
     if old_pair is None:
         return version_pair(rows)
     ids = rows.select("id").distinct()
     kept = old_pair.join(ids, "id", "left_anti")
     old_latest, old_first = split_pair(old_pair.join(ids, "id", "left_semi"))
-    touched = rows.unionByName(old_latest.select(*STATE_COLUMNS)).unionByName(old_first.select(*STATE_COLUMNS))
+    touched = rows.unionByName(old_latest.select(*CHOICE_COLUMNS)).unionByName(old_first.select(*CHOICE_COLUMNS))
     return kept.unionByName(version_pair(touched))
 
 

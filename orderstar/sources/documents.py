@@ -1,10 +1,10 @@
 """Parse landed order-detail responses.
 
-Each body is parsed once into a VARIANT with ``try_parse_json`` (invalid JSON,
-also text after the object, gives null instead of failing the job) and then cast, field by field, into one
-typed struct. A field of the wrong JSON type becomes null on its own instead of
-nulling the whole document, and the ExternalID keeps its JSON type so that
-strings and numbers coerce differently.
+A body is parsed into a VARIANT with ``try_parse_json`` (invalid JSON, also text
+after the object, gives null instead of failing the job). The verdict on a landing
+needs a few fields only; the whole typed struct is read where a job uses it. A field
+of the wrong JSON type becomes null on its own instead of nulling the whole document,
+and the ExternalID keeps its JSON type so that strings and numbers coerce differently.
 """
 
 from __future__ import annotations
@@ -47,6 +47,13 @@ ORDER = (
     f"CustomerAddress:{ADDRESS},Payments:array<{PAYMENT}>>"
 )
 
+# The fields that decide whether a document can load.
+REQUIRED = (
+    "struct<ID:bigint,OrderMethod:int,SubTotal:decimal(18,2),Total:decimal(18,2),CreationDate:string,"
+    "Restaurant:struct<ID:bigint>,Customer:struct<ID:bigint>,CustomerAddress:struct<ID:bigint>,"
+    "Payments:array<variant>>"
+)
+
 # Reasons a landed response cannot be loaded, in the order they are tested.
 QUARANTINE_REASONS = (
     "no_body",
@@ -84,6 +91,13 @@ def is_object(variant: Column, path: str) -> Column:
     return F.try_variant_get(variant, path, "struct<ID:variant>").isNotNull()
 
 
+def order_fields(doc: str) -> tuple[Column, Column]:
+    """``data`` (typed struct of Data) and ``external_id`` (coerced
+    Promotion.ExternalID) of the document in the VARIANT column ``doc``."""
+    promotion_id = F.try_variant_get(doc, "$.Data.Promotion.ExternalID", "variant")
+    return F.try_variant_get(doc, "$.Data", ORDER).alias("data"), external_id(promotion_id).alias("external_id")
+
+
 def parse_order_docs(docs: DataFrame) -> DataFrame:
     """Landed rows with the parsed document and its load verdict.
 
@@ -97,12 +111,9 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
         *LANDED_COLUMNS,
         "doc",
         is_zero(F.try_variant_get("doc", "$.ErrorCode", "variant")).alias("_succeeded"),
-        F.try_variant_get("doc", "$.Data", ORDER).alias("data"),
-        external_id(F.try_variant_get("doc", "$.Data.Promotion.ExternalID", "variant")).alias(
-            "external_id"
-        ),
+        F.try_variant_get("doc", "$.Data", REQUIRED).alias("_required"),
     )
-    d = F.col("data")
+    d = F.col("_required")
     creation = epoch_date(d["CreationDate"])
     required = [d["ID"], d["Restaurant"]["ID"], d["Customer"]["ID"], d["OrderMethod"],
                 d["SubTotal"], d["Total"], d["CreationDate"], d["Payments"]]
@@ -124,7 +135,8 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
     verdict = F.inline(F.array(F.struct(
         d["ID"].alias("id"), creation.alias("creation_date"), reason.alias("reason")
     )))
-    return parsed.select(*LANDED_COLUMNS, "doc", "data", "external_id", verdict)
+    judged = parsed.select(*LANDED_COLUMNS, "doc", verdict)
+    return judged.select(*LANDED_COLUMNS, "doc", *order_fields("doc"), "id", "creation_date", "reason")
 
 
 PAGE_SUMMARIES = "array<struct<ID:bigint,CreationDate:string>>"
