@@ -36,3 +36,11 @@ def test_plan_shape(spark, name):
         if "body:string" in schema:
             # Landed responses: at most the four landed columns, never more.
             assert len(re.findall(r"(\w+):", schema)) <= 5
+
+
+def test_choosing_versions_moves_text_only(spark):
+    """Below the first shuffle a job reads what the verdict needs, not the typed document."""
+    plan = _plan(jobs.restaurant_daily_sales(spark, f"{data_dir()}/sf0.001"))
+    below = plan[plan.rindex("Exchange hashpartitioning(id#"):]
+    assert "body#" in below
+    assert "ReviewMessage" not in below and "data#" not in below
