@@ -24,9 +24,10 @@ def mean_cents(total: Column, count: Column) -> Column:
 
 
 def ratio_2dp(numerator: Column, denominator: Column) -> Column:
-    """Ratio as a double, rounded to 2 places the way a double is: the binary
-    quotient times 100, rounded half away from zero, over 100 (so 671/40, stored
-    just below 16.775, gives 16.77). Null when the denominator is 0."""
+    """Ratio as a double, its exact binary value rounded to 2 places, exact halves to
+    even (so 671/40, stored just below 16.775, gives 16.77, and 1/8 gives 0.12). Null
+    when the denominator is 0. Number formatting rounds this way; F.round and F.bround
+    round the shortest decimal that stands for the double instead."""
     d = denominator.cast("int")
-    q = numerator.cast("double") / d
-    return F.when(d > 0, F.round(q * F.lit(100.0), 0) / F.lit(100.0))
+    q = numerator.cast("double") / F.nullif(d, F.lit(0))
+    return F.when(d > 0, F.call_function("format_number", q, F.lit("0.00")).cast("double"))

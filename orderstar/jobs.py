@@ -26,17 +26,19 @@ from orderstar.operators.documents import (
     first_versions, good_documents, latest_and_first, latest_versions, quarantine_documents as _quarantine,
 )
 from orderstar.operators.entities import ENTITY_TABLES, entity_tables
-from orderstar.operators.facts import fact_orders, fact_payments as _fact_payments
+from orderstar.operators.facts import fact_changes, fact_orders, fact_payments as _fact_payments
 from orderstar.operators.history import customer_history
 from orderstar.operators.metrics import (
     fact_customer_metrics as _fact_customer_metrics,
     fact_restaurant_metrics as _fact_restaurant_metrics,
     restaurant_daily_sales as _restaurant_daily_sales,
+    restaurant_rating_history as _restaurant_rating_history,
 )
 from orderstar.plans.load import load_documents
+from orderstar.plans.resync import resync_and_load as _resync_and_load
 from orderstar.plans.store import TableStore
 from orderstar.plans.sync import incremental_sync as _incremental_sync
-from orderstar.plans.warehouse import star_stage
+from orderstar.plans.warehouse import current_facts_stage, star_stage
 from orderstar.rules import DEFAULT_RULES, Rules
 from orderstar.session import run_folder, use_utc
 from orderstar.sources.documents import page_summaries, parse_order_docs
@@ -295,6 +297,18 @@ def promotion_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     return reports.promotion_effectiveness(Landed(spark, folder).orders)
 
 
+def delivery_vs_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delivery_vs_pickup(Landed(spark, folder).orders)
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohorts(Landed(spark, folder).orders)
+
+
+def restaurant_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _restaurant_rating_history(Landed(spark, folder).orders)
+
+
 # --- landing audits --------------------------------------------------------------------------
 
 
@@ -405,6 +419,30 @@ def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("sync_tracker")
 
 
+def resync_and_load(
+    spark: SparkSession, folder: str, cut: str = "2024-07-01 00:00:00", skip_duplicate_checks: bool = False
+) -> DataFrame:
+    """Load what landed before ``cut``, apply the resync requests, and load the rest from
+    the rewound checkpoints. Returns what was loaded and skipped for each restaurant."""
+    d = Landed(spark, folder)
+    docs, landed = d.table("order_docs"), F.col("fetched_at")
+    store = TableStore(spark, run_folder(spark, "resync_and_load"))
+    load_documents(store, docs.where(landed < ts(cut)), 1)
+    _resync_and_load(store, docs.where(landed >= ts(cut)), d.table("sync_tracker"), d.table("processed_ledger"),
+                     d.table("resync_requests"), 2, skip_duplicate_checks=skip_duplicate_checks)
+    return store.read("resync_report")
+
+
+def refresh_order_facts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Build facts that follow edits from what landed before ``rules.cut``, then refresh
+    them with the rest. Returns the order facts that this added or changed."""
+    docs, landed = Landed(spark, folder).table("order_docs"), F.col("fetched_at")
+    store = TableStore(spark, run_folder(spark, "refresh_order_facts"))
+    for version, batch in enumerate((docs.where(landed < ts(rules.cut)), docs.where(landed >= ts(rules.cut))), 1):
+        load_documents(store, batch, version, rules, stages=[current_facts_stage(rules)], entities=False)
+    return fact_changes(store.read("fact_orders", 1), store.read("fact_orders", 2))
+
+
 def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load as a stream over order_docs until caught up; returns the
     checkpoints it published."""

@@ -1,4 +1,5 @@
-"""Insert-only order and payment facts, built from each order's first version."""
+"""Order and payment facts, built from one version of each order: the first where
+facts are insert-only, the latest where they follow edits."""
 
 from __future__ import annotations
 
@@ -13,11 +14,11 @@ from orderstar.operators.versions import pick_by
 from orderstar.rules import DEFAULT_RULES, Rules
 
 
-def fact_orders(first: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per order from its first good document."""
+def fact_orders(versions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per order from the given version, by default its first good document."""
     d = F.col("data")
     promo = F.when(d["Promotion"]["ID"] != 0, d["Promotion"]["ID"])
-    return first.select(
+    return versions.select(
         F.col("id").alias("order_key"),
         F.col("id").alias("order_id"),
         hour_key(F.col("creation_date")).alias("datetime_key"),
@@ -28,8 +29,8 @@ def fact_orders(first: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         d["DeliveryType"].alias("delivery_type"),
         d["OrderMethod"].alias("order_method"),
         d["SubTotal"].alias("sub_total"),
-        d["DeliveryFee"].alias("delivery_fee"),
-        d["ServiceCharge"].alias("service_charge"),
+        zero_if_null(d["DeliveryFee"]).alias("delivery_fee"),
+        zero_if_null(d["ServiceCharge"]).alias("service_charge"),
         zero_if_null(d["Discount"]).alias("total_discount"),
         d["Total"].alias("total"),
         F.coalesce(d["UsedPoints"], F.lit(0)).alias("used_points"),
@@ -60,3 +61,12 @@ def fact_payments(first: DataFrame) -> DataFrame:
         F.col("status").alias("payment_status"),
         F.col("restaurant_id").alias("restaurant_key"),
     )
+
+
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The new rows of ``fact_orders`` that the old table lacks (change ``new``) or has
+    with other values (``edited``). Null equals null."""
+    before = old.select("order_id", F.struct(*new.columns).alias("before"))
+    joined = new.select("*", F.struct(*new.columns).alias("after")).join(before, "order_id", "left")
+    change = F.when(F.col("before").isNull(), "new").when(~F.col("before").eqNullSafe(F.col("after")), "edited")
+    return joined.select(change.alias("change"), *new.columns).where(F.col("change").isNotNull())

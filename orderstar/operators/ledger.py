@@ -40,14 +40,19 @@ def full_resync_restaurants(requests: DataFrame) -> DataFrame:
     return requests.where(F.coalesce(full, F.lit(False))).select("restaurant_id").distinct()
 
 
+def reset_orders(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """order_id of each loaded order whose restaurant asked for a full resync."""
+    return orders.select(F.col("id").alias("order_id"), "restaurant_id").join(
+        full_resync_restaurants(requests), "restaurant_id", "left_semi"
+    ).select("order_id").distinct()
+
+
 def reset_processed(
     ledger: DataFrame, requests: DataFrame, orders: DataFrame, fact_type: str | None = None
 ) -> DataFrame:
     """Ledger rows that remain after removing those of orders belonging to
     restaurants that asked for a full resync (one fact type, or all)."""
-    reset = orders.select(F.col("id").alias("order_id"), "restaurant_id").join(
-        full_resync_restaurants(requests), "restaurant_id", "left_semi"
-    ).select("order_id").distinct()
+    reset = reset_orders(requests, orders)
     columns = ["id", "order_id", "fact_type", "processed_date"]
     if fact_type is None:
         return ledger.join(reset, "order_id", "left_anti").select(columns)

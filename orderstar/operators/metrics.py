@@ -12,7 +12,7 @@ of all orders), lands in one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import day_key, elapsed_days_ceil, elapsed_days_floor, micros
@@ -214,12 +214,13 @@ def payment_mix(orders: DataFrame, payments: DataFrame, rules: Rules = DEFAULT_R
     )
 
 
-def cumulative_rating(orders: DataFrame) -> DataFrame:
-    """Per (restaurant_id, day) with orders: the mean rating of the restaurant's
-    orders created at or before that day's 00:00:00, 0.0 if none.
+def ratings_to_date(orders: DataFrame) -> DataFrame:
+    """Per (restaurant_id, day) with orders: count (reviews_to_date) and sum
+    (rating_sum) of the ratings of the restaurant's orders created at or before that
+    day's 00:00:00; the sum is null if there are none.
 
     Each rating is bucketed to the first midnight at or after it; a running sum
-    over the restaurant's daily rows then gives the cut-off mean. The window
+    over the restaurant's daily rows then gives the cut-off totals. The window
     reads one row per restaurant-day, never per order."""
     ts = F.col("creation_date")
     day = F.to_date(ts)
@@ -238,13 +239,27 @@ def cumulative_rating(orders: DataFrame) -> DataFrame:
     )
     run = daily.select(
         "restaurant_id", "day", "has_order",
-        F.sum("r").over(upto).alias("rs"), F.sum("c").over(upto).alias("cs"),
+        F.sum("c").over(upto).alias("reviews_to_date"), F.sum("r").over(upto).alias("rating_sum"),
     )
-    return run.where("has_order").select(
-        "restaurant_id", "day",
-        F.when(F.col("cs") > 0, F.col("rs") / F.col("cs")).otherwise(F.lit(0.0)).alias(
-            "cumulative_avg_rating"
-        ),
+    return run.where("has_order").drop("has_order")
+
+
+def mean_to_date() -> Column:
+    """Mean rating from the totals of ratings_to_date, 0.0 without ratings."""
+    return F.when(F.col("reviews_to_date") > 0, F.col("rating_sum") / F.col("reviews_to_date")).otherwise(F.lit(0.0))
+
+
+def cumulative_rating(orders: DataFrame) -> DataFrame:
+    """Per (restaurant_id, day) with orders: the mean of its ratings to date."""
+    return ratings_to_date(orders).select("restaurant_id", "day", mean_to_date().alias("cumulative_avg_rating"))
+
+
+def restaurant_rating_history(orders: DataFrame) -> DataFrame:
+    """Per (restaurant_id, day) with orders: its ratings to date, their mean, and the
+    mean in whole stars, cut toward zero. A day's own reviews count from the next day."""
+    mean = mean_to_date()
+    return ratings_to_date(orders).select(
+        "restaurant_id", "day", "reviews_to_date", mean.alias("avg_rating"), mean.cast("int").alias("whole_rating")
     )
 
 

@@ -141,3 +141,55 @@ def promotion_effectiveness(orders: DataFrame) -> DataFrame:
         "discount_given", "customers", "returning_customers",
         (F.col("returning_customers") / F.col("customers")).alias("repeat_rate"),
     )
+
+
+def delivery_vs_pickup(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per restaurant, month and fulfilment (delivery, pickup or other): orders and
+    their share of the restaurant's month, revenue, fees, tips and ratings."""
+    kind = F.col("delivery_type")
+    fulfilment = F.when(kind == rules.delivery_type_delivery, "delivery").when(kind == rules.delivery_type_pickup, "pickup").otherwise("other")
+    month = (F.year("creation_date") * 100 + F.month("creation_date")).alias("year_month")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+    g = orders.groupBy("restaurant_id", month, fulfilment.alias("fulfilment")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        total("total").alias("revenue"),
+        total("delivery_fee").alias("delivery_fees"),
+        total("tip").alias("tips"),
+        F.count("review_rating").alias("reviews"),
+        F.coalesce(F.avg("review_rating"), F.lit(0.0)).alias("avg_rating"),
+    )
+    all_orders = F.sum("orders").over(Window.partitionBy("restaurant_id", "year_month"))
+    return g.select(
+        "restaurant_id", "year_month", "fulfilment", "orders", (F.col("orders") / all_orders).alias("order_share"),
+        "revenue", mean_cents(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
+        "delivery_fees", "tips", "reviews", "avg_rating",
+    )
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many of them ordered, how
+    often and for how much in each month since, months without orders included.
+
+    Orders are added up per customer and month first, so however many orders a
+    customer has, its window reads one row a month."""
+    month = F.trunc(F.to_date("creation_date"), "month").alias("order_month")
+    monthly = orders.groupBy("customer_id", month).agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    active = monthly.withColumn("cohort_month", first).groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    # From here on there is a row for each pair of months, so one task may order them all.
+    row = Window.partitionBy("cohort_month").orderBy("order_month")
+    next_month = F.coalesce(F.lead("order_month").over(row), F.add_months(F.max("order_month").over(Window.partitionBy()), 1))
+    size = F.first("active_customers").over(row)
+    spans = active.select("*", size.alias("cohort_customers"), F.add_months(next_month, -1).alias("until"))
+    filled = spans.select("*", F.explode(F.sequence("order_month", "until", F.expr("interval 1 month"))).alias("month"))
+    own = F.col("month") == F.col("order_month")
+    count = lambda c: F.when(own, F.col(c)).otherwise(0)
+    return filled.select(
+        "cohort_month", F.col("month").alias("order_month"),
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_customers", count("active_customers").alias("active_customers"), count("orders").alias("orders"),
+        count("revenue").cast(MONEY).alias("revenue"),
+        (count("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )

@@ -72,12 +72,14 @@ def load_documents(
     initial: dict[str, DataFrame] | None = None,
     restart: bool = False,
     accept: Callable[[DataFrame], DataFrame] | None = None,
+    entities: bool = True,
 ) -> bool:
     """Merge one batch of landed rows into ``store`` as ``version``: version
     state and quarantine, the six entity tables, then each extra stage in turn;
     publish last. ``initial`` tables are written only with the store's first
     version (the state a load series starts from), or again with ``restart``.
-    ``accept`` may leave out some of the batch's good documents. Returns False, writing
+    ``accept`` may leave out some of the batch's good documents. Without ``entities``
+    the entity tables are not written, for stages that do without them. Returns False, writing
     nothing, if the version is already published (a replayed batch)."""
     if store.is_published(version):
         return False
@@ -102,12 +104,11 @@ def load_documents(
         other), then re-read them so later stages start from Parquet."""
         def one(item):
             name, df = item
-            df.write.mode("overwrite").parquet(store._path(name, version))
-            return name
+            return name, store.save(name, version, df)
 
         with ThreadPoolExecutor(max_workers=max(1, min(len(tables), WRITERS))) as pool:
-            for name in pool.map(one, tables.items()):
-                written[name] = spark.read.parquet(store._path(name, version))
+            for name, saved in pool.map(one, tables.items()):
+                written[name] = saved
                 names.append(name)
 
     write({"order_versions": pair, "quarantine": bad})
@@ -126,7 +127,8 @@ def load_documents(
             previous = store.read(name, prev)
             if previous is not None:
                 context[f"previous_{name}"] = previous
-    write(entity_tables(view["order_latest"], rules))
+    if entities:
+        write(entity_tables(view["order_latest"], rules))
     for stage in stages:
         write(stage({**written, **view, **context}))
     marker = spark.createDataFrame([(version, sorted(names))], "version bigint, tables array<string>")

@@ -54,6 +54,11 @@ class TableStore:
             return None
         return self.spark.read.parquet(self._path(name, v))
 
+    def save(self, name: str, version: int, df: DataFrame) -> DataFrame:
+        """Write one table of a version that is not published yet, and read it back."""
+        df.write.mode("overwrite").parquet(self._path(name, version))
+        return self.spark.read.parquet(self._path(name, version))
+
     def write(self, version: int, tables: dict[str, DataFrame]) -> None:
         """Write the tables of one version, then publish it."""
         for name, df in tables.items():

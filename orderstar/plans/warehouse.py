@@ -154,6 +154,14 @@ def star_stage(rules: Rules = DEFAULT_RULES):
     return stage
 
 
+def current_facts_stage(rules: Rules = DEFAULT_RULES):
+    """Load stage writing order and payment facts that follow edits: they come from
+    each order's latest version, so a later load overwrites what changed."""
+    def stage(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {"fact_orders": fact_orders(t["order_latest"], rules), "fact_payments": fact_payments(t["order_latest"])}
+    return stage
+
+
 def orphan_keys(star: dict[str, DataFrame]) -> DataFrame:
     """(fact, column, key) for every fact key missing from its dimension; empty
     when the star is consistent."""

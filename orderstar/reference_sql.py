@@ -174,7 +174,7 @@ SELECT o.id AS metric_key, o.id AS order_id, o.customer_id AS customer_key,
   CAST(o.total + p.spend AS DECIMAL(18,2)) AS running_total_spend,
   CAST(((CAST((o.total + p.spend) * 100 AS BIGINT) * 2 + (p.n + 1)) // (2 * (p.n + 1))) / 100.0 AS DECIMAL(18,2)) AS running_avg_order_value,
   CAST(CASE WHEN p.n > 0 THEN ceil((epoch_us(o.creation_date) - epoch_us(p.last_at)) / 86400000000.0) ELSE 0 END AS INTEGER) AS days_since_last_order,
-  CASE WHEN p.n > 0 THEN round(floor((epoch_us(o.creation_date) - epoch_us(p.first_at)) / 86400000000.0) / p.n, 2) ELSE 0.0 END AS order_frequency_days,
+  CASE WHEN p.n > 0 THEN CAST(format('{:.2f}', floor((epoch_us(o.creation_date) - epoch_us(p.first_at)) / 86400000000.0) / p.n) AS DOUBLE) ELSE 0.0 END AS order_frequency_days,
   o.restaurant_id AS restaurant_key
 FROM orders o JOIN prior p ON p.id = o.id
 JOIN daily d ON d.customer_id = o.customer_id AND d.day = CAST(o.creation_date AS DATE)
@@ -468,8 +468,8 @@ SELECT id AS order_key, id AS order_id,
   CAST(json_extract_string(d, '$.DeliveryType') AS INTEGER) AS delivery_type,
   CAST(json_extract_string(d, '$.OrderMethod') AS INTEGER) AS order_method,
   CAST(json_extract_string(d, '$.SubTotal') AS DECIMAL(18,2)) AS sub_total,
-  CAST(json_extract_string(d, '$.DeliveryFee') AS DECIMAL(18,2)) AS delivery_fee,
-  CAST(json_extract_string(d, '$.ServiceCharge') AS DECIMAL(18,2)) AS service_charge,
+  coalesce(CAST(json_extract_string(d, '$.DeliveryFee') AS DECIMAL(18,2)), 0) AS delivery_fee,
+  coalesce(CAST(json_extract_string(d, '$.ServiceCharge') AS DECIMAL(18,2)), 0) AS service_charge,
   coalesce(CAST(json_extract_string(d, '$.Discount') AS DECIMAL(18,2)), 0) AS total_discount,
   CAST(json_extract_string(d, '$.Total') AS DECIMAL(18,2)) AS total,
   coalesce(CAST(json_extract_string(d, '$.UsedPoints') AS INTEGER), 0) AS used_points,
@@ -856,3 +856,82 @@ REFRESH_LATE_METRICS_SQL = (
 )
 
 REFERENCE_SQL["refresh_late_metrics"] = REFRESH_LATE_METRICS_SQL
+
+DELIVERY_VS_PICKUP_SQL = _with(r"""
+, o AS (SELECT *, CAST(strftime(creation_date, '%Y%m') AS INTEGER) AS year_month,
+          CASE delivery_type WHEN 1 THEN 'delivery' WHEN 2 THEN 'pickup' ELSE 'other' END AS fulfilment FROM orders)
+, months AS (SELECT restaurant_id, year_month, count(*) AS n FROM o GROUP BY ALL)
+SELECT o.restaurant_id, o.year_month, fulfilment, count(*) AS orders, count(*) / any_value(m.n) AS order_share,
+  CAST(sum(total) AS DECIMAL(18,2)) AS revenue,
+  CAST(((CAST(sum(total) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(18,2)) AS avg_order_value,
+  CAST(coalesce(sum(delivery_fee), 0) AS DECIMAL(18,2)) AS delivery_fees, CAST(sum(tip) AS DECIMAL(18,2)) AS tips,
+  count(review_rating) AS reviews, coalesce(avg(review_rating), 0.0) AS avg_rating
+FROM o JOIN months m ON m.restaurant_id = o.restaurant_id AND m.year_month = o.year_month
+GROUP BY o.restaurant_id, o.year_month, fulfilment
+""")
+
+CUSTOMER_COHORTS_SQL = _with(r"""
+, firsts AS (SELECT customer_id, date_trunc('month', min(creation_date)) AS cohort FROM orders GROUP BY ALL)
+, sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY ALL)
+, grid AS (SELECT cohort, n, CAST(unnest(generate_series(CAST(cohort AS TIMESTAMP), (SELECT date_trunc('month', max(creation_date)) FROM orders), INTERVAL 1 MONTH)) AS DATE) AS month FROM sizes)
+, active AS (SELECT f.cohort, CAST(date_trunc('month', o.creation_date) AS DATE) AS month, count(DISTINCT o.customer_id) AS customers, count(*) AS orders, sum(o.total) AS revenue
+             FROM orders o JOIN firsts f ON f.customer_id = o.customer_id GROUP BY ALL)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, g.month AS order_month, CAST(datediff('month', g.cohort, g.month) AS INTEGER) AS months_since,
+  g.n AS cohort_customers, coalesce(a.customers, 0) AS active_customers, coalesce(a.orders, 0) AS orders,
+  CAST(coalesce(a.revenue, 0) AS DECIMAL(18,2)) AS revenue, coalesce(a.customers, 0) / g.n AS retention
+FROM grid g LEFT JOIN active a ON a.cohort = g.cohort AND a.month = g.month
+""")
+
+RESTAURANT_RATING_HISTORY_SQL = _with(r"""
+, days AS (SELECT DISTINCT restaurant_id, CAST(creation_date AS DATE) AS day FROM orders)
+SELECT d.restaurant_id, d.day, count(o.review_rating) AS reviews_to_date, coalesce(avg(o.review_rating), 0.0) AS avg_rating,
+  CAST(trunc(coalesce(avg(o.review_rating), 0.0)) AS INTEGER) AS whole_rating
+FROM days d LEFT JOIN orders o ON o.restaurant_id = d.restaurant_id AND o.creation_date <= CAST(d.day AS TIMESTAMP)
+GROUP BY d.restaurant_id, d.day
+""")
+
+
+def _landed(sql: str, when: str) -> str:
+    """The query over the landings of a time only."""
+    return sql.replace("FROM order_docs\n", f"FROM order_docs WHERE fetched_at {when}\n", 1)
+
+
+_CURRENT_FACTS_SQL = FACT_ORDERS_SQL.replace("ORDER BY fetched_at, body)", "ORDER BY fetched_at DESC, body DESC)")
+REFRESH_ORDER_FACTS_SQL = (
+    "WITH new AS (\n" + _CURRENT_FACTS_SQL + "\n), old AS (\n"
+    + _landed(_CURRENT_FACTS_SQL, "< TIMESTAMPTZ '2024-12-01 00:00:00+00'") + "\n)\n"
+    "SELECT CASE WHEN order_id IN (SELECT order_id FROM old) THEN 'edited' ELSE 'new' END AS change, *\n"
+    "FROM (SELECT * FROM new EXCEPT SELECT * FROM old)"
+)
+
+RESYNC_AND_LOAD_SQL = (
+    "WITH start AS (\n" + _landed(RESYNC_RESTAURANTS_SQL, "< TIMESTAMPTZ '2024-07-01 00:00:00+00'") + "\n), stored AS (\n"
+    + _landed(ORDERS_TABLE_SQL, "< TIMESTAMPTZ '2024-07-01 00:00:00+00'") + "\n), batch AS (\n"
+    + _landed(ORDERS_TABLE_SQL, ">= TIMESTAMPTZ '2024-07-01 00:00:00+00'") + r"""
+), judged AS (
+  SELECT b.restaurant_id, b.id, CAST(b.creation_date AS TIMESTAMPTZ) AS created,
+    CASE WHEN (CAST(b.creation_date AS TIMESTAMPTZ), b.id) <= (coalesce(s.last_order_date, TIMESTAMPTZ '1900-01-01 00:00:00+00'), coalesce(s.last_order_id, 0)) THEN 'behind'
+         WHEN b.id IN (SELECT id FROM stored) THEN 'stored' ELSE 'loaded' END AS outcome
+  FROM batch b LEFT JOIN start s ON s.restaurant_id = b.restaurant_id WHERE b.creation_date >= TIMESTAMP '2020-01-01'
+), restaurants AS (SELECT restaurant_id FROM start UNION SELECT restaurant_id FROM judged)
+, ends AS (
+  SELECT r.restaurant_id, coalesce(s.last_order_id, 0) AS start_order_id, coalesce(s.last_order_date, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS start_order_date,
+    (SELECT count(*) FROM judged j WHERE j.restaurant_id = r.restaurant_id AND outcome = 'loaded') AS loaded_orders,
+    (SELECT count(*) FROM judged j WHERE j.restaurant_id = r.restaurant_id AND outcome = 'behind') AS skipped_behind,
+    (SELECT count(*) FROM judged j WHERE j.restaurant_id = r.restaurant_id AND outcome = 'stored') AS skipped_stored,
+    (SELECT max((created, id)) FROM judged j WHERE j.restaurant_id = r.restaurant_id AND outcome = 'loaded') AS newest
+  FROM restaurants r LEFT JOIN start s ON s.restaurant_id = r.restaurant_id
+)
+SELECT restaurant_id, start_order_id, start_order_date, loaded_orders, skipped_behind, skipped_stored,
+  coalesce(newest[2], start_order_id) AS last_order_id, coalesce(newest[1], start_order_date) AS last_order_date
+FROM ends
+"""
+)
+
+REFERENCE_SQL.update({
+    "delivery_vs_pickup": DELIVERY_VS_PICKUP_SQL,
+    "customer_cohorts": CUSTOMER_COHORTS_SQL,
+    "restaurant_rating_history": RESTAURANT_RATING_HISTORY_SQL,
+    "refresh_order_facts": REFRESH_ORDER_FACTS_SQL,
+    "resync_and_load": RESYNC_AND_LOAD_SQL,
+})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.business import age_group, customer_segment, day_part, calendar_peak, external_id, payment_flags
 from orderstar.functions.dates import epoch_date, format_timestamp, hour_key, mixed_date, ts
-from orderstar.functions.money import mean_cents
+from orderstar.functions.money import mean_cents, ratio_2dp
 
 
 def one(spark, expr):
@@ -108,3 +108,10 @@ def test_local_folders_are_refused_on_a_cluster():
     check_shared("hdfs://name/warehouse", "yarn")
     with pytest.raises(ValueError):
         check_shared("file:/tmp/warehouse", "spark://host:7077")
+
+
+def test_ratio_rounds_the_exact_double(spark):
+    """As Python's round does, which rounds the double's exact value, halves to even."""
+    pairs = [(n, d) for n in range(0, 1500, 7) for d in range(1, 200)] + [(671, 40), (1, 8), (3, 8), (1234567, 8)]
+    rows = spark.createDataFrame(pairs, "n long, d long").select("n", "d", ratio_2dp(F.col("n"), F.col("d"))).collect()
+    assert all(got == round(n / d, 2) for n, d, got in rows)
