@@ -16,7 +16,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from orderstar.llm import tables
 from orderstar.llm.components import connected_components
@@ -24,7 +23,7 @@ from orderstar.llm.wordhash import blocks
 
 SEED = 42
 SHINGLE_WORDS, RADIUS = 3, 2
-#: Fingerprints in a comparison task, and in a group of equal blocks from which on its work is shared out.
+#: Fingerprints in a comparison task, about, and most in a group before it is divided by further bits.
 TASK_ROWS, LARGE_GROUP = 200_000, 20_000
 
 #: The five multipliers of XXH64.
@@ -154,11 +153,11 @@ def near_pairs(values: np.ndarray, group: np.ndarray, step: int, radius: int) ->
 
 def _links(rows: pa.Table, radius: int) -> pa.Table:
     """Links enough to connect all near fingerprints of each group: never more than it has rows."""
-    rows = rows.sort_by([(c, "ascending") for c in ("blocks", "shared", "part", "fingerprint")])
+    rows = rows.sort_by([(c, "ascending") for c in ("blocks", "shared", "fingerprint")])
     column = lambda name: rows[name].to_numpy()
-    values, docs, part, parts = column("fingerprint").view(np.uint64), column("doc_id"), column("part"), column("parts")
+    values, docs = column("fingerprint").view(np.uint64), column("doc_id")
     new = np.ones(len(values), dtype=bool)
-    new[1:] = np.any([column(c)[1:] != column(c)[:-1] for c in ("blocks", "shared", "part")], axis=0)
+    new[1:] = np.any([column(c)[1:] != column(c)[:-1] for c in ("blocks", "shared")], axis=0)
     group = np.cumsum(new)
     size = np.bincount(group)[group]
     root, found = np.arange(len(values)), []
@@ -166,9 +165,8 @@ def _links(rows: pa.Table, radius: int) -> pa.Table:
     for step in range(1, int(size.max(initial=1))):
         if step & (step - 1) == 0:
             active = np.flatnonzero(size > step)
-        mine = active[step % parts[active] == part[active]]
-        near = near_pairs(values[mine], group[mine], step, radius) if len(mine) > step else mine[:0]
-        a, b = mine[near], mine[near + step] if len(near) else mine[:0]
+        near = near_pairs(values[active], group[active], step, radius)
+        a, b = active[near], active[near + step]
         apart = root[a] != root[b]
         for i, j in zip(a[apart].tolist(), b[apart].tolist(), strict=True):
             while root[i] != i:
@@ -184,25 +182,45 @@ def _links(rows: pa.Table, radius: int) -> pa.Table:
     return pa.table({"a": docs[pairs[:, 0]], "b": docs[pairs[:, 1]]})
 
 
+def block_masks(bits: range | np.ndarray, radius: int) -> list[int]:
+    """Masks of every two of radius + 2 blocks of the bits. Numbers that differ in at most
+    radius of the bits agree under at least one mask."""
+    parts = [sum(1 << int(b) for b in part) for part in np.array_split(bits, radius + 2)]
+    return [one | two for one, two in combinations(parts, 2)]
+
+
+def signed(mask: int) -> Column:
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask)
+
+
 def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (a, b) that connect fingerprints within the radius.
 
-    distinct has one row (fingerprint, doc_id) for each fingerprint. Two that
-    differ in radius bits agree in all but radius of radius + 2 blocks, so each is
-    sent to the groups of every two blocks. A large group goes to several tasks,
-    each comparing other neighbours, so no pair is left out.
+    distinct has one row (fingerprint, doc_id) for each fingerprint. Two within the
+    radius agree in two of radius + 2 blocks, so each is sent to the groups of every
+    two blocks. A group of over LARGE_GROUP fingerprints is divided in the same way
+    by its other bits, which leaves out no pair. With radius 2, fingerprints then
+    agree in 48 bits, so no group can have more than 65,536.
     """
-    edges = np.linspace(0, 64, radius + 3).astype(int)
-    masks = [sum(((1 << int(edges[k + 1] - edges[k])) - 1) << int(edges[k]) for k in pair) for pair in combinations(range(radius + 2), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    shared = F.explode(F.array(*(F.struct(F.lit(i).alias("blocks"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("shared")) for i, m in enumerate(signed))))
-    sent = distinct.select("fingerprint", "doc_id", shared.alias("key")).select("fingerprint", "doc_id", "key.*")
-    members = sent.withColumn("members", F.count("*").over(Window.partitionBy("blocks", "shared"))).where("members > 1")
-    parts = F.ceil(F.col("members") / LARGE_GROUP).cast("int")
-    members = members.withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("members")
+    masks = block_masks(range(64), radius)
+    finer = [[mask | m for m in block_masks(np.array([b for b in range(64) if not mask >> b & 1]), radius)] for mask in masks]
+
+    def grouped(rows: DataFrame, choice: Column, first: Column) -> DataFrame:
+        """A row for each mask of the choice, with the mask's number and the bits under it."""
+        sent = rows.select("fingerprint", "doc_id", first.alias("first"), F.posexplode(choice).alias("place", "mask"))
+        return sent.select("fingerprint", "doc_id", (F.col("first") + F.col("place")).alias("blocks"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"))
+
+    groups = grouped(distinct, F.array(*map(signed, masks)), F.lit(0))
+    large = groups.groupBy("blocks", "shared").count().where(F.col("count") > LARGE_GROUP).select("blocks", "shared")
+    divided = grouped(
+        groups.join(large, ["blocks", "shared"], "left_semi"),
+        F.get(F.array(*(F.array(*map(signed, m)) for m in finer)), F.col("blocks")),
+        (F.col("blocks") + 1) * len(masks),
+    )
+    members = groups.join(large, ["blocks", "shared"], "left_anti").unionByName(divided)
     tasks = max(16, distinct.count() * len(masks) // TASK_ROWS)
     compare = lambda rows: _links(rows, radius)
-    return members.groupBy(F.pmod(F.xxhash64("blocks", "shared", "part"), F.lit(tasks))).applyInArrow(compare, "a bigint, b bigint")
+    return members.groupBy(F.pmod(F.xxhash64("blocks", "shared"), F.lit(tasks))).applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:

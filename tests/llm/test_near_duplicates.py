@@ -51,7 +51,7 @@ def groups_by_all_pairs(values, radius):
     return [find(i) for i in range(len(values))]
 
 
-def test_links_connect_all_groups_also_when_a_large_group_is_shared_out(spark, monkeypatch):
+def test_links_connect_all_groups_also_when_large_groups_are_divided(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LARGE_GROUP", 10)
     tables.ready(spark)
     rng = np.random.default_rng(5)
