@@ -211,13 +211,15 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
         return sent.select("fingerprint", "doc_id", (F.col("first") + F.col("place")).alias("blocks"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"))
 
     groups = grouped(distinct, F.array(*map(signed, masks)), F.lit(0))
-    large = groups.groupBy("blocks", "shared").count().where(F.col("count") > LARGE_GROUP).select("blocks", "shared")
+    # Few groups have two members, so their counts are mostly small enough to be broadcast, and single members never move.
+    sizes = groups.groupBy("blocks", "shared").count().where(F.col("count") > 1)
+    members = groups.join(sizes, ["blocks", "shared"])
     divided = grouped(
-        groups.join(large, ["blocks", "shared"], "left_semi"),
+        members.where(F.col("count") > LARGE_GROUP),
         F.get(F.array(*(F.array(*map(signed, m)) for m in finer)), F.col("blocks")),
         (F.col("blocks") + 1) * len(masks),
     )
-    members = groups.join(large, ["blocks", "shared"], "left_anti").unionByName(divided)
+    members = members.where(F.col("count") <= LARGE_GROUP).drop("count").unionByName(divided)
     tasks = max(16, distinct.count() * len(masks) // TASK_ROWS)
     compare = lambda rows: _links(rows, radius)
     return members.groupBy(F.pmod(F.xxhash64("blocks", "shared"), F.lit(tasks))).applyInArrow(compare, "a bigint, b bigint")
