@@ -24,8 +24,9 @@ from orderstar.llm import tables
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED = 8
 ACCESS_KEY, HEX_NUMBER = "AKIA[A-Z0-9]{12,}", "[0-9a-f]{32,}"
-#: Runs of key characters that are tested for randomness; a digit must be among them.
-KEY_RUN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
+#: Runs of key characters that are tested for randomness; a digit must be among them. A run may
+#: start after an equals sign, as in NAME=VALUE.
+KEY_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
 
 #: Encodings, smallest alphabet first, with the symbols in order of value.
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
