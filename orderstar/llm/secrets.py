@@ -5,14 +5,17 @@ keys and long hexadecimal numbers. Beyond those, every long run of key character
 is put to a battery of tests over the alphabet of the encoding it seems to be in:
 a chi-squared test that all symbols are equally likely, a runs test about the
 alphabet's middle, and the correlation of neighbouring symbols. A string that
-passes looks random, but a short one may pass by chance. So each also gets a
-probability that ordinary text of its length is as even, which falls with
-length, and a text's strings are reported under a limit on the share of false
+passes looks random, but a short one may pass by chance. So it is also weighed
+how likely ordinary text is to spell the string, against random symbols of its
+alphabet. Text seldom keeps to sixteen symbols, changes between letters and digits
+or uses rare letters as often as others, so a few dozen symbols tell the two apart
+in any encoding. A text's strings are reported under a limit on the share of false
 discoveries among them (Benjamini-Hochberg).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,15 +27,28 @@ from orderstar.llm import tables
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED = 8
 ACCESS_KEY, HEX_NUMBER = "AKIA[A-Z0-9]{12,}", "[0-9a-f]{32,}"
-#: Runs of key characters that are tested for randomness; a digit must be among them. A run may
-#: start after an equals sign, as in NAME=VALUE.
-KEY_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
+#: Runs of key characters that are tested for randomness, with the padding of base 32 or 64. A run
+#: may start after an equals sign, as in NAME=VALUE.
+KEY_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,6}(?![A-Za-z0-9+/_=-])"
 
 #: Encodings, smallest alphabet first, with the symbols in order of value.
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ALPHABETS = (DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", DIGITS + LOWER, DIGITS + UPPER, DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/-_")
-#: Chance that the letters of ordinary text agree at two places; of random letters it is 1/26.
-TEXT_COINCIDENCE = 0.066
+ALPHABETS = (
+    *(DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, LOWER + "234567", UPPER + "234567"),
+    *(DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER, DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/-_"),
+)
+#: Per cent of the letters a to z in English, German, French and Spanish text.
+LETTER_SHARES = (
+    (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.07),
+    (6.5, 1.9, 2.7, 5.1, 16.4, 1.7, 3.0, 4.6, 6.6, 0.27, 1.4, 3.4, 2.5, 9.8, 2.6, 0.67, 0.02, 7.0, 7.3, 6.2, 4.2, 0.85, 1.9, 0.03, 0.04, 1.1),
+    (7.6, 0.9, 3.3, 3.7, 14.7, 1.1, 0.87, 0.74, 7.5, 0.61, 0.07, 5.5, 3.0, 7.1, 5.8, 2.5, 1.4, 6.7, 7.9, 7.2, 6.3, 1.8, 0.05, 0.43, 0.13, 0.33),
+    (11.5, 2.2, 4.0, 5.0, 12.2, 0.69, 1.8, 0.7, 6.2, 0.49, 0.01, 5.0, 3.2, 6.7, 8.7, 2.5, 0.88, 6.9, 8.0, 4.6, 2.9, 1.1, 0.02, 0.22, 1.0, 0.47),
+)
+#: Least share, as names and foreign words use letters that a language hardly has.
+LEAST_SHARE = 0.1
+#: Chance that ordinary text stays among digits, capitals, small letters or other signs for another symbol.
+SAME_KIND = 0.8
+KINDS_OF_SYMBOLS = "[0-9]+|[A-Z]+|[a-z]+|[+/_-]+"
 #: Each test rejects randomness beyond so many standard deviations; all three together reject
 #: about one random string in a hundred.
 MAX_DEVIATION = 2.8
@@ -77,27 +93,33 @@ def long_enough(span: Column) -> Column:
     return (span["kind"] != 0) | (F.length(F.regexp_extract(span["text"], ASSIGNED, 1)) >= MIN_ASSIGNED)
 
 
-def normal_tail(z: Column) -> Column:
-    """Chance that a standard normal value lies below z, by a logistic approximation."""
-    return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
+def text_bits(token: Column) -> Column:
+    """Minus the binary logarithm of the chance that ordinary text, in the language that suits best, spells the token."""
+    costs = [[-math.log2(max(x, LEAST_SHARE) / sum(max(y, LEAST_SHARE) for y in shares)) for x in shares] for shares in LETTER_SHARES]
+    count = lambda pattern: F.regexp_count(token, F.lit(pattern))
+    runs = count(KINDS_OF_SYMBOLS)
+    kinds = 2 - (runs - 1) * math.log2((1 - SAME_KIND) / 3) - (count("[^=]") - runs) * math.log2(SAME_KIND)
+    letters = F.regexp_extract_all(F.lower(token), F.lit("[a-z]"), F.lit(0))
+    spelled = F.transform(F.array(*(F.array(*map(F.lit, c)) for c in costs)), lambda c: F.aggregate(letters, F.lit(0.0), lambda sum_, x: sum_ + F.get(c, F.ascii(x) - ord("a"))))
+    return kinds + count("[0-9]") * math.log2(10) + count("[+/_-]") * 2 + F.array_min(spelled)
 
 
 def text_probability(token: Column) -> Column:
-    """How likely ordinary text of the token's length is as even as the token; 1 if the token is not random.
+    """A bound on the chance that ordinary text looks as random as the token; 1 if the token is not random.
 
-    With n symbols of an alphabet of k, the chi-squared statistic of random symbols
-    has mean k - 1; that of text lies higher by n times its excess of coincidences.
+    It is the token's likelihood as ordinary text over that as random symbols of one of
+    the alphabets: text reaches a ratio below p with a chance of at most p.
     """
     symbols = F.filter(F.split(token, ""), lambda c: (c != "") & (c != "="))
     alphabet = reduce(
         lambda rest, a: F.when(token.rlike(f"^[{a.replace('-', '')}{'-' if '-' in a else ''}]+=*$"), F.lit(a)).otherwise(rest), reversed(ALPHABETS[:-1]), F.lit(ALPHABETS[-1])
     )
-    start = F.struct(symbols.alias("symbols"), alphabet.alias("alphabet"))
+    start = F.struct(symbols.alias("symbols"), alphabet.alias("alphabet"), text_bits(token).alias("text_bits"))
 
     def with_codes(s: Column) -> Column:
         codes = F.transform(s["symbols"], lambda c: F.instr(s["alphabet"], c) - 1)
         pairs = F.aggregate(F.array_distinct(s["symbols"]), F.lit(0.0), lambda sum_, c: sum_ + F.pow(F.size(F.filter(s["symbols"], lambda x: x == c)), F.lit(2)))
-        return F.struct(F.size(s["symbols"]).cast("double").alias("n"), F.length(s["alphabet"]).cast("double").alias("k"), codes.alias("codes"), pairs.alias("pairs"))
+        return F.struct(F.size(s["symbols"]).cast("double").alias("n"), F.length(s["alphabet"]).cast("double").alias("k"), codes.alias("codes"), pairs.alias("pairs"), s["text_bits"])
 
     def with_tests(s: Column) -> Column:
         n, k, codes = s["n"], s["k"], s["codes"]
@@ -107,12 +129,11 @@ def text_probability(token: Column) -> Column:
         together = F.aggregate(neighbours, F.lit(0.0), lambda t, p: t + (p["a"] - middle) * (p["b"] - middle))
         chi = k / n * s["pairs"] - n
         spread = F.sqrt(2 * (k - 1) * (1 - 1 / n))
-        excess = n * F.greatest(k * TEXT_COINCIDENCE - 1, F.lit(0.5))
         return F.struct(
             ((chi - (k - 1)) / spread).alias("chi"),
             ((changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)).alias("runs"),
             (together / ((k * k - 1) / 12) / F.sqrt(n - 1)).alias("serial"),
-            normal_tail((chi - (k - 1) - excess) / F.sqrt(spread * spread + 4 * excess)).alias("text"),
+            F.least(F.lit(1.0), F.pow(F.lit(2.0), n * F.log2(k) + math.log2(len(ALPHABETS)) - s["text_bits"])).alias("text"),
         )
 
     def verdict(s: Column) -> Column:
