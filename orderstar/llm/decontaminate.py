@@ -11,7 +11,8 @@ reach the threshold is never scored, here for a whole batch of passages at once:
    terms have there, with all that frequent terms can add, stay too low.
 3. Items of the remaining blocks are scored in full.
 
-What is retrieved must then hold both the item's question and its answer.
+What is retrieved must then hold both the item's question and its answer. Numbers
+count as words, since an answer is often just a number.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm import tables
-from orderstar.llm.wordhash import LOWER, NON_LETTERS, Words, blocks, ngram_hashes
+from orderstar.llm.wordhash import LOWER, NON_ALPHANUMERICS, Words, blocks, ngram_hashes
 
 #: Least score of a match, as a share of the item's score against itself.
 THRESHOLD = 0.6
@@ -55,7 +56,7 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 
 def text_words(text: str) -> np.ndarray:
-    return np.concatenate([b.hashes(LOWER) for b in blocks(pa.array([text]), NON_LETTERS)])
+    return np.concatenate([b.hashes(LOWER) for b in blocks(pa.array([text]), NON_ALPHANUMERICS)])
 
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
@@ -171,7 +172,7 @@ def search_task(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterato
     index: Index = shared.value
     for batch in batches:
         doc_id, rows = batch.column("doc_id").to_numpy(), []
-        for b in blocks(batch.column("text"), NON_LETTERS):
+        for b in blocks(batch.column("text"), NON_ALPHANUMERICS):
             hashes = b.hashes(LOWER)
             for passage, item, at in zip(*(found := candidates(index, b, hashes))[:2], found[2][found[0]], strict=True):
                 row = b.row[at]

@@ -25,6 +25,8 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63,
 WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 #: True for every ASCII byte that is no letter, so words are runs of letters in any script.
 NON_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+#: True for every ASCII byte that is neither letter nor digit.
+NON_ALPHANUMERICS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: Byte values with A-Z folded to a-z.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 

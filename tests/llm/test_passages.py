@@ -55,6 +55,19 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(40)}
 
 
+def found_items(spark, docs, items):
+    docs, items = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    return {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, items).collect()}
+
+
+def test_numeric_answers_count(spark):
+    question = "A farmer sells eggs at the market every morning and keeps a dozen for breakfast. How many are left?"
+    items = [(1, f"{question}\n42"), (2, "12 + 30 = 42"), *((i, prose(i, 30)) for i in range(10, 30))]
+    around = lambda text: f"{prose(50, 90)} {text} {prose(51, 90)}"
+    docs = [(1, around(f"{question} 42")), (2, around(f"{question} 17")), (3, around(question)), (4, around("12 + 30 = 42")), (5, around("12 + 31 = 43"))]
+    assert found_items(spark, docs, items) == {(1, 1), (4, 2)}
+
+
 def test_question_and_answer():
     assert decontaminate.question_and_answer("What is it?\nA cat.") == ("What is it?", "A cat.")
     assert decontaminate.question_and_answer("One. Two three. Four") == ("One. Two three.", "Four")
