@@ -5,10 +5,11 @@ query against it. Scores are shares of an item's score against itself, so one
 threshold fits items of all lengths. As in block-max WAND, whatever cannot
 reach the threshold is never scored, here for a whole batch of passages at once:
 
-1. Frequent terms alone never reach it, so only passages with enough weight of
-   rare terms look at postings.
+1. Each item leaves its most frequent terms out of the index, as long as they alone
+   stay far below it. So only passages with enough weight of indexed terms look at
+   postings.
 2. Items lie in blocks. A passage skips a block if the greatest weights its
-   terms have there, with all that frequent terms can add, stay too low.
+   terms have there, with all that terms left out can add, stay too low.
 3. Items of the remaining blocks are scored in full.
 
 What is retrieved must then hold both the item's question and its answer. Numbers
@@ -40,8 +41,9 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS, INDEX_ITEMS = 16, 20_000
 #: Least words that passages advance by; each is two steps long.
 MIN_STEP = 32
-#: A term in over this share of the items counts as frequent.
-FREQUENT_SHARE = 0.05
+#: A term in over this share of the distinct items counts as frequent. An item's frequent terms
+#: are left out of the index up to this share of its score; the others are indexed all the same.
+FREQUENT_SHARE, MAX_LEFT_OUT = 0.05, THRESHOLD / 2
 LOOKUP_BITS = 22
 
 
@@ -71,7 +73,7 @@ def sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class Postings:
-    """For each rare term a list of numbered entries (items or blocks) with the term's weight there."""
+    """For each indexed term a list of numbered entries (items or blocks) with the term's weight there."""
 
     bounds: np.ndarray
     entry: np.ndarray
@@ -87,12 +89,12 @@ class Postings:
 @dataclass(frozen=True)
 class Index:
     step: int  #: words that passages advance by; no item is longer
-    rare: np.ndarray  #: sorted hashes of rare terms
-    known: np.ndarray  #: whether a rare term has these leading bits
-    greatest: np.ndarray  #: greatest weight of each rare term
+    indexed: np.ndarray  #: sorted hashes of the terms that are indexed for some item
+    known: np.ndarray  #: whether an indexed term has these leading bits
+    greatest: np.ndarray  #: greatest weight of each indexed term
     items: Postings
     blocks: Postings
-    rest: np.ndarray  #: weight of all frequent terms of each item
+    rest: np.ndarray  #: weight of the terms that each item leaves out
     block_rest: np.ndarray  #: the greatest of them in each block
     item_id: np.ndarray
     words: list[tuple[np.ndarray, np.ndarray]]  #: each item's distinct terms and their weights
@@ -105,34 +107,38 @@ def build_index(item_id: list[int], texts: list[str]) -> Index:
     found.sort(key=lambda x: (len(x[2]), x[0]))  # items of like length have like weights, so blocks have tight bounds
     lengths = np.array([len(w) for *_, w in found])
     counts = [np.unique(w, return_counts=True) for *_, w in found]
-    terms, df = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *(t for t, _ in counts)]), return_counts=True)
-    idf = np.log(1 + (len(found) - df + 0.5) / (df + 0.5))
+    distinct = {w.tobytes(): t for (*_, w), (t, _) in zip(found, counts, strict=True)}  # copies of an item make its terms no more frequent
+    terms, df = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *distinct.values()]), return_counts=True)
+    idf = np.log(1 + (len(distinct) - df + 0.5) / (df + 0.5))
     words = []
     for (t, n), length in zip(counts, lengths, strict=True):
         weight = idf[np.searchsorted(terms, t)] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / lengths.mean()))
         words.append((t, weight / weight.sum()))
-    is_rare = df <= max(2, FREQUENT_SHARE * len(found))
-    rare = terms[is_rare]
     entry = np.repeat(np.arange(len(found)), [len(t) for t, _ in words])
     term = np.searchsorted(terms, np.concatenate([np.zeros(0, dtype=np.uint64), *(t for t, _ in words)]))
     weight = np.concatenate([np.zeros(0), *(w for _, w in words)])
-    rest = np.bincount(entry[~is_rare[term]], weight[~is_rare[term]], len(found))
-    entry, weight, term = entry[is_rare[term]], weight[is_rare[term]], (np.cumsum(is_rare) - 1)[term[is_rare[term]]]
+    order = np.lexsort((term, -df[term], entry))  # each item's terms, the most frequent first
+    entry, term, weight = entry[order], term[order], weight[order]
+    total = np.cumsum(weight)
+    first = np.searchsorted(entry, np.arange(len(found)))
+    left_out = (df[term] > max(2, FREQUENT_SHARE * len(distinct))) & (total - (total - weight)[first][entry] <= MAX_LEFT_OUT)
+    rest = np.bincount(entry[left_out], weight[left_out], len(found))
+    entry, weight, (indexed, term) = entry[~left_out], weight[~left_out], np.unique(terms[term[~left_out]], return_inverse=True)
 
     def postings(entry: np.ndarray) -> Postings:
         order = np.lexsort((entry, term))
         first = np.flatnonzero(np.diff(term[order], prepend=-1) | np.diff(entry[order], prepend=-1))
         top = np.maximum.reduceat(weight[order], first) if len(first) else weight
-        return Postings(np.searchsorted(term[order][first], np.arange(len(rare) + 1)), entry[order][first], top)
+        return Postings(np.searchsorted(term[order][first], np.arange(len(indexed) + 1)), entry[order][first], top)
 
     items = postings(entry)
     known = np.zeros(1 << LOOKUP_BITS, dtype=bool)
-    known[rare >> np.uint64(64 - LOOKUP_BITS)] = True
+    known[indexed >> np.uint64(64 - LOOKUP_BITS)] = True
     block_rest = np.maximum.reduceat(rest, np.arange(0, len(rest), BLOCK_ITEMS)) if len(rest) else rest
-    greatest = np.maximum.reduceat(items.weight, items.bounds[:-1]) if len(rare) else np.zeros(0)
+    greatest = np.maximum.reduceat(items.weight, items.bounds[:-1]) if len(indexed) else np.zeros(0)
     pairs = [tuple(word_pairs(text_words(part)) for part in question_and_answer(t)) for _, t, _ in found]
     step = max(MIN_STEP, int(lengths.max(initial=0)))
-    return Index(step, rare, known, greatest, items, postings(entry // BLOCK_ITEMS), rest, block_rest, np.array([i for i, *_ in found], dtype=np.int64), words, pairs)
+    return Index(step, indexed, known, greatest, items, postings(entry // BLOCK_ITEMS), rest, block_rest, np.array([i for i, *_ in found], dtype=np.int64), words, pairs)
 
 
 def candidates(index: Index, b: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,8 +151,8 @@ def candidates(index: Index, b: Words, hashes: np.ndarray) -> tuple[np.ndarray,
     first_step = np.cumsum(steps) - steps
     step_start = np.repeat(b.bounds[:-1] - index.step * first_step, steps) + index.step * np.arange(steps.sum())
     hit = np.flatnonzero(index.known[hashes >> np.uint64(64 - LOOKUP_BITS)])
-    term = np.searchsorted(index.rare, hashes[hit])
-    right = index.rare[np.minimum(term, len(index.rare) - 1)] == hashes[hit] if len(index.rare) else np.zeros(0, dtype=bool)
+    term = np.searchsorted(index.indexed, hashes[hit])
+    right = index.indexed[np.minimum(term, len(index.indexed) - 1)] == hashes[hit] if len(index.indexed) else np.zeros(0, dtype=bool)
     hit, term = hit[right], term[right]
     step = np.searchsorted(step_start, hit, side="right") - 1
     starts_row = np.zeros(len(step_start) + 1, dtype=bool)
@@ -155,8 +161,8 @@ def candidates(index: Index, b: Words, hashes: np.ndarray) -> tuple[np.ndarray,
     passage, term = np.concatenate([step, step[earlier] - 1]), np.concatenate([term, term[earlier]])
     needed = THRESHOLD - index.rest.max(initial=0) - 1e-9
     enough = np.bincount(passage, index.greatest[term], len(step_start)) >= needed
-    key = np.unique(passage[enough[passage]] * len(index.rare) + term[enough[passage]])
-    passage, term = np.divmod(key, max(len(index.rare), 1))
+    key = np.unique(passage[enough[passage]] * len(index.indexed) + term[enough[passage]])
+    passage, term = np.divmod(key, max(len(index.indexed), 1))
     n_blocks, n_items = max(len(index.block_rest), 1), max(len(index.rest), 1)
     at, block, weight = index.blocks.of(term)
     near, bound = sums_by(passage[at] * n_blocks + block, weight)

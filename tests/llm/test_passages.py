@@ -68,6 +68,17 @@ def test_numeric_answers_count(spark):
     assert found_items(spark, docs, items) == {(1, 1), (4, 2)}
 
 
+def test_repeated_and_templated_items_are_found(spark):
+    around = lambda text: f"{prose(5000, 90)} {text} {prose(5001, 90)}"
+    few = [(i, prose(1, 30)) for i in range(3)]
+    many = [(i, prose(2, 30) if i < 11 else prose(i, 30)) for i in range(200)]
+    colours, things = "red green blue white".split(), "box ball cup hat".split()
+    templated = [(4 * i + j, f"The {c} {t} is in the room. Where is the {c} {t}?\nThe {c} {t} is in the room.") for i, c in enumerate(colours) for j, t in enumerate(things)]
+    for items, held in ((few, range(3)), (many, range(11)), (templated, [5])):
+        found = found_items(spark, [(1, around(items[held[0]][1])), (2, prose(5002, 200))], items)
+        assert found >= {(1, i) for i in held} and not any(doc == 2 for doc, _ in found)
+
+
 def test_question_and_answer():
     assert decontaminate.question_and_answer("What is it?\nA cat.") == ("What is it?", "A cat.")
     assert decontaminate.question_and_answer("One. Two three. Four") == ("One. Two three.", "Four")
