@@ -12,8 +12,11 @@ reach the threshold is never scored, here for a whole batch of passages at once:
    terms have there, with all that terms left out can add, stay too low.
 3. Items of the remaining blocks are scored in full.
 
-What is retrieved must then hold both the item's question and its answer. Numbers
-count as words, since an answer is often just a number.
+What is retrieved must then hold the score, the item's question and its answer within
+a stretch of about the item's length, so that words scattered over a long passage do
+not add up. Numbers count as words, since an answer is often just a number.
+
+Items of like length share an index, whose passages are as long as they need.
 """
 
 from __future__ import annotations
@@ -39,8 +42,8 @@ MIN_OVERLAP = 0.6
 K1, B = 1.2, 0.75
 #: Items in a block of the index, and in one index. More items make more indexes, searched in turn.
 BLOCK_ITEMS, INDEX_ITEMS = 16, 20_000
-#: Least words that passages advance by; each is two steps long.
-MIN_STEP = 32
+#: Items whose stretches have up to so many words share an index, and then those up to GROWTH times as many.
+SHORT_STRETCH, GROWTH = 128, 4
 #: A term in over this share of the distinct items counts as frequent. An item's frequent terms
 #: are left out of the index up to this share of its score; the others are indexed all the same.
 FREQUENT_SHARE, MAX_LEFT_OUT = 0.05, THRESHOLD / 2
@@ -66,6 +69,54 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
     return np.unique(ngram_hashes(words, 2) if len(words) > 1 else words)
 
 
+def stretch(words: int) -> int:
+    """Words among which an item of so many words must lie; some may be put in between."""
+    return words + words // 2 + 8
+
+
+def held_from(elements: np.ndarray, weights: np.ndarray, passage: np.ndarray, width: int) -> np.ndarray:
+    """For each place in a passage, the weight of the distinct elements that stand in the width places from there on.
+
+    elements are sorted. An element counts for the places after its last occurrence
+    up to its next one, if that is less than width away.
+    """
+    if not len(elements):
+        return np.zeros(len(passage))
+    element = np.minimum(np.searchsorted(elements, passage), len(elements) - 1)
+    at = np.flatnonzero(elements[element] == passage)
+    if not len(at):
+        return np.zeros(len(passage))
+    at = at[np.argsort(element[at], kind="stable")]
+    element = element[at]
+    last = np.where(np.diff(element, prepend=-1) == 0, np.roll(at, 1), -1)
+    first, n = np.maximum(last, at - width) + 1, len(passage) + 1
+    return np.cumsum(np.bincount(first, weights[element], n) - np.bincount(at + 1, weights[element], n))[:-1]
+
+
+def share_from(part: np.ndarray, words: np.ndarray, pairs: np.ndarray, width: int) -> np.ndarray:
+    """For each place, the share of a question's or answer's word pairs, or of its only word, in the width words from there on."""
+    if not len(part):
+        return np.ones(len(words))
+    each = np.full(len(part), 1 / len(part))
+    share = held_from(part, each, words, width)
+    share[: len(pairs)] += held_from(part, each, pairs, width - 1)
+    return share
+
+
+def best_stretch(index: Index, item: int, words: np.ndarray) -> tuple[int, float, float, float] | None:
+    """Where a passage holds the item best: the stretch's first word, its score, and its shares of question and answer."""
+    width, pairs = int(index.width[item]), ngram_hashes(words, 2)
+    score = held_from(*index.words[item], words, width)
+    question, answer = (share_from(part, words, pairs, width) for part in index.pairs[item])
+    score, question, answer = (np.round(x, 9) for x in (score, question, answer))
+    places = np.flatnonzero((score >= THRESHOLD) & (question >= MIN_OVERLAP) & (answer >= MIN_OVERLAP))
+    if not len(places):
+        return None
+    # Of equals the last, which begins with the item's first word.
+    at = places[np.lexsort((places, answer[places], question[places], score[places]))[-1]]
+    return int(at), float(score[at]), float(question[at]), float(answer[at])
+
+
 def sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, index = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(index, values, len(distinct))
@@ -88,7 +139,8 @@ class Postings:
 
 @dataclass(frozen=True)
 class Index:
-    step: int  #: words that passages advance by; no item is longer
+    step: int  #: words that passages advance by; each is two steps long, and no item's stretch is longer than one
+    width: np.ndarray  #: words of each item's stretch
     indexed: np.ndarray  #: sorted hashes of the terms that are indexed for some item
     known: np.ndarray  #: whether an indexed term has these leading bits
     greatest: np.ndarray  #: greatest weight of each indexed term
@@ -101,8 +153,8 @@ class Index:
     pairs: list[tuple[np.ndarray, np.ndarray]]  #: word pairs of each item's question and answer
 
 
-def build_index(item_id: list[int], texts: list[str]) -> Index:
-    """Index the items that have words."""
+def build_indexes(item_id: list[int], texts: list[str]) -> list[Index]:
+    """Index the items that have words, those of like length together."""
     found = [(i, t, w) for i, t in zip(item_id, texts, strict=True) if len(w := text_words(t))]
     found.sort(key=lambda x: (len(x[2]), x[0]))  # items of like length have like weights, so blocks have tight bounds
     lengths = np.array([len(w) for *_, w in found])
@@ -114,6 +166,18 @@ def build_index(item_id: list[int], texts: list[str]) -> Index:
     for (t, n), length in zip(counts, lengths, strict=True):
         weight = idf[np.searchsorted(terms, t)] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / lengths.mean()))
         words.append((t, weight / weight.sum()))
+    frequent = df > max(2, FREQUENT_SHARE * len(distinct))
+    longest, groups = SHORT_STRETCH, {}
+    for i, n in enumerate(lengths):
+        while stretch(int(n)) > longest:
+            longest *= GROWTH
+        groups.setdefault(longest, []).append(i)
+    return [build_index([found[i] for i in group], [words[i] for i in group], terms, df, frequent) for group in groups.values()]
+
+
+def build_index(found: list[tuple[int, str, np.ndarray]], words: list[tuple[np.ndarray, np.ndarray]], terms: np.ndarray, df: np.ndarray, frequent: np.ndarray) -> Index:
+    """Index items (id, text, words), sorted by length, with their terms' weights. terms has the terms of all
+    indexes, df the number of items with each, and frequent whether it may be left out."""
     entry = np.repeat(np.arange(len(found)), [len(t) for t, _ in words])
     term = np.searchsorted(terms, np.concatenate([np.zeros(0, dtype=np.uint64), *(t for t, _ in words)]))
     weight = np.concatenate([np.zeros(0), *(w for _, w in words)])
@@ -121,7 +185,7 @@ def build_index(item_id: list[int], texts: list[str]) -> Index:
     entry, term, weight = entry[order], term[order], weight[order]
     total = np.cumsum(weight)
     first = np.searchsorted(entry, np.arange(len(found)))
-    left_out = (df[term] > max(2, FREQUENT_SHARE * len(distinct))) & (total - (total - weight)[first][entry] <= MAX_LEFT_OUT)
+    left_out = frequent[term] & (total - (total - weight)[first][entry] <= MAX_LEFT_OUT)
     rest = np.bincount(entry[left_out], weight[left_out], len(found))
     entry, weight, (indexed, term) = entry[~left_out], weight[~left_out], np.unique(terms[term[~left_out]], return_inverse=True)
 
@@ -137,8 +201,8 @@ def build_index(item_id: list[int], texts: list[str]) -> Index:
     block_rest = np.maximum.reduceat(rest, np.arange(0, len(rest), BLOCK_ITEMS)) if len(rest) else rest
     greatest = np.maximum.reduceat(items.weight, items.bounds[:-1]) if len(indexed) else np.zeros(0)
     pairs = [tuple(word_pairs(text_words(part)) for part in question_and_answer(t)) for _, t, _ in found]
-    step = max(MIN_STEP, int(lengths.max(initial=0)))
-    return Index(step, indexed, known, greatest, items, postings(entry // BLOCK_ITEMS), rest, block_rest, np.array([i for i, *_ in found], dtype=np.int64), words, pairs)
+    width = np.array([stretch(len(w)) for *_, w in found])
+    return Index(int(width.max()), width, indexed, known, greatest, items, postings(entry // BLOCK_ITEMS), rest, block_rest, np.array([i for i, *_ in found], dtype=np.int64), words, pairs)
 
 
 def candidates(index: Index, b: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,23 +239,19 @@ def candidates(index: Index, b: Words, hashes: np.ndarray) -> tuple[np.ndarray,
 
 
 def search_task(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    index: Index = shared.value
+    indexes: list[Index] = shared.value
     for batch in batches:
         doc_id, rows = batch.column("doc_id").to_numpy(), []
         for b in blocks(batch.column("text"), NON_ALPHANUMERICS):
             hashes = b.hashes(LOWER)
-            for passage, item, at in zip(*(found := candidates(index, b, hashes))[:2], found[2][found[0]], strict=True):
-                row = b.row[at]
-                words = hashes[at : min(at + 2 * index.step, b.bounds[row + 1])]
-                terms, weight = index.words[item]
-                score = weight[np.isin(terms, words)].sum()
-                if score < THRESHOLD:
-                    continue
-                held = word_pairs(words) if len(words) > 1 else words
-                held = np.concatenate([held, words])
-                question, answer = (np.isin(p, held).mean() if len(p) else 1.0 for p in index.pairs[item])
-                if question >= MIN_OVERLAP and answer >= MIN_OVERLAP:
-                    rows.append((doc_id[b.first_row + row], index.item_id[item], at - b.bounds[row], score, question, answer))
+            for index in indexes:
+                passages, items, step_start = candidates(index, b, hashes)
+                for item, at in zip(items, step_start[passages], strict=True):
+                    row = b.row[at]
+                    words = hashes[at : min(at + 2 * index.step, b.bounds[row + 1])]
+                    terms, weight = index.words[item]
+                    if weight[np.isin(terms, words)].sum() >= THRESHOLD - 1e-9 and (best := best_stretch(index, item, words)):
+                        rows.append((doc_id[b.first_row + row], index.item_id[item], at - b.bounds[row] + best[0], *best[1:]))
         names = ("doc_id", "item_id", "passage_start", "score", "question_overlap", "answer_overlap")
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
         columns = zip(*rows, strict=True) if rows else [()] * len(names)
@@ -213,7 +273,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = []
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in rows], [r.text for r in rows]))
+        shared = docs.sparkSession.sparkContext.broadcast(build_indexes([r.item_id for r in rows], [r.text for r in rows]))
         found.append(docs.mapInArrow(lambda batches, shared=shared: search_task(batches, shared), schema))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap", (-F.col("passage_start")).alias("before"))).alias("best")
     grouped = reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id").agg(best)

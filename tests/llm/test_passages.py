@@ -79,6 +79,16 @@ def test_repeated_and_templated_items_are_found(spark):
         assert found >= {(1, i) for i in held} and not any(doc == 2 for doc, _ in found)
 
 
+def test_a_long_item_leaves_the_verdict_on_short_ones(spark):
+    question = "which river runs through the old town and under the stone bridge"
+    words, filler = question.split(), prose(6000, 900).split()
+    scattered = " ".join(" ".join([*filler[60 * i : 60 * i + 60], *words[i : i + 2]]) for i in range(len(words) - 1)) + " danube"
+    docs = [(1, scattered), (2, f"{prose(6001, 300)} {question}? The answer is: Danube. {prose(6002, 300)}"), (3, f"{prose(6003, 70)} {prose(7000, 1000)} {prose(6004, 700)}")]
+    short, long = [(1, f"{question}?\nDanube"), *((i, prose(i, 30)) for i in range(10, 30))], [(2, prose(7000, 1000))]
+    assert found_items(spark, docs, short) == {(2, 1)}
+    assert found_items(spark, docs, short + long) == {(2, 1), (3, 2)}
+
+
 def test_question_and_answer():
     assert decontaminate.question_and_answer("What is it?\nA cat.") == ("What is it?", "A cat.")
     assert decontaminate.question_and_answer("One. Two three. Four") == ("One. Two three.", "Four")
