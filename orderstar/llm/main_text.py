@@ -6,7 +6,8 @@ that links hold. The element whose children have the greatest sum of densities
 holds the article. The lowest density on the path from the body to it is the
 threshold: what lies beside that path counts as article text too if it is dense
 enough. Elements that name themselves navigation, adverts, comments and so on
-are left out beforehand.
+are left out beforehand, unless they are wrappers around the article, such as
+``content has-sidebar`` or a form around the whole page.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that hold no article text.
 DROPPED = RAW | frozenset(
-    "head nav header footer aside form button select option datalist dialog menu noscript template object svg math canvas audio video map".split()
+    "head nav header footer aside button select option datalist dialog menu noscript template object svg math canvas audio video map".split()
 )
 #: Elements that stand inside a line of text; all others begin a block.
 INLINE = frozenset(
@@ -40,6 +41,8 @@ BOILERPLATE = frozenset(
     notification pagination popup promo promoted recommended related replies respond search share sharing sidebar
     signup skip social sponsor sponsored subscribe toolbar widget complementary contentinfo alert alertdialog""".split()
 )
+#: An element so marked is kept if it has so many times the unlinked text that stands outside all marked ones.
+MOST_TEXT = 4
 #: Elements that such words never remove.
 ALWAYS_KEPT = frozenset(("html", "body", "main", "article"))
 #: What each start tag closes if it is still open, and the elements that stop the search.
@@ -56,31 +59,32 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "dropped", "marked", "chars", "link_chars", "tags", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, marked: bool = False):
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
         self.children: list[Node | str] = []  #: elements, and texts between them
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density = 1, 0.0
 
 
-def is_boilerplate(tag: str, attributes: str) -> bool:
-    """Whether an element's own tag, class, id, role or style says that it is no article text."""
+def is_boilerplate(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element's tag or style says that it holds no article text, and whether its class, id or role marks it so."""
     if tag in DROPPED:
-        return True
-    if not attributes or tag in ALWAYS_KEPT:
-        return False
+        return True, False
+    marked = tag == "form"
+    if not attributes:
+        return False, marked
     for m in NAMED.finditer(attributes):
         name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return tag not in ALWAYS_KEPT, marked
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
-                return True
+                return tag not in ALWAYS_KEPT, marked
         elif any(part.lower() in BOILERPLATE for part in NAME_PARTS.findall(value)):
-            return True
-    return False
+            marked = True
+    return False, marked
 
 
 def parse(page: str) -> Node:
@@ -115,13 +119,56 @@ def parse(page: str) -> Node:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
             at = close.end() if close else end
             continue
-        new = Node(tag, node, node.dropped or is_boilerplate(tag, m[3]))
+        new = Node(tag, node, *is_boilerplate(tag, m[3]))
         node.children.append(new)
         if tag not in VOID:
             node = new
     return root
 
 
+def drop_marked(root: Node) -> None:
+    """Drop the marked elements, except those around the page's article.
+
+    Text belongs to the innermost marked element around it. Elements around a main
+    element stay. If no article element stands outside the marked ones, those around
+    the longest stay if they have more text than is outside. And so do those around
+    most of the text.
+    """
+    text, marked, mains, articles = {root: 0}, [], [], []
+    waiting: list[tuple[Node, Node, bool]] = [(root, root, False)]
+    while waiting:
+        node, owner, linked = waiting.pop()
+        if node.marked and node.tag not in ALWAYS_KEPT:
+            owner = node
+            marked.append(node)
+            text[node] = 0
+        elif node.tag == "main":
+            mains.append(owner)
+        elif node.tag == "article" and not node.marked:
+            articles.append(owner)
+        linked = linked or node.tag == "a"
+        for child in node.children:
+            if not isinstance(child, str):
+                if not child.dropped:
+                    waiting.append((child, owner, linked))
+            elif not linked:
+                text[owner] += len("".join(child.split()))
+    if not marked:
+        return
+    kept = mains
+    if articles and root not in articles + mains and text[longest := max(articles, key=text.get)] > text[root]:
+        kept.append(longest)
+    if text[most := max(marked, key=text.get)] > MOST_TEXT * text[root]:
+        kept.append(most)
+    around = set()
+    for node in kept:
+        while node is not None and node not in around:
+            around.add(node)
+            node = node.parent
+    for node in marked:
+        node.dropped = node not in around
+
+
 def in_order(root: Node) -> list[Node]:
     """All elements that may hold article text, parents first."""
     found, waiting = [], [root]
@@ -183,6 +230,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
+    drop_marked(root)
     chosen = article(root)
     blocks: list[list[str]] = [[]]
     waiting: list[tuple[Node | str | None, bool]] = [(root, id(root) in chosen)]
