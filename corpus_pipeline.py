@@ -50,7 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents.
+
+    The result has each document once, in the order in which the mix first takes it.
+    Sources get their target shares only if readers take as many words from each
+    document as ``mix.taken`` says: if that is more than ``mix.size``, the document is
+    read once in full and then again for the rest; if it is less, it is cut there.
+    """
     docs, scratch = tables.read(spark, folder, "documents"), tables.Scratch(spark, "corpus_pipeline")
     for number, (_, stage) in enumerate(STAGES, 1):
         docs = scratch.save(stage(spark, docs, folder), f"stage{number}")
