@@ -132,7 +132,19 @@ def put_all_together(pieces: list[Encoded], encode: Callable[[str], Encoded]) ->
     return pieces[0]
 
 
-PIECE = "ids array<int>, start array<int>, end array<int>"
+#: A piece's tokens: ids, characters from the start of the token before, and length. Small numbers pack well.
+PIECE = "ids array<int>, step array<int>, length array<int>"
+
+
+def packed(pieces: list[Encoded]) -> pa.StructArray:
+    columns = [(e.ids, np.diff(e.start, prepend=0), e.end - e.start) for e in pieces]
+    return pa.StructArray.from_arrays([pa.array([c[i] for c in columns], pa.list_(pa.int32())) for i in range(3)], ["ids", "step", "length"])
+
+
+def unpacked(piece: pa.StructScalar) -> Encoded:
+    ids, step, length = (piece[c].values.to_numpy() for c in ("ids", "step", "length"))
+    start = np.cumsum(step, dtype=np.int32)
+    return Encoded(piece["text"].as_py(), ids, start, start + length)
 
 
 def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
@@ -152,17 +164,12 @@ def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_
 
     @F.arrow_udf(PIECE)
     def encode_pieces(texts: pa.Array) -> pa.Array:
-        found = [encode_piece(t, definition) for t in texts.to_pylist()]
-        columns = [pa.array([getattr(e, c) for e in found], pa.list_(pa.int32())) for c in ("ids", "start", "end")]
-        return pa.StructArray.from_arrays(columns, ["ids", "start", "end"])
+        return packed([encode_piece(t, definition) for t in texts.to_pylist()])
 
     @F.arrow_udf("array<int>")
     def join_pieces(texts: pa.Array) -> pa.Array:
-        out = []
-        for row in texts:
-            pieces = [Encoded(p["text"].as_py(), *(p[c].values.to_numpy() for c in ("ids", "start", "end"))) for p in row.values]
-            out.append(put_all_together(pieces, lambda t: encode_piece(t, definition)).ids)
-        return pa.array(out, pa.list_(pa.int32()))
+        whole = [put_all_together([unpacked(p) for p in row.values], lambda t: encode_piece(t, definition)) for row in texts]
+        return pa.array([e.ids for e in whole], pa.list_(pa.int32()))
 
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
     ids, key = tables.free_name(docs, "ids"), tables.free_name(docs, "text_key")
