@@ -3,10 +3,9 @@
 Words are found through an index of grams of variable length. A gram grows by a
 character for as long as its beginning is frequent among the words, so lists of
 words that share one stay short. Every position of a word starts a gram that depends
-on its own characters alone. One edit therefore changes only grams that span it, and
-near words must have all but so many grams in common. Each word is looked up by just
-enough of its rarest grams to make a match certain; the lists found are merged,
-pairs with too few common grams fall out, and the rest is verified.
+on its own characters alone, so one edit affects only the grams that span it. A word
+is looked up by the two rarest of its grams that no edit can affect both: every near
+word stands in the list of one of them. The lists are merged and verified.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ FORM_RATIO = 10
 #: Characters of the shortest and longest grams.
 SHORTEST, LONGEST = 3, 7
 #: Words from which on a gram is frequent, and most frequent grams that are kept. Neither changes the result.
-FREQUENT, MAX_FREQUENT = 100, 100_000
-#: Words that share a gram from which on they are compared by their one-character deletions instead.
-LONG_LIST = 1_000
+FREQUENT, MAX_FREQUENT = 50, 200_000
+#: Words that share a gram from which on no word is looked up by it.
+LONG_LIST = 300
 #: Fills the grams at a word's end.
 END = "\0"
 
@@ -59,7 +58,8 @@ def frequent_grams(words: DataFrame, frequent: int = FREQUENT, most: int = MAX_F
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter(w[p : p + n] for w in batch["word"].to_pylist() for n in range(SHORTEST, LONGEST + 1) for p in range(len(w) - n + 1))
+            padded = [(w + END * LONGEST, len(w)) for w in batch["word"].to_pylist()]
+            found = Counter(w[p : p + n] for w, size in padded for n in range(SHORTEST, LONGEST + 1) for p in range(size))
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["gram", "n"])
 
     counted = words.select("word").mapInArrow(count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -77,44 +77,31 @@ def variable_grams(word: str, frequent: dict[str, int]) -> list[str]:
     return out
 
 
-def most_affected(grams: list[str]) -> int:
-    """The greatest number of the grams, one for each position, that a single edit can change."""
-    span = [0] * (len(grams) + LONGEST)
-    for p, gram in enumerate(grams):
-        span[p] += 1
-        span[p + len(gram)] -= 1
-    covered = most = 0
-    for change in span:
-        covered += change
-        most = max(most, covered)
-    return most
+def looked_up(grams: list[str], frequent: dict[str, int]) -> tuple[int, ...]:
+    """Places of the two rarest grams without a character in common: no edit affects both.
+    Empty if the word has no such two."""
+    costs = [(frequent.get(g, 0), -len(g), p) for p, g in enumerate(grams)]
+    pairs = ((a[:2], b[:2], a[2], b[2]) for a in costs for b in costs[a[2] + len(grams[a[2]]) :])
+    best = min(pairs, key=lambda pair: (pair[0][0] + pair[1][0], pair), default=None)
+    return best[2:] if best else ()
 
 
 def gram_index(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
-    """(word, grams, shared, gram): each word once for each gram that it is looked up by.
-
-    ``grams`` are all its grams, numbered where they repeat, and ``shared`` how many of
-    them any word one edit away has too. So two such words have one in common among
-    the rarest ``len(grams) - shared + 1`` of each.
-    """
+    """(word, gram, place, sought) for each gram of each word; ``sought`` marks those that the
+    word is looked up by, and is null for all grams of a word that has not enough."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for word in batch["word"].to_pylist():
-                grams, seen = variable_grams(word, frequent), Counter()
-                affected = most_affected(grams)
-                named = []
-                for g in grams:
-                    seen[g] += 1
-                    named.append((frequent.get(g, 0), g + END + str(seen[g])))
-                names = [g for _, g in named]
-                rows += [(word, names, len(names) - affected, g) for _, g in sorted(named)[: affected + 1]]
+                grams = variable_grams(word, frequent)
+                sought = looked_up(grams, frequent)
+                rows += [(word, g, p, p in sought if sought else None) for p, g in enumerate(grams)]
             columns = list(zip(*rows, strict=True)) or [[]] * 4
-            types = (pa.string(), pa.list_(pa.string()), pa.int32(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["word", "grams", "shared", "gram"])
+            types = (pa.string(), pa.string(), pa.int32(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["word", "gram", "place", "sought"])
 
-    return words.select("word").mapInArrow(index, "word string, grams array<string>, shared int, gram string")
+    return words.select("word").mapInArrow(index, "word string, gram string, place int, sought boolean")
 
 
 def deletions(word: Column) -> Column:
@@ -127,27 +114,28 @@ def deletions(word: Column) -> Column:
 def near_words(words: DataFrame, scratch: tables.Scratch, long_list: int = LONG_LIST, frequent: int = FREQUENT) -> DataFrame:
     """(word, near): both directions of every two words that one insertion, deletion or replacement turns into each other.
 
-    Words that share a gram with very many others, or may share none with a near word,
-    are matched by their deletions.
-    Two words one edit apart have one in common, and only so many words as there are
-    letters and places share it, so no list grows with the vocabulary.
+    A word whose lists are very long, or that has no two grams to be looked up by, is
+    found by the near words that have. Only two words of this kind could miss each
+    other, so they are matched by their deletions: words one edit apart have one in
+    common, and only so many words as there are letters and places share it.
     """
     index = scratch.save(gram_index(words, frequent_grams(words, frequent)), "grams")
-    long_lists = index.groupBy("gram").count().where(F.col("count") > long_list).select("gram")
-    short = index.join(long_lists, "gram", "left_anti")
-    a = short.select("gram", F.col("word").alias("a"), F.col("grams").alias("a_grams"), F.col("shared").alias("a_shared"))
-    b = short.select("gram", F.col("word").alias("b"), F.col("grams").alias("b_grams"), F.col("shared").alias("b_shared"))
-    enough = F.size(F.array_intersect("a_grams", "b_grams")) >= F.greatest("a_shared", "b_shared")
-    similar = a.join(b, "gram").where((F.col("a") < F.col("b")) & (F.abs(F.length("a") - F.length("b")) <= 1)).where(enough)
-
-    unsure = index.where("shared <= 0").select("word")  # an edit may change all of their grams
-    crowded = index.join(long_lists, "gram", "left_semi").select("word").unionAll(unsure).distinct()
+    lists = index.groupBy("gram").agg(F.count("*").alias("words"), F.bool_or("sought").alias("sought"))
+    long_lists = lists.where((F.col("words") > long_list) & F.col("sought")).select("gram")
+    crowded = index.where("sought").join(long_lists, "gram", "left_semi").select("word")
+    crowded = scratch.save(crowded.unionAll(index.where("sought is null").select("word")).distinct(), "crowded")
+
+    seekers = index.where("sought").join(crowded, "word", "left_anti").select("gram", "word", F.col("place").alias("at"))
+    listed = index.select("gram", F.col("word").alias("near"), "place")
+    shifted = (F.abs(F.col("at") - F.col("place")) <= 1) & (F.abs(F.length("word") - F.length("near")) <= 1)
+    similar = seekers.join(listed, "gram").where(shifted & (F.col("word") != F.col("near")))
+
     cut = crowded.select("word", F.explode(deletions(F.col("word"))).alias("cut"))
-    crossed = cut.withColumnRenamed("word", "a").join(cut.withColumnRenamed("word", "b"), "cut").where("a < b")
+    crossed = cut.join(cut.withColumnRenamed("word", "near"), "cut").where("word < near")
 
-    pairs = similar.select("a", "b").unionAll(crossed.select("a", "b")).where(F.levenshtein("a", "b", 1) == 1).distinct()
-    pairs = scratch.save(pairs, "pairs")
-    return pairs.select(F.col("a").alias("word"), F.col("b").alias("near")).unionAll(pairs.select("b", "a"))
+    pairs = similar.select("word", "near").unionAll(crossed.select("word", "near")).where(F.levenshtein("word", "near", 1) == 1)
+    pairs = scratch.save(pairs.select(F.least("word", "near").alias("word"), F.greatest("word", "near").alias("near")).distinct(), "pairs")
+    return pairs.unionAll(pairs.select("near", "word"))
 
 
 def last_forms(forms: DataFrame, scratch: tables.Scratch) -> DataFrame:

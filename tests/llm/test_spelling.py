@@ -57,14 +57,18 @@ def test_variants_match_comparing_all_pairs(spark, alphabet, length, long_list,
     assert len(got) == len(set(got)) and set(map(tuple, got)) == plain_variants(texts)
 
 
-def test_near_words_share_as_many_grams_as_promised():
-    pick, frequent = random.Random(4), {"abc": 9, "bca": 9, "abca": 9, "aaa": 9, "aaaa": 9, "aaaaa": 9}
+def test_near_words_stand_in_a_list_that_is_looked_up():
+    pick, frequent = random.Random(4), {"abc": 9, "bca": 9, "abca": 9, "aaa": 9, "aaaa": 9, "aaaaa": 9, "a\0\0": 7}
+    found = 0
     for _ in range(5000):
         word = "".join(pick.choice("abc") for _ in range(pick.randint(3, 12)))
         at = pick.randrange(len(word) + 1)
         other = word[:at] + pick.choice(["", "a", "b"]) + word[at + pick.randint(0, 1) :]
         a, b = (spelling.variable_grams(w, frequent) for w in (word, other))
-        assert (Counter(a) & Counter(b)).total() >= len(a) - spelling.most_affected(a)
+        sought = spelling.looked_up(a, frequent)
+        assert not sought or any(a[p] in b[max(p - 1, 0) : p + 2] for p in sought)
+        found += bool(sought)
+    assert found > 4000
 
 
 def test_odd_rows_and_empty_tables(spark):
