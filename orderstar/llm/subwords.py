@@ -32,13 +32,15 @@ PIECE_CHARS, WINDOW_CHARS = 16_384, 64
 #: Characters before the end of a piece whose tokens may depend on what follows: the longest
 #: added token or contraction that could begin there.
 LOOK_AHEAD = 16
+#: Bytes of text and tokens sent to or from a Python task at once, about.
+BATCH_BYTES = 4_000_000
 #: A word with the white space before it. Tokenizers drop white space or split in front of it.
 STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: Stretches whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Stretches whose ids a worker remembers, and those that it encodes in one call.
+REMEMBERED, ENCODED_AT_ONCE = 200_000, 10_000
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> tuple[Tokenizer, dict[str, list[int]]]:
     """The tokenizer, and the stretches that this worker has encoded with it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
@@ -55,7 +57,9 @@ def encode_texts(texts: list[str], definition: str) -> list[np.ndarray]:
     if len(known) > REMEMBERED:
         known.clear()
     new = list(set(chain.from_iterable(stretches)).difference(known))
-    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+    for i in range(0, len(new), ENCODED_AT_ONCE):
+        part = new[i : i + ENCODED_AT_ONCE]
+        known.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
     return [np.fromiter(chain.from_iterable(map(known.__getitem__, s)), np.int32) for s in stretches]
 
 
@@ -171,6 +175,7 @@ def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_
         whole = [put_all_together([unpacked(p) for p in row.values], lambda t: encode_piece(t, definition)) for row in texts]
         return pa.array([e.ids for e in whole], pa.list_(pa.int32()))
 
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
     ids, key = tables.free_name(docs, "ids"), tables.free_name(docs, "text_key")
     short = docs.where(~is_long).withColumn(ids, encode("text"))
