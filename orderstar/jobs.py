@@ -34,7 +34,9 @@ from orderstar.operators.metrics import (
     restaurant_daily_sales as _restaurant_daily_sales,
     restaurant_rating_history as _restaurant_rating_history,
 )
+from orderstar.plans.fact_months import MONTHLY_FACTS, load_fact_months
 from orderstar.plans.load import load_documents
+from orderstar.plans.parts import PartStore
 from orderstar.plans.resync import resync_and_load as _resync_and_load
 from orderstar.plans.store import TableStore
 from orderstar.plans.sync import incremental_sync as _incremental_sync
@@ -443,6 +445,17 @@ def refresh_order_facts(spark: SparkSession, folder: str, rules: Rules = DEFAULT
     return fact_changes(store.read("fact_orders", 1), store.read("fact_orders", 2))
 
 
+def refresh_fact_months(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Build monthly facts from what landed before ``rules.cut``, then fold in the rest.
+    Returns the second load's row counts: a row for each table and month it rewrote."""
+    docs, landed = Landed(spark, folder).table("order_docs"), F.col("fetched_at")
+    store = PartStore(spark, run_folder(spark, "refresh_fact_months"))
+    for version, batch in enumerate((docs.where(landed < ts(rules.cut)), docs.where(landed >= ts(rules.cut))), 1):
+        load_fact_months(store, batch, version, rules)
+    log = store.load_log().where((F.col("version") == 2) & F.col("table_name").isin(*MONTHLY_FACTS))
+    return log.select("table_name", F.col("part").cast("int").alias("year_month"), "rows_before", "added", "changed", "removed", "rows_after")
+
+
 def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load as a stream over order_docs until caught up; returns the
     checkpoints it published."""

@@ -34,9 +34,11 @@ def customer_daily(orders: DataFrame) -> DataFrame:
     )
 
 
-def earlier_orders(orders: DataFrame) -> DataFrame:
+def earlier_orders(orders: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Per order: count, spend, first and latest time of the same customer's orders
-    created strictly earlier (equal timestamps do not see each other)."""
+    created strictly earlier (equal timestamps do not see each other). ``opening`` holds
+    these totals (customer_id, h_count, h_spend, h_first, h_last) for orders that are
+    older than all in ``orders``, so that the customer's history need not be there."""
     base = orders.select(
         "id", "customer_id", "creation_date", "total",
         F.date_trunc("hour", "creation_date").alias("bucket"),
@@ -47,6 +49,8 @@ def earlier_orders(orders: DataFrame) -> DataFrame:
         F.min("creation_date").alias("h_first"),
         F.max("creation_date").alias("h_last"),
     )
+    if opening is not None:
+        hourly = hourly.unionByName(opening.withColumn("bucket", F.timestamp_seconds(F.lit(-(2**40)))))
     before = Window.partitionBy("customer_id").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -79,13 +83,13 @@ def earlier_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_customer_metrics(orders: DataFrame) -> DataFrame:
+def fact_customer_metrics(orders: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """One row per order: same-day totals and running metrics over the
-    customer's complete history."""
+    customer's complete history, which may begin with the totals in ``opening``."""
     keys = orders.select(
         "id", "customer_id", "restaurant_id", F.to_date("creation_date").alias("day")
     )
-    running = earlier_orders(orders)
+    running = earlier_orders(orders, opening)
     count = (F.col("earlier_count") + 1).cast("int")
     spend = (F.col("total") + F.col("earlier_spend")).cast(MONEY)
     since = F.when(F.col("earlier_count") > 0,
@@ -214,14 +218,15 @@ def payment_mix(orders: DataFrame, payments: DataFrame, rules: Rules = DEFAULT_R
     )
 
 
-def ratings_to_date(orders: DataFrame) -> DataFrame:
+def ratings_to_date(orders: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Per (restaurant_id, day) with orders: count (reviews_to_date) and sum
     (rating_sum) of the ratings of the restaurant's orders created at or before that
     day's 00:00:00; the sum is null if there are none.
 
     Each rating is bucketed to the first midnight at or after it; a running sum
     over the restaurant's daily rows then gives the cut-off totals. The window
-    reads one row per restaurant-day, never per order."""
+    reads one row per restaurant-day, never per order. ``opening`` holds the count c and
+    sum r of ratings (restaurant_id, c, r) from days before all in ``orders``."""
     ts = F.col("creation_date")
     day = F.to_date(ts)
     bucket = F.when(ts == F.date_trunc("day", ts), day).otherwise(F.date_add(day, 1))
@@ -231,6 +236,9 @@ def ratings_to_date(orders: DataFrame) -> DataFrame:
     )
     days = orders.select("restaurant_id", day.alias("day"), F.lit(None).cast("bigint").alias("r"),
                          F.lit(0).alias("c"), F.lit(True).alias("has_order"))
+    if opening is not None:
+        earlier = opening.select("restaurant_id", F.date_from_unix_date(F.lit(-(2**20))).alias("day"), "r", "c", F.lit(False).alias("has_order"))
+        rated = rated.unionByName(earlier)
     daily = rated.unionByName(days).groupBy("restaurant_id", "day").agg(
         F.sum("r").alias("r"), F.sum("c").alias("c"), F.max("has_order").alias("has_order")
     )
@@ -249,9 +257,9 @@ def mean_to_date() -> Column:
     return F.when(F.col("reviews_to_date") > 0, F.col("rating_sum") / F.col("reviews_to_date")).otherwise(F.lit(0.0))
 
 
-def cumulative_rating(orders: DataFrame) -> DataFrame:
+def cumulative_rating(orders: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Per (restaurant_id, day) with orders: the mean of its ratings to date."""
-    return ratings_to_date(orders).select("restaurant_id", "day", mean_to_date().alias("cumulative_avg_rating"))
+    return ratings_to_date(orders, opening).select("restaurant_id", "day", mean_to_date().alias("cumulative_avg_rating"))
 
 
 def restaurant_rating_history(orders: DataFrame) -> DataFrame:
@@ -264,12 +272,13 @@ def restaurant_rating_history(orders: DataFrame) -> DataFrame:
 
 
 def fact_restaurant_metrics(
-    orders: DataFrame, payments: DataFrame, rules: Rules = DEFAULT_RULES
+    orders: DataFrame, payments: DataFrame, rules: Rules = DEFAULT_RULES, opening: DataFrame | None = None
 ) -> DataFrame:
-    """Daily restaurant metrics, one row per (restaurant, UTC day) with orders."""
+    """Daily restaurant metrics, one row per (restaurant, UTC day) with orders.
+    ``opening`` stands for the ratings of earlier days, as in ratings_to_date."""
     sales = restaurant_day_sales(orders, rules)
     mix = payment_mix(orders, payments, rules)
-    cum = cumulative_rating(orders)
+    cum = cumulative_rating(orders, opening)
     j = sales.join(mix, ["restaurant_id", "day"], "left").join(cum, ["restaurant_id", "day"], "left")
 
     def i(c):

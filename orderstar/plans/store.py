@@ -63,7 +63,9 @@ class TableStore:
         """Write the tables of one version, then publish it."""
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self._path(name, version))
-        marker = self.spark.createDataFrame(
-            [(version, sorted(tables))], "version bigint, tables array<string>"
-        )
+        self.write_marker(version, sorted(tables))
+
+    def write_marker(self, version: int, tables: list[str]) -> None:
+        """Publish a version: the last step of a load."""
+        marker = self.spark.createDataFrame([(version, tables)], "version bigint, tables array<string>")
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
