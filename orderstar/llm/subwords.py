@@ -136,19 +136,28 @@ def put_all_together(pieces: list[Encoded], encode: Callable[[str], Encoded]) ->
     return pieces[0]
 
 
-#: A piece's tokens: ids, characters from the start of the token before, and length. Small numbers pack well.
-PIECE = "ids array<int>, step array<int>, length array<int>"
+#: Tokens at each end of a piece that travel with their characters. Where a window needs more, it grows to the whole text.
+EDGE_TOKENS = 256
+PIECE = "ids array<int>, start array<int>, end array<int>"
+
+
+def at_edges(n_tokens: int) -> np.ndarray:
+    place = np.arange(n_tokens)
+    return (place < EDGE_TOKENS) | (place >= n_tokens - EDGE_TOKENS)
 
 
 def packed(pieces: list[Encoded]) -> pa.StructArray:
-    columns = [(e.ids, np.diff(e.start, prepend=0), e.end - e.start) for e in pieces]
-    return pa.StructArray.from_arrays([pa.array([c[i] for c in columns], pa.list_(pa.int32())) for i in range(3)], ["ids", "step", "length"])
+    columns = [(e.ids, e.start[edge], e.end[edge]) for e in pieces for edge in [at_edges(len(e.ids))]]
+    return pa.StructArray.from_arrays([pa.array([c[i] for c in columns], pa.list_(pa.int32())) for i in range(3)], ["ids", "start", "end"])
 
 
 def unpacked(piece: pa.StructScalar) -> Encoded:
-    ids, step, length = (piece[c].values.to_numpy() for c in ("ids", "step", "length"))
-    start = np.cumsum(step, dtype=np.int32)
-    return Encoded(piece["text"].as_py(), ids, start, start + length)
+    """The piece, with characters that match no other token's where they did not travel."""
+    ids, known_start, known_end = (piece[c].values.to_numpy() for c in ("ids", "start", "end"))
+    edge = at_edges(len(ids))
+    start, end = np.full(len(ids), known_start[EDGE_TOKENS - 1] if not edge.all() else 0, np.int32), np.full(len(ids), -1, np.int32)
+    start[edge], end[edge] = known_start, known_end
+    return Encoded(piece["text"].as_py(), ids, start, end)
 
 
 def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS) -> DataFrame:

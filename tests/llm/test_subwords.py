@@ -4,6 +4,7 @@ import os
 import random
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from made_up import SCHEMA, odd_documents, prose
 from pyspark.sql import functions as F
@@ -36,6 +37,16 @@ def test_halves_put_together_equal_the_whole(definition):
         assert subwords.encode_texts([text], definition)[0].tolist() == want.ids.tolist()
 
 
+def test_pieces_that_travel_without_their_middle(definition, monkeypatch):
+    monkeypatch.setattr(subwords, "EDGE_TOKENS", 20)
+    pick, encode = random.Random(8), partial(subwords.encode_piece, definition=definition)
+    for text in [*("".join(random_text(pick) for _ in range(8)) for _ in range(300)), "a" * 5000]:
+        cut = subwords.cut_in_halves(text, len(text) // 3)
+        sent = [{"text": pa.scalar(t), **dict(zip(("ids", "start", "end"), subwords.packed([encode(t)]).flatten(), strict=True))} for t in cut]
+        pieces = [subwords.unpacked({k: v if k == "text" else v[0] for k, v in p.items()}) for p in sent]
+        assert subwords.put_all_together(pieces, encode).ids.tolist() == encode(text).ids.tolist()
+
+
 def test_documents_of_every_length(spark, definition):
     pick = random.Random(7)
     texts = [random_text(pick) for _ in range(50)] + [prose(1, 9000), "ab" * 30_000, "x" * 5000 + "́" * 3000, None, "", " \n"]
