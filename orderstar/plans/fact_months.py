@@ -10,6 +10,7 @@ neither written nor, where parts allow it, read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,23 +53,36 @@ def load_fact_months(store: PartStore, docs: DataFrame, version: int, rules: Rul
     was, now = (split_pair(changes.where(f"{side} is not null").select("id", f"{side}.row.latest", f"{side}.row.first")) for side in ("before", "after"))
     latest, first = split_pair(store.read_parts("order_versions").select("id", "latest", "first"))
 
-    store.merge("fact_orders", version, store.rows_of("fact_orders", changes.select(F.col("id").alias("order_id"))), fact_orders(now[1], rules), ["order_id"], fact_month)
-
     ids = lambda versions: payment_elements(versions[0]).unionByName(payment_elements(versions[1])).select("id")
     paid = store.save("_changes/payment_ids", version, ids(was).unionByName(ids(now)).where("id is not null").distinct())
-    named = paid.select(F.col("id").alias("payment_id"))
-    store.merge("fact_payments", version, store.rows_of("fact_payments", named), fact_payments(first).join(named, "payment_id", "left_semi"), ["payment_id"], fact_month)
-    payments = store.merge("payments", version, store.rows_of("payments", paid), payments_table(latest).join(paid, "id", "left_semi"), ["id"], F.floor(F.col("id") / PAYMENTS_PER_PART))
-
-    # Orders whose metrics change: those of the batch, and those that a changed payment names.
     moved = orders_table(was[0], rules).unionByName(orders_table(now[0], rules))
     moved = moved.select("customer_id", "restaurant_id", month_of(F.col("creation_date")).alias("month"))
     orders = lambda since=None: orders_table(store.read_parts("order_versions", since=since).select("id", "latest.*"), rules)
-    named_orders = payments.select(F.explode(F.array("before.row.order_id", "after.row.order_id")).alias("id")).where("id is not null").distinct()
-    repaid = orders().select("id", "restaurant_id", month_of(F.col("creation_date")).alias("month")).join(named_orders, "id", "left_semi")
 
-    refresh_running(store, version, "customer", moved, orders, fact_month)
-    refresh_running(store, version, "restaurant", moved.select("restaurant_id", "month").unionByName(repaid.select("restaurant_id", "month")), orders, fact_month, rules)
+    def refresh_orders() -> None:
+        keys = changes.select(F.col("id").alias("order_id"))
+        store.merge("fact_orders", version, store.rows_of("fact_orders", keys), fact_orders(now[1], rules), ["order_id"], fact_month)
+
+    def refresh_payments() -> None:
+        keys = paid.select(F.col("id").alias("payment_id"))
+        fresh = fact_payments(first).join(keys, "payment_id", "left_semi")
+        store.merge("fact_payments", version, store.rows_of("fact_payments", keys), fresh, ["payment_id"], fact_month)
+
+    def refresh_customers() -> None:
+        refresh_running(store, version, "customer", moved, orders, fact_month)
+
+    def refresh_restaurants() -> None:
+        fresh = payments_table(latest).join(paid, "id", "left_semi")
+        payments = store.merge("payments", version, store.rows_of("payments", paid), fresh, ["id"], F.floor(F.col("id") / PAYMENTS_PER_PART))
+        # A restaurant's metrics also change with orders that a changed payment names.
+        named = payments.select(F.explode(F.array("before.row.order_id", "after.row.order_id")).alias("id")).where("id is not null").distinct()
+        repaid = orders().select("id", "restaurant_id", month_of(F.col("creation_date")).alias("month")).join(named, "id", "left_semi")
+        changed = moved.select("restaurant_id", "month").unionByName(repaid.select("restaurant_id", "month"))
+        refresh_running(store, version, "restaurant", changed, orders, fact_month, rules)
+
+    with ThreadPoolExecutor() as pool:  # the four do not depend on each other
+        for task in [pool.submit(f) for f in (refresh_restaurants, refresh_customers, refresh_payments, refresh_orders)]:
+            task.result()
     store.publish(version)
     return True
 

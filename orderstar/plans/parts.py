@@ -26,6 +26,7 @@ class PartStore(TableStore):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._unpublished: list[Row] = []
+        self._published_log: list[Row] | None = None  # read once, until this store publishes
 
     def load_log(self) -> DataFrame:
         """Per published load, table and part written: rows before, added, changed, removed and after."""
@@ -38,8 +39,9 @@ class PartStore(TableStore):
 
     def parts(self, name: str) -> dict[int, Row]:
         """The newest log row of each part of a table, this load's own included."""
-        written = self.load_log().where(F.col("table_name") == name).orderBy("version").collect()  # a row for each part and load
-        return {r.part: r for r in [*written, *(r for r in self._unpublished if r.table_name == name)]}
+        if self._published_log is None:  # a row for each part and load
+            self._published_log = sorted(self.load_log().collect(), key=lambda r: r.version)
+        return {r.part: r for r in [*self._published_log, *self._unpublished] if r.table_name == name}
 
     def read_parts(self, name: str, only: Sequence[int] | None = None, since: int | None = None) -> DataFrame | None:
         """The table with a column ``part``, or those parts of it that are named or not before ``since``."""
@@ -109,4 +111,4 @@ class PartStore(TableStore):
         log = self.spark.createDataFrame([tuple(r) for r in self._unpublished], LOG)
         log.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_log/load={version}")
         self.write_marker(version, sorted({r.table_name for r in self._unpublished}))
-        self._unpublished = []
+        self._unpublished, self._published_log = [], None
