@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +54,8 @@ CLOSES = (
 )
 SCOPE = frozenset("html body article section main div table ul ol dl td th blockquote button figure aside nav header footer form".split())
 
-TAG = re.compile(r"<(?:!--(?:>|->|.*?(?:--!?>|\Z))|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z))", re.DOTALL)
+# As in browsers, a quote opens an attribute's value only straight after the equals sign.
+TAG = re.compile(r"<(?:!--(?:>|->|.*?(?:--!?>|\Z))|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+)(?:>|\Z))", re.DOTALL)
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/]|$)""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -90,6 +92,15 @@ def is_boilerplate(tag: str, attributes: str) -> tuple[bool, bool]:
 def parse(page: str) -> Node:
     """The page's elements, with unclosed and stray tags mended as browsers do in the common cases."""
     root = node = Node("html", None, False)
+    open_tags: Counter[str] = Counter()  # of the elements from node up; without one to close, no search climbs them
+
+    def back_to(ancestor: Node) -> Node:
+        left = node
+        while left is not ancestor:
+            open_tags[left.tag] -= 1
+            left = left.parent
+        return ancestor
+
     at, end = 0, len(page)
     while at < end:
         m = TAG.search(page, at)
@@ -103,18 +114,20 @@ def parse(page: str) -> Node:
         if not tag or tag == "html":
             continue
         if m[1]:
-            up = node
+            up = node if open_tags[tag] else None
             while up is not None and up.tag != tag:
                 up = None if up.tag in SCOPE and tag in INLINE | {"p"} else up.parent
             if up is not None and up.parent is not None:
-                node = up.parent
+                node = back_to(up.parent)
             continue
         if closes := CLOSES.get(tag):
-            up = node
-            while up.parent is not None and up.tag not in SCOPE - closes:
+            up = outside = node
+            to_close = sum(open_tags[t] for t in closes)
+            while to_close and up.parent is not None and up.tag not in SCOPE - closes:
                 if up.tag in closes:
-                    node = up.parent
+                    outside, to_close = up.parent, to_close - 1
                 up = up.parent
+            node = back_to(outside)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
             at = close.end() if close else end
@@ -123,6 +136,7 @@ def parse(page: str) -> Node:
         node.children.append(new)
         if tag not in VOID:
             node = new
+            open_tags[tag] += 1
     return root
 
 

@@ -22,6 +22,8 @@ from orderstar.llm import tables
 MAX_TRAINING_ROWS = 6000
 #: Bytes of each dictionary, and of the excerpt each labelled text gives to its training.
 DICTIONARY_BYTES, EXCERPT_BYTES = 112_640, 4000
+#: Pieces of a longer text that make up its excerpt, evenly spread from its start to its end.
+EXCERPT_PIECES = 4
 #: A text is kept from this score on.
 KEEP_FROM = 0.7
 LEVEL = 3
@@ -82,6 +84,14 @@ def dictionary(excerpts: list[bytes]) -> bytes:
         return b""
 
 
+def excerpt(text: Column) -> Column:
+    """A text of up to EXCERPT_BYTES characters, or as many from pieces spread over the whole of it."""
+    text, size = F.coalesce(text, F.lit("")), EXCERPT_BYTES // EXCERPT_PIECES
+    start = lambda i: F.floor((F.length(text) - size) * i / (EXCERPT_PIECES - 1)).cast("int") + 1
+    pieces = F.concat(*(F.substring(text, start(i), F.lit(size)) for i in range(EXCERPT_PIECES)))
+    return F.when(F.length(text) <= EXCERPT_BYTES, text).otherwise(pieces)
+
+
 def fit(sample: DataFrame) -> QualityModel:
     """Fit on (doc_id, text, label), a bounded sample; label 1 is good text.
 
@@ -89,8 +99,7 @@ def fit(sample: DataFrame) -> QualityModel:
     sizes of whole texts. With no labels, or labels of one class, every score is
     that class's share, smoothed.
     """
-    excerpt = F.substring(F.coalesce("text", F.lit("")), 1, EXCERPT_BYTES)
-    rows = sample.select("doc_id", "label", excerpt.alias("excerpt")).collect()
+    rows = sample.select("doc_id", "label", excerpt(F.col("text")).alias("excerpt")).collect()
     rows.sort(key=lambda r: (r.doc_id, r.label, r.excerpt))
     by_label = {y: [r.excerpt.encode()[:EXCERPT_BYTES] for r in rows if r.label == y] for y in (0, 1)}
     if not by_label[0] or not by_label[1]:

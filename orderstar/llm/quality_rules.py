@@ -8,6 +8,8 @@ such as encoded data. Short texts compress less, so their band lies higher.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -22,6 +24,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Bands of the compression ratio: raw bytes up to which each holds, least and greatest ratio.
 BANDS = ((500, 0.35, 1.00), (2_000, 0.30, 0.85), (10_000, 0.25, 0.75), (float("inf"), 0.15, 0.72))
+#: Bytes of a chunk. What is left over at a text's end belongs to its last chunk.
 CHUNK_BYTES = 4096
 #: Greatest share of a text's chunks that may lie outside their band.
 MAX_BAD_CHUNKS = 0.5
@@ -70,7 +73,8 @@ def measure(texts: pa.Array) -> pa.Array:
             duplicates[i] = len(lines) - len(set(lines))
             if text:
                 ratio[i] = len(zstd.compress(text)) / len(text)
-                chunks = [text[k : k + CHUNK_BYTES] for k in range(0, len(text), CHUNK_BYTES)]
+                bounds = [*range(0, max(len(text) - CHUNK_BYTES, 0) + 1, CHUNK_BYTES), len(text)]
+                chunks = [text[a:b] for a, b in pairwise(bounds)]
                 sizes = np.array([len(c) for c in chunks])
                 packed = np.array([len(zstd.compress(c)) for c in chunks]) if len(chunks) > 1 else sizes * ratio[i]
                 bad_chunks[i] = outside_band(sizes, packed / sizes).mean()

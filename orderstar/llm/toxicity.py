@@ -72,13 +72,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def choose_terms(row: np.ndarray, terms: np.ndarray, y: np.ndarray) -> np.ndarray:
+def choose_terms(row: np.ndarray, terms: np.ndarray, y: np.ndarray, max_terms: int = MAX_TERMS) -> np.ndarray:
     """The terms whose share of toxic rows departs most from the overall share."""
     distinct, index = np.unique(terms, return_inverse=True)
     n, toxic = np.bincount(index), np.bincount(index, y[row])
     share = y.mean()
     z = np.abs(toxic - n * share) / np.sqrt(n * share * (1 - share) + 1)
-    best = np.lexsort((distinct, -z))[:MAX_TERMS]
+    best = np.lexsort((distinct, -z))[:max_terms]
     return np.sort(distinct[best[(n[best] >= 3) & (z[best] > 3)]])
 
 
@@ -103,9 +103,10 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.03, ri
     return float(parts[0][0]), parts[1].astype(float), parts[2].astype(float)
 
 
-def fit(sample: DataFrame) -> ToxicityModel:
+def fit(sample: DataFrame, max_terms: int = MAX_TERMS) -> ToxicityModel:
     """Fit on (doc_id, text, label), a bounded sample; label 1 is toxic.
 
+    The model weighs up to max_terms terms, those that tell the labels apart best.
     Tasks hash the texts; only term numbers reach the driver. With no labels, or
     labels of one class, every score is that class's share, smoothed.
     """
@@ -127,7 +128,7 @@ def fit(sample: DataFrame) -> ToxicityModel:
     lists = found["terms"].combine_chunks()
     row = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy())
     terms = lists.flatten().to_numpy().astype(np.int64)
-    chosen = choose_terms(row, terms, y)
+    chosen = choose_terms(row, terms, y, max_terms)
     hit = np.isin(terms, chosen)
     x = np.zeros((len(y), len(chosen)), dtype=np.float32)
     x[row[hit], np.searchsorted(chosen, terms[hit])] = 1
