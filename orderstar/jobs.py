@@ -25,7 +25,8 @@ from orderstar.operators.dimensions import (
 from orderstar.operators.documents import (
     first_versions, good_documents, latest_and_first, latest_versions, quarantine_documents as _quarantine,
 )
-from orderstar.operators.entities import ENTITY_TABLES, entity_tables
+from orderstar.operators.entities import ENTITY_TABLES, entity_tables, payment_elements
+from orderstar.operators.key_checks import judged_keys, key_check_report, keyed_rows, violating_rows
 from orderstar.operators.facts import fact_changes, fact_orders, fact_payments as _fact_payments
 from orderstar.operators.history import customer_history
 from orderstar.operators.metrics import (
@@ -127,6 +128,22 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.constraint_violations(entity_tables(Landed(spark, folder).latest))
 
 
+def key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Check not-null columns, unique keys and the loader's references. Writes every
+    violating row, and returns the rows checked and violations for each rule."""
+    d = Landed(spark, folder)
+    store = TableStore(spark, run_folder(spark, "key_checks"))
+    orders, payments = store.save("orders", 1, d.orders), store.save("payments", 1, payment_elements(d.latest))
+    keyed = keyed_rows({
+        "orders": orders, "payments": payments, "fact_customer_metrics": _fact_customer_metrics(orders),
+        "fact_restaurant_metrics": _fact_restaurant_metrics(orders, d.entity("payments")),
+        "processed_ledger": d.table("processed_ledger"), "resync_requests": d.table("resync_requests"),
+    })
+    judged = store.save("judged_keys", 1, judged_keys(keyed))
+    store.write(1, {"key_violations": violating_rows(keyed, judged)})
+    return key_check_report(judged)
+
+
 def in_weekly_window(spark: SparkSession, folder: str) -> DataFrame:
     return quality.landing_window(Landed(spark, folder).table("order_docs"))
 
