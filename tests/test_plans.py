@@ -10,7 +10,8 @@ from orderstar import jobs
 from tests.conftest import data_dir
 
 WRITING = {"load_order_entities", "build_warehouse", "incremental_sync", "stream_sync", "stream_quarantine",
-           "stream_restaurant_daily", "star_orphans", "resync_and_load", "refresh_order_facts"}
+           "stream_restaurant_daily", "star_orphans", "resync_and_load", "refresh_order_facts", "refresh_fact_months",
+           "key_checks"}
 READ_ONLY_JOBS = sorted(
     n for n in dir(jobs)
     if not n.startswith("_") and callable(getattr(jobs, n)) and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__
