@@ -16,6 +16,7 @@ discoveries among them (Benjamini-Hochberg).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -55,6 +56,10 @@ MAX_DEVIATION = 2.8
 FALSE_DISCOVERIES = 0.01
 
 MARK = "[SECRET]"
+#: Characters of the strips that a text is cut into while it is redacted.
+STRIP_CHARS = 256
+#: No text is as long as this.
+LAST_PLACE = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -67,25 +72,51 @@ KINDS = (Kind("assign", ASSIGNED), Kind("access", ACCESS_KEY), Kind("hex", HEX_N
 RANDOM = Kind("random", KEY_RUN)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once, however often use names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array's whole numbers (from 0), it and all before it combined: their sum, or the greatest.
+
+    Appending to an array copies it. So the array is cut into about as many blocks as
+    each has numbers, and no long array is ever appended to.
+    """
+    nothing = F.array().cast("array<int>")
+    last = lambda a: F.coalesce(F.try_element_at(a, F.lit(-1)), F.lit(0))
+    within = lambda a: F.aggregate(a, nothing, lambda done, x: F.array_append(done, combine(last(done), x)))
+
+    def in_blocks(a: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(a))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(a), width)
+        return F.transform(starts, lambda at: within(F.slice(a, at, width)))
+
+    def carried(blocks: Column) -> Column:
+        before = within(F.transform(blocks, last))
+        return bound(before, lambda ends: F.flatten(F.transform(blocks, lambda b, i: bound(F.coalesce(F.get(ends, i - 1), F.lit(0)), lambda e: F.transform(b, lambda x: combine(e, x))))))
+
+    return bound(numbers, lambda a: F.when(F.size(a) == 0, nothing).otherwise(bound(in_blocks(a), carried)))
+
+
+def add(a: Column, b: Column) -> Column:
+    return a + b
+
+
 def found_at(text: Column, pattern: str, number: int) -> Column:
     """Spans (start, kind, end) of a pattern's matches, in characters, and the matches.
 
     Spark gives the matches and the pieces between them; adding up their lengths
     gives the places.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.split(text, pattern, -1)
     nothing = F.array().cast("array<struct<start:int,kind:int,end:int,text:string>>")
-    state = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
 
-    def advance(s: Column, pair: Column) -> Column:
-        start = s["at"] + F.length(pair["piece"])
-        end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), pair["match"].alias("text"))
-        return F.struct(end.alias("at"), F.array_append(s["spans"], span).alias("spans"))
+    def placed(matches: Column) -> Column:
+        before = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        ends = running(F.zip_with(before, matches, lambda p, m: F.length(p) + F.length(m)), add)
+        return F.zip_with(matches, ends, lambda m, end: F.struct((end - F.length(m)).alias("start"), F.lit(number).alias("kind"), end.alias("end"), m.alias("text")))
 
-    pairs = F.zip_with(matches, F.slice(pieces, 1, F.size(matches)), lambda m, p: F.struct(m.alias("match"), p.alias("piece")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, state, advance, lambda s: s["spans"])).otherwise(nothing)
+    return F.when(text.rlike(pattern), bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(nothing)
 
 
 def long_enough(span: Column) -> Column:
@@ -153,9 +184,26 @@ def random_spans(spans: Column) -> Column:
     def discoveries(all_: Column) -> Column:
         ranked = F.transform(F.array_sort(F.transform(all_, lambda x: x["p"])), lambda p, i: F.struct(p.alias("p"), (i + 1).alias("rank")))
         limit = F.array_max(F.transform(F.filter(ranked, lambda r: r["p"] <= FALSE_DISCOVERIES * r["rank"] / F.size(all_)), lambda r: r["p"]))
-        return F.transform(F.filter(all_, lambda x: x["p"] <= limit), lambda x: x["span"])
+        return bound(limit, lambda most: F.transform(F.filter(all_, lambda x: x["p"] <= most), lambda x: x["span"]))
 
-    return F.flatten(F.transform(F.array(scored), discoveries))
+    return bound(scored, discoveries)
+
+
+def apart_from(known: Column, tested: Column) -> Column:
+    """The tested spans that overlap no known one.
+
+    In order of their starts, a span overlaps an earlier known one if the greatest end so far
+    lies behind its start. Read from the back, the same holds for later ones.
+    """
+
+    def reach(spans: Column) -> Column:
+        back = F.transform(F.reverse(spans), lambda s: F.when(s["kind"] < len(KINDS), LAST_PLACE - s["start"]).otherwise(0))
+        ends = running(F.transform(spans, lambda s: F.when(s["kind"] < len(KINDS), s["end"]).otherwise(0)), F.greatest)
+        return F.arrays_zip(spans.alias("span"), ends.alias("before"), F.reverse(running(back, F.greatest)).alias("after"))
+
+    free = lambda s: (s["span"]["kind"] == len(KINDS)) & (s["before"] <= s["span"]["start"]) & (LAST_PLACE - s["after"] >= s["span"]["end"])
+    apart = bound(F.array_sort(F.concat(known, tested)), lambda spans: F.transform(F.filter(reach(spans), free), lambda s: s["span"]))
+    return F.when((F.size(known) > 0) & (F.size(tested) > 0), apart).otherwise(tested)
 
 
 def secret_spans(text: Column) -> Column:
@@ -164,14 +212,13 @@ def secret_spans(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     known = F.concat(*(F.filter(found_at(text, kind.pattern, i), long_enough) for i, kind in enumerate(KINDS)))
     tested = found_at(text, RANDOM.pattern, len(KINDS))
-    both = F.array(F.struct(known.alias("known"), tested.alias("tested")))
 
-    def combine(b: Column) -> Column:
-        apart = F.filter(b["tested"], lambda t: ~F.exists(b["known"], lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-        kept = F.when(F.size(apart) > 0, random_spans(apart)).otherwise(apart)
-        return F.array_sort(F.transform(F.concat(b["known"], kept), lambda s: F.struct(*(s[c].alias(c) for c in ("start", "kind", "end")))))
+    def combine(both: Column) -> Column:
+        apart = apart_from(both["known"], both["tested"])
+        kept = bound(apart, lambda a: F.when(F.size(a) > 0, random_spans(a)).otherwise(a))
+        return F.array_sort(F.transform(F.concat(both["known"], kept), lambda s: F.struct(*(s[c].alias(c) for c in ("start", "kind", "end")))))
 
-    return F.flatten(F.transform(both, combine))
+    return bound(F.struct(known.alias("known"), tested.alias("tested")), combine)
 
 
 def span_names(spans: Column) -> Column:
@@ -181,16 +228,31 @@ def span_names(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each secret replaced by MARK; secrets that overlap or touch become one."""
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The text with each secret replaced by MARK; secrets that overlap or touch become one.
+
+    spans are in order. Finding a place in a long text takes time, so the text is cut into
+    short strips first, and what lies between two secrets is taken from its own strips.
+    """
+
+    def cut(strips: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / STRIP_CHARS).cast("int")
+        own = F.slice(strips, first + 1, F.floor(end / STRIP_CHARS).cast("int") - first + 1)
+        return F.substring(F.array_join(own, ""), start - first * STRIP_CHARS + 1, end - start)
+
+    def replaced(x: Column) -> Column:
+        def part(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(x["ends"], i - 1), F.lit(0))
+            return F.when((span["start"] > before) | (i == 0), F.concat(cut(x["strips"], before, span["start"]), F.lit(MARK))).otherwise("")
+
+        rest = cut(x["strips"], F.element_at(x["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(x["spans"], part), ""), rest)
 
-    def advance(s: Column, span: Column) -> Column:
-        between = F.substring(text, s["at"] + 1, span["start"] - s["at"])
-        new = (span["start"] > s["at"]) | (F.size(s["parts"]) == 0)
-        return F.struct(F.greatest(s["at"], span["end"]).alias("at"), F.when(new, F.concat(s["parts"], F.array(between, F.lit(MARK)))).otherwise(s["parts"]).alias("parts"))
+    def with_strips(s: Column) -> Column:
+        strips = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STRIP_CHARS}}}"), F.lit(0))
+        ends = running(F.transform(s, lambda x: x["end"]), F.greatest)
+        return F.when(F.size(s) > 0, bound(F.struct(s.alias("spans"), ends.alias("ends"), strips.alias("strips")), replaced)).otherwise(text)
 
-    cut = F.aggregate(spans, state, advance, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+    return bound(spans, with_strips)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
