@@ -29,7 +29,7 @@ def escape(text: Column, more: str = "") -> Column:
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.regexp_replace(text, r"(?s)\\(.?)", "$1")
 
 
 def text_part(text: Column) -> Column:
@@ -115,7 +115,7 @@ def read_turns(formatted: Column) -> Column:
     """The (role, text) of each turn of a formatted text; placeholders stay as they are."""
     pieces = F.split(formatted, TURN_END)
     whole = F.slice(pieces, 1, F.size(pieces) - 1)
-    head = r"(?s)^### ((?:[^\\:]|:\\|\\\\)*+): (.*)$"
+    head = r"(?s)^### (.*?): (.*)$"  # a backslash follows every colon of a role
 
     def read(piece: Column) -> Column:
         return F.struct(unescape(F.regexp_extract(piece, head, 1)).alias("role"), unescape(F.regexp_extract(piece, head, 2)).alias("text"))
