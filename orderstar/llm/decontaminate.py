@@ -42,6 +42,8 @@ MIN_OVERLAP = 0.6
 K1, B = 1.2, 0.75
 #: Items in a block of the index, and in one index. More items make more indexes, searched in turn.
 BLOCK_ITEMS, INDEX_ITEMS = 16, 20_000
+#: Characters of the items in one index, about.
+INDEX_CHARS = 50_000_000
 #: Items whose stretches have up to so many words share an index, and then those up to GROWTH times as many.
 SHORT_STRETCH, GROWTH = 128, 4
 #: A term in over this share of the distinct items counts as frequent. An item's frequent terms
@@ -153,20 +155,45 @@ class Index:
     pairs: list[tuple[np.ndarray, np.ndarray]]  #: word pairs of each item's question and answer
 
 
-def build_indexes(item_id: list[int], texts: list[str]) -> list[Index]:
+@dataclass(frozen=True)
+class Statistics:
+    """What the weights of terms depend on, counted over all items, however many indexes they make."""
+
+    terms: np.ndarray  #: sorted hashes
+    df: np.ndarray  #: items that hold each term
+    items: int
+    mean_words: float
+
+
+def item_statistics(benchmark: DataFrame) -> Statistics:
+    """Count the terms of all items that have words. Copies of an item make its terms no more frequent.
+    The counts take 16 bytes for each distinct word."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array([text_words(t).view(np.int64) for t in batch["text"].to_pylist()], pa.list_(pa.int64()))], ["words"])
+
+    distinct = benchmark.select("text").mapInArrow(split, "words array<bigint>").where(F.size("words") > 0).groupBy("words").agg(F.count("*").alias("copies"))
+    total = distinct.agg(F.count("*").alias("items"), (F.sum(F.col("copies") * F.size("words")) / F.sum("copies")).alias("mean_words")).first()
+    counts = distinct.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").count().toArrow()
+    terms, df = counts["term"].to_numpy().view(np.uint64), counts["count"].to_numpy()
+    order = np.argsort(terms)
+    return Statistics(terms[order], df[order], total["items"], total["mean_words"] or 0.0)
+
+
+def build_indexes(item_id: list[int], texts: list[str], known: Statistics) -> list[Index]:
     """Index the items that have words, those of like length together."""
     found = [(i, t, w) for i, t in zip(item_id, texts, strict=True) if len(w := text_words(t))]
     found.sort(key=lambda x: (len(x[2]), x[0]))  # items of like length have like weights, so blocks have tight bounds
     lengths = np.array([len(w) for *_, w in found])
     counts = [np.unique(w, return_counts=True) for *_, w in found]
-    distinct = {w.tobytes(): t for (*_, w), (t, _) in zip(found, counts, strict=True)}  # copies of an item make its terms no more frequent
-    terms, df = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *distinct.values()]), return_counts=True)
-    idf = np.log(1 + (len(distinct) - df + 0.5) / (df + 0.5))
+    terms, df = known.terms, known.df
+    idf = np.log(1 + (known.items - df + 0.5) / (df + 0.5))
     words = []
     for (t, n), length in zip(counts, lengths, strict=True):
-        weight = idf[np.searchsorted(terms, t)] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / lengths.mean()))
+        weight = idf[np.searchsorted(terms, t)] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / known.mean_words))
         words.append((t, weight / weight.sum()))
-    frequent = df > max(2, FREQUENT_SHARE * len(distinct))
+    frequent = df > max(2, FREQUENT_SHARE * known.items)
     longest, groups = SHORT_STRETCH, {}
     for i, n in enumerate(lengths):
         while stretch(int(n)) > longest:
@@ -268,12 +295,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     tables.ready(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     benchmark = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
-    parts = max(1, -(-benchmark.count() // INDEX_ITEMS))
+    size = benchmark.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first()
+    parts = max(1, -(-size["items"] // INDEX_ITEMS), -(-size["chars"] // INDEX_CHARS))
+    known = item_statistics(benchmark)
     schema = "doc_id bigint, item_id bigint, passage_start bigint, score double, question_overlap double, answer_overlap double"
     found = []
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(build_indexes([r.item_id for r in rows], [r.text for r in rows]))
+        shared = docs.sparkSession.sparkContext.broadcast(build_indexes([r.item_id for r in rows], [r.text for r in rows], known))
         found.append(docs.mapInArrow(lambda batches, shared=shared: search_task(batches, shared), schema))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap", (-F.col("passage_start")).alias("before"))).alias("best")
     grouped = reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id").agg(best)
