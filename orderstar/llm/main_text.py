@@ -42,6 +42,9 @@ BOILERPLATE = frozenset(
     notification pagination popup promo promoted recommended related replies respond search share sharing sidebar
     signup skip social sponsor sponsored subscribe toolbar widget complementary contentinfo alert alertdialog""".split()
 )
+#: Of these, words that name lists of links, but also chapters such as related work. They mark an
+#: element only if links hold at least this share of its text.
+LINK_LISTS, LEAST_LINKED = frozenset(("related", "recommended")), 0.1
 #: An element so marked is kept if it has so many times the unlinked text that stands outside all marked ones.
 MOST_TEXT = 4
 #: Elements that such words never remove.
@@ -61,32 +64,34 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "marked", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "dropped", "marked", "if_linked", "chars", "link_chars", "tags", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, marked: bool = False):
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, marked: bool = False, if_linked: bool = False):
         self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
+        self.if_linked = if_linked  #: whether only a name of LINK_LISTS marks it
         self.children: list[Node | str] = []  #: elements, and texts between them
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density = 1, 0.0
 
 
-def is_boilerplate(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element's tag or style says that it holds no article text, and whether its class, id or role marks it so."""
+def is_boilerplate(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element's tag or style says that it holds no article text, whether its class, id or
+    role marks it so, and whether they do so only if it holds links."""
     if tag in DROPPED:
-        return True, False
-    marked = tag == "form"
+        return True, False, False
+    marked, words = tag == "form", set()
     if not attributes:
-        return False, marked
+        return False, marked, False
     for m in NAMED.finditer(attributes):
         name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return tag not in ALWAYS_KEPT, marked
+            return tag not in ALWAYS_KEPT, marked, False
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
-                return tag not in ALWAYS_KEPT, marked
-        elif any(part.lower() in BOILERPLATE for part in NAME_PARTS.findall(value)):
-            marked = True
-    return False, marked
+                return tag not in ALWAYS_KEPT, marked, False
+        else:
+            words |= BOILERPLATE.intersection(part.lower() for part in NAME_PARTS.findall(value))
+    return False, marked or bool(words), not marked and bool(words) and words <= LINK_LISTS
 
 
 def parse(page: str) -> Node:
@@ -148,7 +153,7 @@ def drop_marked(root: Node) -> None:
     the longest stay if they have more text than is outside. And so do those around
     most of the text.
     """
-    text, marked, mains, articles = {root: 0}, [], [], []
+    text, links, marked, mains, articles = {root: 0}, Counter(), [], [], []
     waiting: list[tuple[Node, Node, bool]] = [(root, root, False)]
     while waiting:
         node, owner, linked = waiting.pop()
@@ -165,7 +170,9 @@ def drop_marked(root: Node) -> None:
             if not isinstance(child, str):
                 if not child.dropped:
                     waiting.append((child, owner, linked))
-            elif not linked:
+            elif linked:
+                links[owner] += len("".join(child.split()))
+            else:
                 text[owner] += len("".join(child.split()))
     if not marked:
         return
@@ -180,7 +187,8 @@ def drop_marked(root: Node) -> None:
             around.add(node)
             node = node.parent
     for node in marked:
-        node.dropped = node not in around
+        prose = node.if_linked and links[node] < LEAST_LINKED * (text[node] + links[node])
+        node.dropped = node not in around and not prose
 
 
 def in_order(root: Node) -> list[Node]:
