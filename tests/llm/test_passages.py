@@ -1,6 +1,9 @@
 """Repeated passages and benchmark items against plain searches."""
 
+import math
 import random
+import re
+from collections import Counter
 
 from made_up import prose
 
@@ -93,3 +96,40 @@ def test_question_and_answer():
     assert decontaminate.question_and_answer("What is it?\nA cat.") == ("What is it?", "A cat.")
     assert decontaminate.question_and_answer("One. Two three. Four") == ("One. Two three.", "Four")
     assert decontaminate.question_and_answer("a b c d") == ("a b", "c d")
+
+
+def every_item_scored(docs, items):
+    """The best score of each item in each document, with every item scored at every place."""
+    words = lambda text: re.findall("[a-z0-9]+", text.lower())
+    pairs = lambda w: set(zip(w, w[1:])) if len(w) > 1 else set(w)
+    listed = {i: words(t) for i, t in items}
+    distinct = {tuple(w) for w in listed.values()}
+    df = Counter(w for item in distinct for w in set(item))
+    mean, found = sum(map(len, listed.values())) / len(listed), {}
+    for item_id, text in items:
+        item = listed[item_id]
+        length = 0.25 + 0.75 * len(item) / mean
+        weight = {w: math.log(1 + (len(distinct) - df[w] + 0.5) / (df[w] + 0.5)) * n * 2.2 / (n + 1.2 * length) for w, n in Counter(item).items()}
+        parts, width = [pairs(words(p)) for p in decontaminate.question_and_answer(text)], len(item) + len(item) // 2 + 8
+        for doc_id, doc in docs:
+            doc_words = words(doc)
+            for at in range(len(doc_words)):
+                here = doc_words[at : at + width]
+                held = set(here) | set(zip(here, here[1:]))
+                score = sum(w for t, w in weight.items() if t in held) / sum(weight.values())
+                if score >= 0.6 and all(len(p & held) >= 0.6 * len(p) for p in parts):
+                    found[doc_id, item_id] = max(found.get((doc_id, item_id), 0), round(score, 6))
+    return found
+
+
+def test_pruning_and_parts_change_no_score(spark, monkeypatch):
+    pick = random.Random(3)
+    items = [(i, prose(i % 20, 12 + i % 20)) for i in range(24)]
+    damaged = lambda text, share: " ".join(w if pick.random() > share else "other" for w in text.split())
+    docs = [(i, f"{prose(900 + i, 30)} {damaged(items[i % 24][1], 0.03 * (i % 10))} {prose(800 + i, 30)}") for i in range(48)]
+    expected = every_item_scored(docs, items)
+    assert 10 < len(expected) < 60
+    tables = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    for most in (20_000, 6):
+        monkeypatch.setattr(decontaminate, "INDEX_ITEMS", most)
+        assert {(r.doc_id, r.item_id): round(r.score, 6) for r in decontaminate.find_benchmark_items(*tables).collect()} == expected
