@@ -187,7 +187,8 @@ def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
     ids, key = tables.free_name(docs, "ids"), tables.free_name(docs, "text_key")
-    short = docs.where(~is_long).withColumn(ids, encode("text"))
+    # Spark repeats a Python function for each other one that uses its result, unless it may give another result each time.
+    short = docs.where(~is_long).withColumn(ids, encode.asNondeterministic()("text"))
     long = docs.where(is_long).withColumn(key, F.sha2("text", 256))
     pieces = long.select(F.col(key).alias("of_text"), F.posexplode(cut("text")).alias("place", "text"))
     pieces = pieces.groupBy("of_text", "place").agg(F.first("text").alias("text"))
