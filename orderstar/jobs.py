@@ -27,6 +27,7 @@ from orderstar.operators.documents import (
 )
 from orderstar.operators.entities import ENTITY_TABLES, entity_tables, payment_elements
 from orderstar.operators.key_checks import judged_keys, key_check_report, keyed_rows, violating_rows
+from orderstar.operators.fields import field_inventory as _field_inventory
 from orderstar.operators.facts import fact_changes, fact_orders, fact_payments as _fact_payments
 from orderstar.operators.history import customer_history
 from orderstar.operators.metrics import (
@@ -324,6 +325,19 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_cohorts(Landed(spark, folder).orders)
 
 
+def customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_lifecycle(Landed(spark, folder).orders)
+
+
+def delivery_areas(spark: SparkSession, folder: str) -> DataFrame:
+    d = Landed(spark, folder)
+    return reports.delivery_areas(d.orders, d.entity("customer_addresses"))
+
+
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.restated_months(Landed(spark, folder).good)
+
+
 def restaurant_rating_history(spark: SparkSession, folder: str) -> DataFrame:
     return _restaurant_rating_history(Landed(spark, folder).orders)
 
@@ -335,6 +349,10 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
     return audit.duplicate_landings(Landed(spark, folder).parsed)
 
 
+def field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return _field_inventory(Landed(spark, folder).table("order_docs"))
+
+
 def order_edits(spark: SparkSession, folder: str) -> DataFrame:
     latest, first = Landed(spark, folder).both()
     return audit.order_edits(first, latest)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.business import calendar_attributes
 from orderstar.functions.dates import key_to_hour
 from orderstar.functions.money import MONEY, mean_cents
 from orderstar.operators.calendar import england_holidays
+from orderstar.operators.versions import pick_by
 from orderstar.rules import DEFAULT_RULES, Rules
 
 
@@ -193,3 +194,89 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
         count("revenue").cast(MONEY).alias("revenue"),
         (count("active_customers") / F.col("cohort_customers")).alias("retention"),
     )
+
+
+def customer_lifecycle(orders: DataFrame) -> DataFrame:
+    """Per restaurant and month: customers who ordered for the first time (new), also the
+    month before (retained), or again after a gap (reactivated), those who ordered the
+    month before only (lapsed), and the revenue of new and of all other customers.
+
+    Orders are added up per customer and month first, so a customer with very many
+    orders is one row a month from there on. Nobody lapses after the last month with orders."""
+    month = F.trunc(F.to_date("creation_date"), "month").alias("month")
+    monthly = orders.groupBy("restaurant_id", "customer_id", month).agg(F.sum("total").alias("revenue"))
+    history = Window.partitionBy("restaurant_id", "customer_id").orderBy("month")
+    before, after = F.lag("month").over(history), F.lead("month").over(history)
+    following = F.add_months("month", 1)
+    state = F.when(before.isNull(), "new").when(F.add_months(before, 1) == F.col("month"), "retained").otherwise("reactivated")
+    lapses = after.isNull() | (after > following)
+    spans = monthly.select("restaurant_id", "month", "revenue", state.alias("state"), lapses.alias("lapses"))
+    ordered = F.struct("month", "state", "revenue")
+    lapsed = F.struct(F.add_months("month", 1).alias("month"), F.lit("lapsed").alias("state"), F.lit(None).cast("decimal(28,2)").alias("revenue"))
+    steps = spans.select("restaurant_id", F.inline(F.when(F.col("lapses"), F.array(ordered, lapsed)).otherwise(F.array(ordered))))
+    end = orders.agg(F.trunc(F.to_date(F.max("creation_date")), "month")).scalar()
+    is_new = F.col("state") == "new"
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("revenue"))), F.lit(0)).cast(MONEY)
+    return steps.groupBy("restaurant_id", "month").agg(
+        *[F.count_if(F.col("state") == s).alias(f"{s}_customers") for s in ("new", "retained", "reactivated", "lapsed")],
+        total(is_new).alias("new_revenue"),
+        total(~is_new).alias("returning_revenue"),
+    ).where(F.col("month") <= end)
+
+
+def postcode_district(postcode: Column) -> Column:
+    """First part of a UK postcode, however it is spaced; 'unknown' for null or fewer than five letters and digits."""
+    code = F.upper(F.regexp_replace(postcode, "[^A-Za-z0-9]", ""))
+    return F.when(F.length(code) >= 5, F.left(code, F.length(code) - 3)).otherwise("unknown")
+
+
+def delivery_areas(orders: DataFrame, addresses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per restaurant and postcode district of its deliveries: orders, customers, revenue and fees.
+
+    Orders are added up per address and customer before they meet the addresses, so
+    an address with very many orders brings a few rows to the join."""
+    delivered = orders.where(F.col("order_method") == rules.order_method_delivery)
+    by_address = delivered.groupBy("restaurant_id", "customer_id", F.col("customer_address_id").alias("address_id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"), F.sum("delivery_fee").alias("fees")
+    )
+    area = addresses.select(F.col("id").alias("address_id"), postcode_district(F.col("postal_code")).alias("area"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+    placed = by_address.join(area, "address_id", "left").groupBy("restaurant_id", F.coalesce("area", F.lit("unknown")).alias("area"))
+    g = placed.agg(
+        F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        total("revenue").alias("revenue"), total("fees").alias("delivery_fees"),
+    )
+    return g.select("*", mean_cents(F.col("revenue"), F.col("orders")).alias("avg_order_value"))
+
+
+def restated_months(good: DataFrame) -> DataFrame:
+    """Per restaurant and month: orders and revenue as known when the month closed and as
+    known now, the difference, and how many of the orders known now landed only after the close.
+
+    ``good`` are all good landings. A version of an order was valid from its landing to the
+    next version's. It belongs to the closed figures of its own month if it was valid at that month's
+    end, so one pass over an order's versions serves all months."""
+    figures = [F.try_variant_get("doc", f"$.Data.{path}", kind).alias(name)
+               for path, kind, name in (("Restaurant.ID", "bigint", "restaurant_id"), ("Total", MONEY, "total"))]
+    landed = good.select("id", "fetched_at", "body", "creation_date", *figures)
+    # Of texts landed at once the greatest counts. Later steps do without the text.
+    versions = pick_by(landed, ["id", "fetched_at"], ["body"], ["restaurant_id", "creation_date", "total"]).drop("body")
+    month = F.trunc(F.to_date("creation_date"), "month")
+    order = Window.partitionBy("id")
+    valid = versions.select(
+        "restaurant_id", month.alias("month"), "total", "fetched_at", F.add_months(month, 1).cast("timestamp").alias("close"),
+        F.lead("fetched_at").over(order.orderBy("fetched_at")).alias("until"),
+        F.min("fetched_at").over(order).alias("first_landed"),
+    )
+    current = F.col("until").isNull()
+    closed = (F.col("fetched_at") < F.col("close")) & (current | (F.col("until") >= F.col("close")))
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("total"))), F.lit(0)).cast(MONEY)
+    g = valid.where(closed | current).groupBy("restaurant_id", "month").agg(
+        F.count_if(closed).alias("closed_orders"), total(closed).alias("closed_revenue"),
+        F.count_if(current).alias("current_orders"), total(current).alias("current_revenue"),
+        F.count_if(current & (F.col("first_landed") >= F.col("close"))).alias("late_orders"),
+    )
+    return g.select(
+        "restaurant_id", "month", "closed_orders", "closed_revenue", "current_orders", "current_revenue",
+        (F.col("current_revenue") - F.col("closed_revenue")).cast(MONEY).alias("restated"), "late_orders",
+    )

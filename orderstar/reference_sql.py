@@ -935,3 +935,60 @@ REFERENCE_SQL.update({
     "refresh_order_facts": REFRESH_ORDER_FACTS_SQL,
     "resync_and_load": RESYNC_AND_LOAD_SQL,
 })
+
+# Every month against the customers of the month before, by joins instead of ordered windows.
+CUSTOMER_LIFECYCLE_SQL = _with(r"""
+, monthly AS (SELECT restaurant_id, customer_id, CAST(date_trunc('month', creation_date) AS DATE) AS month, sum(total) AS revenue FROM orders GROUP BY ALL)
+, firsts AS (SELECT restaurant_id, customer_id, min(month) AS first_month FROM monthly GROUP BY ALL)
+, steps AS (
+  SELECT m.restaurant_id, m.month, m.revenue,
+    CASE WHEN m.month = f.first_month THEN 'new' WHEN b.month IS NOT NULL THEN 'retained' ELSE 'reactivated' END AS state
+  FROM monthly m JOIN firsts f ON f.restaurant_id = m.restaurant_id AND f.customer_id = m.customer_id
+  LEFT JOIN monthly b ON b.restaurant_id = m.restaurant_id AND b.customer_id = m.customer_id AND b.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+  UNION ALL
+  SELECT restaurant_id, CAST(month + INTERVAL 1 MONTH AS DATE), NULL, 'lapsed' FROM monthly b
+  WHERE month < (SELECT max(month) FROM monthly) AND NOT EXISTS (
+    SELECT 1 FROM monthly m WHERE m.restaurant_id = b.restaurant_id AND m.customer_id = b.customer_id AND m.month = CAST(b.month + INTERVAL 1 MONTH AS DATE))
+)
+SELECT restaurant_id, month, count(*) FILTER (state = 'new') AS new_customers, count(*) FILTER (state = 'retained') AS retained_customers,
+  count(*) FILTER (state = 'reactivated') AS reactivated_customers, count(*) FILTER (state = 'lapsed') AS lapsed_customers,
+  CAST(coalesce(sum(revenue) FILTER (state = 'new'), 0) AS DECIMAL(18,2)) AS new_revenue,
+  CAST(coalesce(sum(revenue) FILTER (state <> 'new'), 0) AS DECIMAL(18,2)) AS returning_revenue
+FROM steps GROUP BY restaurant_id, month
+""")
+
+DELIVERY_AREAS_SQL = _with_more(r"""
+, coded AS (SELECT id, upper(regexp_replace(postal_code, '[^A-Za-z0-9]', '', 'g')) AS code FROM customer_addresses)
+SELECT o.restaurant_id, CASE WHEN length(code) >= 5 THEN code[:-4] ELSE 'unknown' END AS area, count(*) AS orders,
+  count(DISTINCT customer_id) AS customers, CAST(coalesce(sum(total), 0) AS DECIMAL(18,2)) AS revenue,
+  CAST(coalesce(sum(delivery_fee), 0) AS DECIMAL(18,2)) AS delivery_fees,
+  CAST(((CAST(sum(total) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(18,2)) AS avg_order_value
+FROM orders o LEFT JOIN coded c ON c.id = o.customer_address_id WHERE order_method = 1 GROUP BY ALL
+""")
+
+# The orders known at each month's end are chosen anew for every month.
+RESTATED_MONTHS_SQL = _with(r"""
+, landings AS (
+  SELECT id, fetched_at, body, CAST(date_trunc('month', creation_date) AS DATE) AS month,
+    CAST(json_extract_string(d, '$.Restaurant.ID') AS BIGINT) AS restaurant_id, CAST(json_extract_string(d, '$.Total') AS DECIMAL(18,2)) AS total
+  FROM good)
+, closes AS (SELECT DISTINCT month, CAST(CAST(month + INTERVAL 1 MONTH AS TIMESTAMP) AS TIMESTAMPTZ) AS close FROM landings)
+, known AS (
+  SELECT c.month AS closed_month, l.id, arg_max(struct_pack(restaurant_id, month := l.month, total), (l.fetched_at, l.body)) AS v
+  FROM closes c JOIN landings l ON l.fetched_at < c.close GROUP BY ALL)
+, closed AS (SELECT v.restaurant_id, closed_month AS month, count(*) AS n, sum(v.total) AS revenue FROM known WHERE v.month = closed_month GROUP BY ALL)
+, now AS (
+  SELECT o.restaurant_id, c.month, count(*) AS n, sum(o.total) AS revenue,
+    count(*) FILTER (NOT EXISTS (SELECT 1 FROM landings l WHERE l.id = o.id AND l.fetched_at < c.close)) AS late
+  FROM orders o JOIN closes c ON c.month = CAST(date_trunc('month', o.creation_date) AS DATE) GROUP BY ALL)
+SELECT restaurant_id, month, coalesce(c.n, 0) AS closed_orders, CAST(coalesce(c.revenue, 0) AS DECIMAL(18,2)) AS closed_revenue,
+  coalesce(n.n, 0) AS current_orders, CAST(coalesce(n.revenue, 0) AS DECIMAL(18,2)) AS current_revenue,
+  CAST(coalesce(n.revenue, 0) - coalesce(c.revenue, 0) AS DECIMAL(18,2)) AS restated, coalesce(n.late, 0) AS late_orders
+FROM now n FULL JOIN closed c USING (restaurant_id, month)
+""")
+
+REFERENCE_SQL.update({
+    "customer_lifecycle": CUSTOMER_LIFECYCLE_SQL,
+    "delivery_areas": DELIVERY_AREAS_SQL,
+    "restated_months": RESTATED_MONTHS_SQL,
+})
