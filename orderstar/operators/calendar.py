@@ -99,6 +99,8 @@ def years_of(days: DataFrame) -> DataFrame:
 
 # Tasks that share the calendar's days.
 CALENDAR_TASKS = 16
+# Seconds from 1970 that a timestamp can hold, in microseconds of 64 bits.
+MAX_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def dim_datetime(range_df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -107,8 +109,10 @@ def dim_datetime(range_df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     days = range_df.select(F.explode(F.sequence("start_date", "end_date")).alias("date")).distinct()
     days = days.repartition(CALENDAR_TASKS, "date")  # one far-future order can make millions of hours
     hours = days.select(F.col("date").alias("d"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
-    hour_ts = F.timestamp_seconds(F.unix_date("d").cast("bigint") * 86400 + F.col("h") * 3600)
-    cal = hours.select(hour_ts.alias("datetime"))
+    seconds = F.unix_date("d").cast("bigint") * 86400 + F.col("h") * 3600
+    # The first and last day that a timestamp can hold lack some hours.
+    hour_ts = F.when(F.abs(seconds) <= MAX_SECONDS, F.timestamp_seconds(seconds))
+    cal = hours.select(hour_ts.alias("datetime")).where("datetime is not null")
     holidays = england_holidays(years_of(days)).select("date", F.lit(True).alias("is_holiday"))
     cal = cal.select(hour_key(F.col("datetime")).alias("datetime_key"), "datetime",
                      *calendar_attributes(F.col("datetime"), rules))
@@ -123,15 +127,20 @@ def dim_datetime(range_df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def calendar_range(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row with the inclusive date range the calendar must cover: from the
+    """The inclusive date ranges that the calendar must cover. The first runs from the
     earlier of the history floor and the month start of the earliest order, to
-    the later of as_of + 365 days and the latest order + 30 days."""
-    agg = orders.agg(F.min("creation_date").alias("lo"), F.max("creation_date").alias("hi"))
+    the later of as_of + 365 days and the latest order + 30 days. Orders dated outside
+    ``rules.calendar_span`` have mistyped dates: each adds its own day only, as a
+    calendar of all years up to it could have billions of hours."""
+    day = F.to_date("creation_date")
+    usual = day.between(*(F.lit(d).cast("date") for d in rules.calendar_span))
+    agg = orders.where(usual).agg(F.min("creation_date").alias("lo"), F.max("creation_date").alias("hi"))
     floor_day = F.to_date(ts(rules.history_floor))
     ahead = F.to_date(ts(rules.as_of) + F.expr("INTERVAL 365 DAYS"))
     start = F.least(floor_day, F.coalesce(F.trunc(F.to_date("lo"), "month"), floor_day))
-    end = F.greatest(ahead, F.coalesce(F.to_date(F.col("hi") + F.expr("INTERVAL 30 DAYS")), ahead))
-    return agg.select(start.alias("start_date"), end.alias("end_date"))
+    end = F.greatest(ahead, F.coalesce(F.date_add(F.to_date("hi"), 30), ahead))
+    single = orders.where(~usual).select(day.alias("start_date"), day.alias("end_date")).distinct()
+    return agg.select(start.alias("start_date"), end.alias("end_date")).unionByName(single)
 
 
 def extend_calendar(

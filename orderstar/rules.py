@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 class Rules:
     # Orders created before this instant are never loaded.
     history_floor: str = "2020-01-01 00:00:00"
+    # The calendar covers every day between orders dated within these days.
+    calendar_span: tuple[str, str] = ("1900-01-01", "2199-12-31")
     # Checkpoint of a restaurant that has loaded nothing yet.
     sentinel_order_id: int = 0
     sentinel_order_date: str = "1900-01-01 00:00:00"

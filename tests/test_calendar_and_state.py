@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderstar.operators.calendar import bank_holidays, dim_datetime, england_holidays, years_between
+from orderstar.operators.calendar import bank_holidays, calendar_range, dim_datetime, england_holidays, years_between
 from orderstar.operators.checkpoints import after, resync_targets
 from orderstar.operators.quality import in_weekly_window
 from orderstar.rules import Rules
@@ -21,6 +21,15 @@ def test_calendar_attributes(spark):
     assert cal[23].is_business_hour is False and cal[22].is_business_hour is True
 
 
+def test_orders_in_far_years_add_their_own_day_only(spark):
+    # The first and last instant that a timestamp holds, and a mistyped year.
+    seconds = [9223372036854, -9223372036854, 190000000000, 190000000001, 1735689600]
+    orders = spark.createDataFrame([(s,) for s in seconds], "s bigint").select(F.timestamp_seconds("s").alias("creation_date"))
+    cal = dim_datetime(calendar_range(orders))
+    hours = {r.year: r.n for r in cal.groupBy("year").agg(F.count_distinct("datetime_key").alias("n")).collect()}
+    assert hours == {-290308: 4, 2020: 8784, 2021: 8760, 2022: 8760, 2023: 8760, 2024: 8784, 2025: 8760, 2026: 72, 7990: 24, 294247: 5}
+
+
 def test_simple_holiday_rules(spark):
     days = {r.date for r in bank_holidays(years_between(spark, 2021, 2024)).collect()}
     for d in ("2024-03-29", "2024-04-01", "2021-12-27", "2022-01-03"):
