@@ -36,6 +36,7 @@ from orderstar.operators.metrics import (
     restaurant_daily_sales as _restaurant_daily_sales,
     restaurant_rating_history as _restaurant_rating_history,
 )
+from orderstar.plans.erasure import erase_inactive_customers as _erase_inactive_customers
 from orderstar.plans.fact_months import MONTHLY_FACTS, load_fact_months
 from orderstar.plans.load import load_documents
 from orderstar.plans.parts import PartStore
@@ -491,6 +492,16 @@ def refresh_fact_months(spark: SparkSession, folder: str, rules: Rules = DEFAULT
     return log.select("table_name", F.col("part").cast("int").alias("year_month"), "rows_before", "added", "changed", "removed", "rows_after")
 
 
+def erase_inactive_customers(spark: SparkSession, folder: str, cut: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Build the warehouse, then erase the personal data of customers without an order since
+    ``cut`` from all its tables. Returns what was erased, one row per customer."""
+    d = Landed(spark, folder)
+    store = TableStore(spark, run_folder(spark, "erase_inactive_customers"))
+    load_documents(store, d.table("order_docs"), 1, stages=[star_stage()])
+    _erase_inactive_customers(store, 2, cut)
+    return store.read("erasure_report")
+
+
 def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load as a stream over order_docs until caught up; returns the
     checkpoints it published."""

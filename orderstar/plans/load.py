@@ -20,6 +20,7 @@ from orderstar.operators.documents import (
     CHOICE_COLUMNS, good_documents, quarantine_documents, split_pair, version_pair,
 )
 from orderstar.operators.entities import entity_tables
+from orderstar.operators.erasure import clear_quarantine, clear_versions, erased_list
 from orderstar.plans.store import TableStore
 from orderstar.functions.dates import ts
 from orderstar.rules import DEFAULT_RULES, Rules
@@ -73,13 +74,15 @@ def load_documents(
     restart: bool = False,
     accept: Callable[[DataFrame], DataFrame] | None = None,
     entities: bool = True,
+    erase: DataFrame | None = None,
 ) -> bool:
     """Merge one batch of landed rows into ``store`` as ``version``: version
     state and quarantine, the six entity tables, then each extra stage in turn;
     publish last. ``initial`` tables are written only with the store's first
     version (the state a load series starts from), or again with ``restart``.
     ``accept`` may leave out some of the batch's good documents. Without ``entities``
-    the entity tables are not written, for stages that do without them. Returns False, writing
+    the entity tables are not written, for stages that do without them. Personal data of the
+    customers in ``erase`` goes, now and in all later loads. Returns False, writing
     nothing, if the version is already published (a replayed batch)."""
     if store.is_published(version):
         return False
@@ -111,7 +114,15 @@ def load_documents(
                 written[name] = saved
                 names.append(name)
 
-    write({"order_versions": pair, "quarantine": bad})
+    held_list = store.read("erased_customers", prev) if prev is not None else None
+    if erase is not None:
+        write({"erased_customers": erased_list(held_list, erase)})
+    erased = written.get("erased_customers", held_list)
+    if erased is None:
+        write({"order_versions": pair, "quarantine": bad})
+    else:
+        write({"order_versions": clear_versions(pair, erased)})
+        write({"quarantine": clear_quarantine(bad, written["order_versions"], erased)})
     written["order_latest"], written["order_first"] = split_pair(written["order_versions"])
     if initial and (prev is None or restart):
         write(initial)

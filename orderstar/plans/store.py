@@ -9,7 +9,7 @@ written to a path the same plan reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -54,6 +54,16 @@ class TableStore:
             return None
         return self.spark.read.parquet(self._path(name, v))
 
+    def superseded(self) -> list[str]:
+        """Folders of table versions that newer published ones replace."""
+        p = self._published()
+        if p is None:
+            return []
+        held = p.select(F.explode("tables").alias("name"), "version").distinct()
+        newest = F.max("version").over(Window.partitionBy("name"))
+        old = held.withColumn("newest", newest).where("version < newest").orderBy("name", "version").collect()  # a row for each table and load
+        return [self._path(r["name"], r["version"]) for r in old]
+
     def save(self, name: str, version: int, df: DataFrame) -> DataFrame:
         """Write one table of a version that is not published yet, and read it back."""
         df.write.mode("overwrite").parquet(self._path(name, version))

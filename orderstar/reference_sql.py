@@ -992,3 +992,10 @@ REFERENCE_SQL.update({
     "delivery_areas": DELIVERY_AREAS_SQL,
     "restated_months": RESTATED_MONTHS_SQL,
 })
+
+ERASE_INACTIVE_CUSTOMERS_SQL = _with_more(r"""
+SELECT customer_id, max(creation_date) AS last_order_date, count(*) AS orders, count(phone) AS phones_erased,
+  count(review_message) AS reviews_erased, (SELECT count(*) FROM customer_addresses a WHERE a.customer_id = o.customer_id) AS addresses_erased
+FROM orders o GROUP BY customer_id HAVING max(creation_date) < TIMESTAMP '2024-01-01'
+""")
+REFERENCE_SQL["erase_inactive_customers"] = ERASE_INACTIVE_CUSTOMERS_SQL
