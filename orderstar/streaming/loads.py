@@ -24,11 +24,13 @@ LANDED_SCHEMA = "order_id bigint, restaurant_id bigint, fetched_at timestamp, bo
 
 def landed_stream(spark: SparkSession, folder: str, pattern: str = "order_docs*.parquet",
                   files_per_batch: int | None = None) -> DataFrame:
-    """order_docs files under ``folder`` read as a stream with a declared schema."""
-    r = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", pattern)
+    """order_docs under ``folder`` read as a stream with a declared schema. What matches
+    ``pattern`` may be files or, as Spark writes tables, folders of files."""
+    r = spark.readStream.schema(LANDED_SCHEMA)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    # In braces the path is a pattern even without a wildcard: Spark reads a plain path as a folder only.
+    return r.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def _run(query_builder, checkpoint: str, available_now: bool, processing_time: str | None):

@@ -169,6 +169,15 @@ def test_stream_restaurant_daily_equals_batch(spark, scratch):
     assert _same(got, want)
 
 
+def test_streams_read_a_table_that_is_a_folder_of_files(spark, scratch):
+    from orderstar import jobs
+    from tests.helpers import landed, order_doc
+
+    rows = [(i, 1, "2024-01-05 00:00:00", order_doc(i, f"2024-01-0{i}T10:00:00")) for i in (1, 2, 3)]
+    landed(spark, [*rows, (4, 1, "2024-01-05 00:00:00", "no document")]).repartition(3).write.parquet(f"{scratch}/order_docs.parquet")
+    assert sorted(r.day.day for r in jobs.stream_restaurant_daily(spark, scratch).collect()) == [1, 2, 3]
+
+
 def test_customer_metrics_update_moves_edited_orders(spark, scratch):
     from orderstar.operators.metrics import fact_customer_metrics
     from tests.helpers import landed, order_doc
