@@ -175,7 +175,11 @@ def test_streams_read_a_table_that_is_a_folder_of_files(spark, scratch):
 
     rows = [(i, 1, "2024-01-05 00:00:00", order_doc(i, f"2024-01-0{i}T10:00:00")) for i in (1, 2, 3)]
     landed(spark, [*rows, (4, 1, "2024-01-05 00:00:00", "no document")]).repartition(3).write.parquet(f"{scratch}/order_docs.parquet")
+    for name in ("sync_tracker", "processed_ledger"):
+        read_table(spark, f"{data_dir()}/odd", name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
     assert sorted(r.day.day for r in jobs.stream_restaurant_daily(spark, scratch).collect()) == [1, 2, 3]
+    assert [r.last_order_id for r in jobs.stream_sync(spark, scratch).collect()] == [3]
+    assert [r.order_id for r in jobs.stream_quarantine(spark, scratch).collect()] == [4]
 
 
 def test_customer_metrics_update_moves_edited_orders(spark, scratch):
