@@ -52,32 +52,38 @@ def first_versions(good: DataFrame) -> DataFrame:
 
 def version_pair(good: DataFrame) -> DataFrame:
     """Per order ID, its latest and first good versions as two structs
-    (``latest``, ``first``) from one aggregate. ``good`` needs CHOICE_COLUMNS only."""
+    (``latest``, ``first``) from one aggregate. ``good`` needs CHOICE_COLUMNS only.
+
+    Most orders have one text. It is read and kept once: ``first`` then has its own
+    landing time and nothing else. ``split_pair`` gives both versions in full."""
     packed = F.struct("fetched_at", "body", "creation_date")
     picked = good.groupBy("id").agg(F.max(packed).alias("l"), F.min(packed).alias("f"))
-    # Most orders have one text: it is parsed and read once for both versions.
     edited = F.col("f.body") != F.col("l.body")
     docs = F.inline(F.array(F.struct(
         F.try_parse_json("l.body").alias("l_doc"), F.when(edited, F.try_parse_json("f.body")).alias("f_doc"))))
     l_data, l_external = order_fields("l_doc")
     f_data, f_external = order_fields("f_doc")
-    read = picked.select("id", "l", "f", docs).select("id", "l", "f", "f_doc", l_data.alias("data"), l_external.alias("external_id"))
-    same = F.col("f_doc").isNull()
-    return read.select(
+    own = lambda name: F.when(edited, F.col(f"f.{name}")).alias(name)
+    return picked.select("id", "l", "f", docs).select(
         "id",
-        F.struct("l.fetched_at", "l.body", "data", "external_id", "l.creation_date").alias("latest"),
-        F.struct(
-            "f.fetched_at", "f.body",
-            F.when(same, F.col("data")).otherwise(f_data).alias("data"),
-            F.when(same, F.col("external_id")).otherwise(f_external).alias("external_id"),
-            "f.creation_date",
-        ).alias("first"),
+        F.struct("l.fetched_at", "l.body", l_data, l_external, "l.creation_date").alias("latest"),
+        F.struct("f.fetched_at", own("body"), f_data, f_external, own("creation_date")).alias("first"),
     )
 
 
 def split_pair(pair: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(latest, first) version frames of a ``version_pair`` table."""
-    return pair.select("id", "latest.*"), pair.select("id", "first.*")
+    unedited, landed = F.col("first.body").isNull(), F.col("first.fetched_at").alias("fetched_at")
+    others = [F.when(unedited, F.col(f"latest.{c}")).otherwise(F.col(f"first.{c}")).alias(c) for c in VERSION_COLUMNS[2:]]
+    return pair.select("id", "latest.*"), pair.select("id", landed, *others)
+
+
+def split_stored_pair(pair: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_pair`` of a stored table. It is scanned for each kind of first version, so that
+    jobs read only the fields they use."""
+    unedited = F.col("first.body").isNull()
+    same = pair.where(unedited).select("id", "first.fetched_at", *[f"latest.{c}" for c in VERSION_COLUMNS[2:]])
+    return pair.select("id", "latest.*"), same.unionByName(pair.where(~unedited).select("id", "first.*"))
 
 
 def latest_and_first(good: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -69,7 +69,8 @@ def clear_versions(pair: DataFrame, erased: DataFrame) -> DataFrame:
     hits = people.join(erased, "customer_id").groupBy("id").agg(
         F.map_from_entries(F.collect_list(F.struct("customer_id", "before"))).alias("erased"))
     joined = pair.join(hits, "id", "left")
-    clear = lambda v: F.when(F.col("erased").isNull(), F.col(v)).otherwise(_cleared(F.col(v), F.col("erased"))).alias(v)
+    # A first version without a text of its own shares that of the latest.
+    clear = lambda v: F.when(F.col("erased").isNull() | F.col(f"{v}.body").isNull(), F.col(v)).otherwise(_cleared(F.col(v), F.col("erased"))).alias(v)
     return joined.select("id", clear("latest"), clear("first"))
 
 

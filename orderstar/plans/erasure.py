@@ -18,7 +18,8 @@ def erase_inactive_customers(store: TableStore, version: int, cut: str, rules: R
     if store.is_published(version):
         return False
     report = inactive_customers(store.read("orders"), store.read("customer_addresses"), ts(cut))
-    nothing = store.spark.createDataFrame([], "order_id bigint, restaurant_id bigint, fetched_at timestamp, body string")
+    # With a limit of 0 Spark knows before it runs that the batch is empty, and leaves out the joins with it.
+    nothing = store.spark.createDataFrame([], "order_id bigint, restaurant_id bigint, fetched_at timestamp, body string").limit(0)
     return load_documents(
         store, nothing, version, rules, stages=[star_stage(rules), lambda tables: {"erasure_report": report}],
         erase=report.select("customer_id", ts(cut).alias("before")),

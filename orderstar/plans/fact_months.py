@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.money import MONEY
-from orderstar.operators.documents import CHOICE_COLUMNS, good_documents, split_pair, version_pair
+from orderstar.operators.documents import CHOICE_COLUMNS, good_documents, split_stored_pair, version_pair
 from orderstar.operators.entities import orders_table, payment_elements, payments_table
 from orderstar.operators.facts import fact_orders, fact_payments
 from orderstar.operators.metrics import fact_customer_metrics, fact_restaurant_metrics
@@ -44,14 +44,14 @@ def load_fact_months(store: PartStore, docs: DataFrame, version: int, rules: Rul
     fact_month = F.floor(F.col("datetime_key") / 10_000)
     good = good_documents(parse_order_docs(docs)).select(*CHOICE_COLUMNS)
     held = store.rows_of("order_versions", good.select("id").distinct())
-    candidates = [good] if held is None else [good, *(v.select(*CHOICE_COLUMNS) for v in split_pair(held))]
+    candidates = [good] if held is None else [good, *(v.select(*CHOICE_COLUMNS) for v in split_stored_pair(held))]
     pairs = version_pair(reduce(DataFrame.unionByName, candidates))
     changes = store.merge("order_versions", version, held, pairs, ["id"], month_of(F.col("latest.creation_date")))
     if changes.limit(1).count() == 0:
         store.publish(version)
         return True
-    was, now = (split_pair(changes.where(f"{side} is not null").select("id", f"{side}.row.latest", f"{side}.row.first")) for side in ("before", "after"))
-    latest, first = split_pair(store.read_parts("order_versions").select("id", "latest", "first"))
+    was, now = (split_stored_pair(changes.where(f"{side} is not null").select("id", f"{side}.row.latest", f"{side}.row.first")) for side in ("before", "after"))
+    latest, first = split_stored_pair(store.read_parts("order_versions").select("id", "latest", "first"))
 
     ids = lambda versions: payment_elements(versions[0]).unionByName(payment_elements(versions[1])).select("id")
     paid = store.save("_changes/payment_ids", version, ids(was).unionByName(ids(now)).where("id is not null").distinct())

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.documents import (
-    CHOICE_COLUMNS, good_documents, quarantine_documents, split_pair, version_pair,
+    CHOICE_COLUMNS, good_documents, quarantine_documents, split_stored_pair, version_pair,
 )
 from orderstar.operators.entities import entity_tables
 from orderstar.operators.erasure import clear_quarantine, clear_versions, erased_list
@@ -36,22 +37,23 @@ WRITERS = 8
 INCREMENTAL_INPUTS = ("orders", "payments", "order_versions", "fact_customer_metrics", "fact_restaurant_metrics")
 
 
-def merge_versions(old_pair: DataFrame | None, batch_good: DataFrame) -> DataFrame:
+def merge_versions(old_pair: DataFrame | None, batch_good: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Version pairs after adding a batch of good documents.
 
-    Orders the batch does not touch keep their pair as it is (an anti-join on
-    the batch's ids, which AQE broadcasts when the batch is small, so the old
-    state is filtered in place rather than shuffled). For touched orders the
-    greatest of batch, old latest and old first is the new latest and the least
-    the new first, so one aggregate over their union gives both."""
+    Orders the batch does not touch keep their pair as it is. The ids of those it
+    touches are found first and written by ``save``. They are few unless most orders
+    are edited at once, so Spark broadcasts them and filters the old state in place
+    rather than shuffle its texts. For touched orders the greatest of batch, old latest
+    and old first is the new latest and the least the new first, so one aggregate over
+    their union gives both."""
     rows = batch_good.select(*CHOICE_COLUMNS)
     if old_pair is None:
         return version_pair(rows)
-    ids = rows.select("id").distinct()
+    ids = save(old_pair.select("id").join(rows.select("id"), "id", "left_semi"))
     kept = old_pair.join(ids, "id", "left_anti")
-    old_latest, old_first = split_pair(old_pair.join(ids, "id", "left_semi"))
-    touched = rows.unionByName(old_latest.select(*CHOICE_COLUMNS)).unionByName(old_first.select(*CHOICE_COLUMNS))
-    return kept.unionByName(version_pair(touched))
+    versions = split_stored_pair(old_pair)
+    touched = [v.select(*CHOICE_COLUMNS).join(ids, "id", "left_semi") for v in versions]
+    return kept.unionByName(version_pair(reduce(DataFrame.unionByName, touched, rows)))
 
 
 def loaded_view(latest: DataFrame, first: DataFrame, history_floor: str | None) -> dict[str, DataFrame]:
@@ -93,7 +95,7 @@ def load_documents(
     good = good_documents(parsed)
     if accept is not None:
         good = accept(good)
-    pair = merge_versions(old.get("order_versions"), good)
+    pair = merge_versions(old.get("order_versions"), good, lambda ids: store.save("touched_ids", version, ids))
     # Every landing keeps its row, however often the same text lands. A replayed
     # load never gets here, and one that failed halfway left nothing published.
     bad = quarantine_documents(parsed).withColumn("load", F.lit(version).cast("bigint"))
@@ -123,7 +125,7 @@ def load_documents(
     else:
         write({"order_versions": clear_versions(pair, erased)})
         write({"quarantine": clear_quarantine(bad, written["order_versions"], erased)})
-    written["order_latest"], written["order_first"] = split_pair(written["order_versions"])
+    written["order_latest"], written["order_first"] = split_stored_pair(written["order_versions"])
     if initial and (prev is None or restart):
         write(initial)
     for name in (initial or {}):

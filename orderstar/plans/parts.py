@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from orderstar.plans.store import TableStore
+from orderstar.plans.store import CODEC, TableStore
 
 LOG = ("version bigint, table_name string, part bigint, rows_before bigint, added bigint, changed bigint, "
        "removed bigint, rows_after bigint")
@@ -95,7 +95,7 @@ class PartStore(TableStore):
         if old is not None:
             rows = rows.unionByName(old.join(changes.select(*keys), list(keys), "left_anti"))
         # Rebalancing splits large parts and joins small ones, so files are neither huge nor many.
-        rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(self._path(name, version))
+        rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(self._path(name, version), compression=CODEC)
         written = {r.part: r["count"] for r in self.spark.read.parquet(self._path(name, version)).groupBy(F.col("part").cast("bigint").alias("part")).count().collect()}
         held = self.parts(name)
         for c in counts:

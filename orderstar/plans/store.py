@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+#: Tables hold response texts, which this codec keeps in a fraction of the space of Spark's default.
+CODEC = "zstd"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,13 +70,13 @@ class TableStore:
 
     def save(self, name: str, version: int, df: DataFrame) -> DataFrame:
         """Write one table of a version that is not published yet, and read it back."""
-        df.write.mode("overwrite").parquet(self._path(name, version))
+        df.write.mode("overwrite").parquet(self._path(name, version), compression=CODEC)
         return self.spark.read.parquet(self._path(name, version))
 
     def write(self, version: int, tables: dict[str, DataFrame]) -> None:
         """Write the tables of one version, then publish it."""
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self._path(name, version))
+            df.write.mode("overwrite").parquet(self._path(name, version), compression=CODEC)
         self.write_marker(version, sorted(tables))
 
     def write_marker(self, version: int, tables: list[str]) -> None:

@@ -182,6 +182,26 @@ def test_streams_read_a_table_that_is_a_folder_of_files(spark, scratch):
     assert [r.order_id for r in jobs.stream_quarantine(spark, scratch).collect()] == [4]
 
 
+def test_state_holds_the_text_of_an_unedited_order_once(spark, scratch):
+    from orderstar.operators.documents import first_versions, good_documents, latest_versions
+    from orderstar.plans.load import split_stored_pair
+    from orderstar.sources.documents import parse_order_docs
+    from tests.helpers import landed, order_doc
+
+    text = lambda total: order_doc(1, "2024-01-01T10:00:00", total=total)
+    early = [(1, 1, "2024-01-05 00:00:00", text(10.0)), (1, 1, "2024-01-09 00:00:00", text(10.0))]
+    late = [(1, 1, "2024-01-07 00:00:00", text(20.0)), (1, 1, "2024-01-11 00:00:00", text(30.0))]
+    store = TableStore(spark, f"{scratch}/store")
+    load_documents(store, landed(spark, early), 1)
+    assert [r.first.body for r in store.read("order_versions").select("first").collect()] == [None]
+    for version, rows in ((1, early), (2, early + late)):
+        if version == 2:
+            load_documents(store, landed(spark, late), 2)  # one of them landed between the two landings before
+        good = good_documents(parse_order_docs(landed(spark, rows)))
+        latest, first = split_stored_pair(store.read("order_versions"))
+        assert _same(latest, latest_versions(good)) and _same(first, first_versions(good))
+
+
 def test_customer_metrics_update_moves_edited_orders(spark, scratch):
     from orderstar.operators.metrics import fact_customer_metrics
     from tests.helpers import landed, order_doc
