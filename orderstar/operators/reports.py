@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,10 +70,13 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def approx_daily_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per restaurant and day; the
-    sketch merges map-side, so a day of any size costs one small buffer."""
+    """HyperLogLog estimate of distinct customers per restaurant and day, with relative
+    standard deviation ``rsd`` at most. A sketch grows with its customers up to a fixed size,
+    and merges map-side. So a quiet day takes some bytes, and a day of any size one small buffer."""
+    log_registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    sketch = F.hll_sketch_agg("customer_id", log_registers)
     return orders.groupBy("restaurant_id", F.to_date("creation_date").alias("day")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")
+        F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate")
     )
 
 

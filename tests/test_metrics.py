@@ -101,3 +101,11 @@ def test_cumulative_rating_days_without_orders(spark):
     o = orders(spark, [(1, 1, 9, "2024-01-01 12:00:00", Decimal("1"), 2), (2, 1, 9, "2024-01-05 12:00:00", Decimal("1"), None)], cols)
     got = {str(r.day): r.cumulative_avg_rating for r in cumulative_rating(o).collect()}
     assert got == {"2024-01-01": 0.0, "2024-01-05": 2.0}
+
+
+def test_customers_of_quiet_days_are_counted_exactly(spark):
+    from orderstar.operators.reports import approx_daily_customers
+
+    rows = spark.range(150_000).selectExpr("id AS customer_id", "id DIV 5 AS restaurant_id", "timestamp '2024-01-01 10:00:00' AS creation_date")
+    found = approx_daily_customers(rows).groupBy("customers_estimate").count().collect()
+    assert [tuple(r) for r in found] == [(5.0, 30_000)]
