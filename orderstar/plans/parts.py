@@ -74,6 +74,8 @@ class PartStore(TableStore):
         rows written are not those before, with the added ones and without the removed.
         """
         columns = fresh.columns
+        if stale is None and not self.parts(name):
+            return self._write_new(name, version, fresh.withColumn("part", part.cast("bigint")), keys)
         side = lambda df, place, label: df.select(*keys, F.struct(place.cast("bigint").alias("part"), F.struct(*columns).alias("row")).alias(label))
         after = side(fresh, part, "after")
         if stale is None:
@@ -94,9 +96,7 @@ class PartStore(TableStore):
         old = self.read_parts(name, [c.part for c in counts])
         if old is not None:
             rows = rows.unionByName(old.join(changes.select(*keys), list(keys), "left_anti"))
-        # Rebalancing splits large parts and joins small ones, so files are neither huge nor many.
-        rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(self._path(name, version), compression=CODEC)
-        written = {r.part: r["count"] for r in self.spark.read.parquet(self._path(name, version)).groupBy(F.col("part").cast("bigint").alias("part")).count().collect()}
+        written = self._write_parts(name, version, rows)
         held = self.parts(name)
         for c in counts:
             before, now = held[c.part].rows_after if c.part in held else 0, written.get(c.part, 0)
@@ -106,6 +106,23 @@ class PartStore(TableStore):
                                          changed=c.changed, removed=c.removed, rows_after=now))
         return changes
 
+    def _write_parts(self, name: str, version: int, rows: DataFrame) -> dict[int, int]:
+        """Write rows with a column ``part``, and return the number written to each part."""
+        # Rebalancing splits large parts and joins small ones, so files are neither huge nor many.
+        rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(self._path(name, version), compression=CODEC)
+        return {r.part: r["count"] for r in self.spark.read.schema(rows.schema).parquet(self._path(name, version)).groupBy("part").count().collect()}
+
+    def _write_new(self, name: str, version: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``merge`` into a table that has no rows yet. All rows are added, so they are written at
+        once to their parts, and the changes are read from there."""
+        for part, n in self._write_parts(name, version, rows).items():
+            if part is not None:
+                self._unpublished.append(Row(version=version, table_name=name, part=part, rows_before=0, added=n, changed=0, removed=0, rows_after=n))
+        columns = [c for c in rows.columns if c != "part"]
+        after = F.struct("part", F.struct(*columns).alias("row")).alias("after")
+        changes = self.spark.read.schema(rows.schema).parquet(self._path(name, version)).select(*keys, after)
+        return changes.select(*keys, F.lit(None).cast(changes.schema["after"].dataType).alias("before"), "after")
+
     def publish(self, version: int) -> None:
         """Make the parts written by this load visible, with their log."""
         log = self.spark.createDataFrame([tuple(r) for r in self._unpublished], LOG)

@@ -1,5 +1,7 @@
 """Monthly facts: loads in parts equal a full build, and write only what they change."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +93,12 @@ def test_a_load_that_does_not_add_up_is_not_published(spark, scratch):
     with pytest.raises(RuntimeError, match="rows written"):  # row 2 is there already, but not named as replaced
         store.merge("t", 2, table().withColumn("part", F.lit(1)), table(2, 3), ["id"], F.col("part_of"))
     assert PartStore(spark, f"{scratch}/store").read_parts("t").count() == 2
+
+
+def test_a_new_table_is_written_once(spark, scratch):
+    store = PartStore(spark, f"{scratch}/store")
+    rows_in = spark.createDataFrame([(1, 7), (2, 8)], "id bigint, part_of bigint")
+    changes = store.merge("t", 1, None, rows_in, ["id"], F.col("part_of"))
+    assert sorted((r.id, r.before, r.after.part, r.after.row.part_of) for r in changes.collect()) == [(1, None, 7, 7), (2, None, 8, 8)]
+    assert store.merge("empty", 1, None, rows_in.limit(0), ["id"], F.col("part_of")).count() == 0
+    assert not os.path.exists(f"{store.root}/_changes")
