@@ -53,7 +53,7 @@ def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MI
     return counted.where(F.col("n") >= min_count)
 
 
-def frequent_grams(words: DataFrame, frequent: int = FREQUENT, most: int = MAX_FREQUENT) -> dict[str, int]:
+def frequent_grams(words: DataFrame, scratch: tables.Scratch, frequent: int = FREQUENT, most: int = MAX_FREQUENT) -> dict[str, int]:
     """Grams that many words hold, with their counts: those worth making longer. At most so many."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +63,15 @@ def frequent_grams(words: DataFrame, frequent: int = FREQUENT, most: int = MAX_F
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["gram", "n"])
 
     counted = words.select("word").mapInArrow(count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {r.gram: r.n for r in counted.where(F.col("n") >= frequent).orderBy(F.desc("n"), "gram").limit(most).collect()}
+    grams = scratch.save(counted.where(F.col("n") >= frequent), "frequent_grams")
+    # The least count to keep is found first, so that the rest never leaves the cluster.
+    kept, least = 0, None
+    for r in grams.groupBy("n").agg(F.count("*").alias("grams")).orderBy(F.desc("n")).collect():  # a row for each count
+        kept += r.grams
+        if kept > most:
+            break
+        least = r.n
+    return {} if least is None else {r.gram: r.n for r in grams.where(F.col("n") >= least).collect()}
 
 
 def variable_grams(word: str, frequent: dict[str, int]) -> list[str]:
@@ -104,6 +112,12 @@ def gram_index(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
     return words.select("word").mapInArrow(index, "word string, gram string, place int, sought boolean")
 
 
+def sorted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join that shuffles and sorts both sides. Spark judges a table by its compressed file, and
+    would send one that unfolds into many more rows to every task, through the driver's memory."""
+    return left.join(right.hint("merge"), key, how)
+
+
 def deletions(word: Column) -> Column:
     """The word, and the word without each of its characters."""
     place = F.sequence(F.lit(1), F.length(word))
@@ -119,19 +133,19 @@ def near_words(words: DataFrame, scratch: tables.Scratch, long_list: int = LONG_
     other, so they are matched by their deletions: words one edit apart have one in
     common, and only so many words as there are letters and places share it.
     """
-    index = scratch.save(gram_index(words, frequent_grams(words, frequent)), "grams")
+    index = scratch.save(gram_index(words, frequent_grams(words, scratch, frequent)), "grams")
     lists = index.groupBy("gram").agg(F.count("*").alias("words"), F.bool_or("sought").alias("sought"))
     long_lists = lists.where((F.col("words") > long_list) & F.col("sought")).select("gram")
     crowded = index.where("sought").join(long_lists, "gram", "left_semi").select("word")
     crowded = scratch.save(crowded.unionAll(index.where("sought is null").select("word")).distinct(), "crowded")
 
-    seekers = index.where("sought").join(crowded, "word", "left_anti").select("gram", "word", F.col("place").alias("at"))
+    seekers = sorted_join(index.where("sought"), crowded, "word", "left_anti").select("gram", "word", F.col("place").alias("at"))
     listed = index.select("gram", F.col("word").alias("near"), "place")
     shifted = (F.abs(F.col("at") - F.col("place")) <= 1) & (F.abs(F.length("word") - F.length("near")) <= 1)
-    similar = seekers.join(listed, "gram").where(shifted & (F.col("word") != F.col("near")))
+    similar = sorted_join(seekers, listed, "gram").where(shifted & (F.col("word") != F.col("near")))
 
     cut = crowded.select("word", F.explode(deletions(F.col("word"))).alias("cut"))
-    crossed = cut.join(cut.withColumnRenamed("word", "near"), "cut").where("word < near")
+    crossed = sorted_join(cut, cut.withColumnRenamed("word", "near"), "cut").where("word < near")
 
     pairs = similar.select("word", "near").unionAll(crossed.select("word", "near")).where(F.levenshtein("word", "near", 1) == 1)
     pairs = scratch.save(pairs.select(F.least("word", "near").alias("word"), F.greatest("word", "near").alias("near")).distinct(), "pairs")
@@ -144,7 +158,7 @@ def last_forms(forms: DataFrame, scratch: tables.Scratch) -> DataFrame:
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         rounds += 1
-        joined = scratch.save(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), f"roots{rounds}")
+        joined = scratch.save(sorted_join(roots, further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), f"roots{rounds}")
         roots = joined.select("word", "root")
         if not joined.where("moved").limit(1).count():
             return roots
@@ -161,12 +175,12 @@ def spelling_variants(docs: DataFrame, form_ratio: int = FORM_RATIO, long_list:
     words = scratch.save(word_counts(docs), "words")
     near = near_words(words, scratch, long_list, frequent)
     counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    best = near.join(counts, "near").groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    judged = words.join(best, "word", "left")
+    best = sorted_join(near, counts, "near").groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
+    judged = sorted_join(words, best, "word", "left")
     is_form = -F.col("best.less") >= form_ratio * F.col("n")
     judged = scratch.save(judged.select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, -F.col("best.less")).alias("form_n"),
     ), "judged")
     roots = last_forms(judged.where("form is not null"), scratch)
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return sorted_join(judged, roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

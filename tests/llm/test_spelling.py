@@ -81,3 +81,17 @@ def test_odd_rows_and_empty_tables(spark):
 def test_chains_of_forms_end_at_the_last(spark):
     chain = spark.createDataFrame([(f"w{i}", f"w{i + 1}") for i in range(13)], "word string, form string")
     assert {r.root for r in spelling.last_forms(chain, tables.Scratch(spark, "chain")).collect()} == {"w13"}
+
+
+def test_tables_of_words_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(1, "internet " * 20 + "internat " * 2, "en", "s", 0)], SCHEMA)
+    result = spelling.spelling_variants(docs)
+    assert {r.word: r.root for r in result.collect()} == {"internet": "internet", "internat": "internet"}
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_most_frequent_grams_are_kept(spark):
+    words = spark.createDataFrame([("abcdefg",), ("abcdxyz",), ("abcmnop",)], "word string")
+    scratch = tables.Scratch(spark, "test_grams")
+    assert spelling.frequent_grams(words, scratch, frequent=2) == {"abc": 3, "abcd": 2, "bcd": 2}
+    assert spelling.frequent_grams(words, tables.Scratch(spark, "test_grams"), frequent=2, most=2) == {"abc": 3}
