@@ -56,13 +56,14 @@ def merge_versions(old_pair: DataFrame | None, batch_good: DataFrame, save: Call
     return kept.unionByName(version_pair(reduce(DataFrame.unionByName, touched, rows)))
 
 
-def loaded_view(latest: DataFrame, first: DataFrame, history_floor: str | None) -> dict[str, DataFrame]:
-    """The orders a load keeps: all of them, or those whose latest version is
-    created on or after ``history_floor``; first versions follow the same ids."""
-    if history_floor is None:
-        return {"order_latest": latest, "order_first": first}
-    kept = latest.where(F.col("creation_date") >= ts(history_floor))
-    return {"order_latest": kept, "order_first": first.join(kept.select("id"), "id", "left_semi")}
+def loaded_view(pair: DataFrame, history_floor: str | None) -> dict[str, DataFrame]:
+    """The latest and first versions of the orders a load keeps: all of them, or those
+    whose latest version is created on or after ``history_floor``. Both versions of an
+    order stand in one row of the stored state, so choosing orders moves no document."""
+    if history_floor is not None:
+        pair = pair.where(F.col("latest.creation_date") >= ts(history_floor))
+    latest, first = split_stored_pair(pair)
+    return {"order_latest": latest, "order_first": first}
 
 
 def load_documents(
@@ -125,13 +126,12 @@ def load_documents(
     else:
         write({"order_versions": clear_versions(pair, erased)})
         write({"quarantine": clear_quarantine(bad, written["order_versions"], erased)})
-    written["order_latest"], written["order_first"] = split_stored_pair(written["order_versions"])
     if initial and (prev is None or restart):
         write(initial)
     for name in (initial or {}):
         if name not in written:
             written[name] = store.read(name, prev)
-    view = loaded_view(written["order_latest"], written["order_first"], history_floor)
+    view = loaded_view(written["order_versions"], history_floor)
     # What later stages may update incrementally: the batch's order ids and the
     # previous version's tables.
     context = {"batch_ids": good.select("id").distinct()}

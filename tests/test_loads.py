@@ -202,6 +202,21 @@ def test_state_holds_the_text_of_an_unedited_order_once(spark, scratch):
         assert _same(latest, latest_versions(good)) and _same(first, first_versions(good))
 
 
+def test_history_floor_keeps_both_versions_without_a_join(spark, scratch):
+    from orderstar.plans.load import loaded_view
+    from tests.helpers import landed, order_doc
+
+    created = {1: ("2019-12-31T23:00:00", "2020-01-01T00:00:00"), 2: ("2020-01-02T00:00:00", "2019-01-01T00:00:00"),
+               3: ("2021-01-01T00:00:00",) * 2, 4: ("2018-01-01T00:00:00",) * 2}
+    rows = [(i, 1, f"2024-01-0{n}", order_doc(i, at)) for i, dates in created.items() for n, at in enumerate(dates, 1)]
+    store = TableStore(spark, f"{scratch}/store")
+    load_documents(store, landed(spark, rows), 1)
+    view = loaded_view(store.read("order_versions"), "2020-01-01 00:00:00")
+    assert {name: sorted((r.id, r.creation_date.year) for r in df.collect()) for name, df in view.items()} == {
+        "order_latest": [(1, 2020), (3, 2021)], "order_first": [(1, 2019), (3, 2021)]}
+    assert all("Join" not in df._jdf.queryExecution().optimizedPlan().toString() for df in view.values())
+
+
 def test_customer_metrics_update_moves_edited_orders(spark, scratch):
     from orderstar.operators.metrics import fact_customer_metrics
     from tests.helpers import landed, order_doc
