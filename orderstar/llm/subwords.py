@@ -1,7 +1,8 @@
 """Encode texts into the token ids of a BPE tokenizer, and decode them.
 
-Long texts are halved again and again, so that their pieces are encoded in parallel
-by different tasks. A cut spoils tokens beside it. So when two halves are put together,
+Texts are encoded by their stretches between white space, each distinct one once. Very
+long stretches and texts are halved again and again, so that their pieces are encoded in
+parallel by different tasks. A cut spoils tokens beside it. So when two halves are put together,
 a window around the cut is encoded afresh, and grows until it has a token in common
 with each half: the same id for the same characters. What lies beyond these tokens
 stays as it was, since a BPE encoding is right if every two tokens in a row are. Tokens
@@ -13,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
@@ -27,8 +28,10 @@ from tokenizers import Tokenizer
 
 from orderstar.llm import tables
 
-#: Characters from which on a text is cut into pieces, and of the first window beside a cut.
+#: Most characters of a piece, and of a stretch that is not cut; those of the first window beside a cut.
 PIECE_CHARS, WINDOW_CHARS = 16_384, 64
+#: Characters from which on a text is cut even if it has white space: it would keep one task busy.
+WHOLE_CHARS = 1_000_000
 #: Characters before the end of a piece whose tokens may depend on what follows: the longest
 #: added token or contraction that could begin there.
 LOOK_AHEAD = 16
@@ -37,11 +40,11 @@ BATCH_BYTES = 4_000_000
 #: A word with the white space before it. Tokenizers drop white space or split in front of it.
 STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: Stretches whose ids a worker remembers, and those that it encodes in one call.
-REMEMBERED, ENCODED_AT_ONCE = 200_000, 10_000
+REMEMBERED, ENCODED_AT_ONCE = 300_000, 1_000
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(definition: str) -> tuple[Tokenizer, dict[str, list[int]]]:
+def load_tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
     """The tokenizer, and the stretches that this worker has encoded with it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
     tokenizer = Tokenizer.from_str(definition)
@@ -50,17 +53,31 @@ def load_tokenizer(definition: str) -> tuple[Tokenizer, dict[str, list[int]]]:
     return tokenizer, {}
 
 
+def encode_stretches(stretches: list[str], tokenizer: Tokenizer) -> Iterator[tuple[str, bytes]]:
+    """Each stretch with its token ids as 32-bit integers. Those that begin with white space are
+    encoded many at once, as if they followed each other in a text."""
+    after_space = [s for s in stretches if s[0] in " \n" and s[-1] not in " \n"]
+    for i in range(0, len(after_space), ENCODED_AT_ONCE):
+        part = after_space[i : i + ENCODED_AT_ONCE]
+        found = tokenizer.encode("".join(part), add_special_tokens=False)
+        ids = np.array(found.ids, np.int32).tobytes()
+        stretch_ends = np.cumsum([len(s) for s in part])
+        owner = np.searchsorted(stretch_ends, np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0], "right")
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(part)))).tolist()
+        yield from zip(part, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True)
+    others = [s for s in stretches if s[0] not in " \n" or s[-1] in " \n"]
+    encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+    yield from zip(others, (np.array(e.ids, np.int32).tobytes() for e in encoded), strict=True)
+
+
 def encode_texts(texts: list[str], definition: str) -> list[np.ndarray]:
     """Token ids of each text. Stretches between white space are encoded once while remembered."""
     tokenizer, known = load_tokenizer(definition)
     stretches = [STRETCH.findall(t) for t in texts]
     if len(known) > REMEMBERED:
         known.clear()
-    new = list(set(chain.from_iterable(stretches)).difference(known))
-    for i in range(0, len(new), ENCODED_AT_ONCE):
-        part = new[i : i + ENCODED_AT_ONCE]
-        known.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
-    return [np.fromiter(chain.from_iterable(map(known.__getitem__, s)), np.int32) for s in stretches]
+    known.update(encode_stretches(list(set(chain.from_iterable(stretches)).difference(known)), tokenizer))
+    return [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in stretches]
 
 
 @dataclass(frozen=True)
@@ -160,11 +177,12 @@ def unpacked(piece: pa.StructScalar) -> Encoded:
     return Encoded(piece["text"].as_py(), ids, start, end)
 
 
-def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS, whole_chars: int = WHOLE_CHARS) -> DataFrame:
     """The rows of docs with a column ``ids``, the token ids of their text. A null text counts as empty.
 
-    definition is the text of a tokenizer file. Long texts are cut into pieces that are
-    spread over all tasks; equal ones are encoded once. Added tokens may hold no white space.
+    definition is the text of a tokenizer file. Texts of over whole_chars, or with over
+    piece_chars between white space, are cut into pieces that are spread over all tasks;
+    equal ones are encoded once. Added tokens may hold no white space.
     """
 
     @F.arrow_udf("array<int>")
@@ -185,7 +203,8 @@ def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_
         return pa.array([e.ids for e in whole], pa.list_(pa.int32()))
 
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
+    long_stretch = F.col("text").rlike(rf"(?<![^ \n])[^ \n]{{{piece_chars + 1}}}")
+    is_long = F.coalesce((F.length("text") > piece_chars) & ((F.length("text") > whole_chars) | long_stretch), F.lit(False))
     ids, key = tables.free_name(docs, "ids"), tables.free_name(docs, "text_key")
     # Spark repeats a Python function for each other one that uses its result, unless it may give another result each time.
     short = docs.where(~is_long).withColumn(ids, encode.asNondeterministic()("text"))
@@ -203,7 +222,7 @@ def decode_ids(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array(load_tokenizer(definition)[0].decode_batch(rows.to_pylist(), skip_special_tokens=False), pa.string())
+        return pa.array(load_tokenizer(definition)[0].decode_batch([r.values.to_numpy().tolist() for r in rows], skip_special_tokens=False), pa.string())
 
     return decode(ids)
 

@@ -47,12 +47,13 @@ def test_pieces_that_travel_without_their_middle(definition, monkeypatch):
         assert subwords.put_all_together(pieces, encode).ids.tolist() == encode(text).ids.tolist()
 
 
-def test_documents_of_every_length(spark, definition):
+@pytest.mark.parametrize("whole_chars", [100, subwords.WHOLE_CHARS])
+def test_documents_of_every_length(spark, definition, whole_chars):
     pick = random.Random(7)
     texts = [random_text(pick) for _ in range(50)] + [prose(1, 9000), "ab" * 30_000, "x" * 5000 + "́" * 3000, None, "", " \n"]
     docs = spark.createDataFrame([(i % 40, t, "en", "s", 0) for i, t in enumerate(texts + texts[-6:])], SCHEMA)
     tokenizer = subwords.load_tokenizer(definition)[0]
-    done = subwords.encode_documents(docs, definition, piece_chars=100)
+    done = subwords.encode_documents(docs, definition, piece_chars=100, whole_chars=whole_chars)
     rows = done.select("text", "ids", subwords.decode_ids(F.col("ids"), definition).alias("decoded")).collect()
     assert len(rows) == len(texts) + 6
     for r in rows:
