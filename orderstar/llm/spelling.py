@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm import tables
 
-RUN = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+LETTER = "[A-Za-zÀ-ÿ]"
 MIN_CHARS, MIN_COUNT = 7, 2
 #: How many times more frequent a word must be to count as the right form of another.
 FORM_RATIO = 10
@@ -40,13 +39,13 @@ END = "\0"
 def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
     """(word, n): the texts' runs of letters, with A-Z in lower case, and how often each occurs."""
 
+    run = re.compile(f"{LETTER}{{{min_chars},}}")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = Counter(chain.from_iterable(RUN.findall(t) for t in batch["text"].to_pylist() if t))
-            words = Counter()
-            for run, n in runs.items():
-                if len(run) >= min_chars:
-                    words[run.translate(LOWER)] += n
+            # Bytes have A-Z alone in lower case, and no other letter.
+            lowered = (t.encode().lower().decode() for t in batch["text"].to_pylist() if t)
+            words = Counter(chain.from_iterable(map(run.findall, lowered)))
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -89,9 +88,10 @@ def looked_up(grams: list[str], frequent: dict[str, int]) -> tuple[int, ...]:
     """Places of the two rarest grams without a character in common: no edit affects both.
     Empty if the word has no such two."""
     costs = [(frequent.get(g, 0), -len(g), p) for p, g in enumerate(grams)]
-    pairs = ((a[:2], b[:2], a[2], b[2]) for a in costs for b in costs[a[2] + len(grams[a[2]]) :])
-    best = min(pairs, key=lambda pair: (pair[0][0] + pair[1][0], pair), default=None)
-    return best[2:] if best else ()
+    rarest_from = list(accumulate(reversed(costs), min))[::-1]
+    pairs = ((a, rarest_from[a[2] + len(grams[a[2]])]) for a in costs if a[2] + len(grams[a[2]]) < len(grams))
+    best = min(((a[0] + b[0], a[:2], b[:2], a[2], b[2]) for a, b in pairs), default=None)
+    return best[3:] if best else ()
 
 
 def gram_index(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
